@@ -6,6 +6,8 @@ every written file holds a disjoint, sorted key range and Parquet min/max
 statistics let readers skip files.  For several keys with no precedence, each
 key is mapped to its rank bucket (boundaries from a bounded sample) and the
 bucket bits are interleaved into one Z-value that is clustered instead.
+Boundaries come from a bounded sample, so the driver never holds more than
+that sample.
 """
 
 from __future__ import annotations
@@ -32,11 +34,17 @@ def files_for(df: DataFrame, rows_per_file: int) -> int:
 
 
 def _rank_bucket(col: Column, boundaries: list) -> Column:
-    """Index of the quantile range holding ``col`` (0..len(boundaries)); nulls go to bucket 0."""
-    if not boundaries:
-        return F.lit(0)
-    edges = F.array(*[F.lit(b) for b in boundaries])
-    return F.coalesce(F.size(F.filter(edges, lambda e: e <= col)), F.lit(0))
+    """Number of ``boundaries`` (ascending) at or below ``col``: its quantile range; nulls go to 0.
+
+    A balanced tree of comparisons, so each row costs log2(len(boundaries))
+    comparisons inside generated code.
+    """
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(col >= F.lit(boundaries[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+    return search(0, len(boundaries))
 
 
 def quantile_boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int = 200_000) -> list:
@@ -57,7 +65,7 @@ def z_value(df: DataFrame, keys: Sequence[str], bits: int = 8) -> Column:
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for i, r in enumerate(ranks):
-            z = z | F.shiftleft(F.shiftright(r, bit).bitwiseAND(1).cast("long"), bit * len(keys) + i)
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(r, bit).bitwiseAND(1).cast("long"), bit * len(keys) + i))
     return z
 
 
