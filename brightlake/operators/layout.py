@@ -47,34 +47,49 @@ def _rank_bucket(col: Column, boundaries: list) -> Column:
     return search(0, len(boundaries))
 
 
-def quantile_boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int = 200_000) -> list:
-    """About ``buckets - 1`` ascending boundaries of ``col`` from a bounded random sample."""
-    total = df.count()
+def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
+                   sample_rows: int = 32_768) -> dict[str, list]:
+    """About ``buckets - 1`` ascending boundaries per key, all from one bounded random sample.
+
+    At most ``sample_rows`` rows of the key columns reach the driver, whatever
+    the table's size.
+    """
     fraction = min(1.0, sample_rows / max(total, 1))
-    sample = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=7)
-              .orderBy(col).limit(sample_rows).collect()]
-    if not sample:
-        return []
-    picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)})
-    return picks
+    rows = df.select(*keys).sample(fraction=fraction, seed=7).limit(sample_rows).collect()
+    out = {}
+    for i, key in enumerate(keys):
+        values = sorted(r[i] for r in rows if r[i] is not None)
+        out[key] = sorted({values[(j * len(values)) // buckets] for j in range(1, buckets)}) if values else []
+    return out
+
 
+def with_z_value(df: DataFrame, keys: Sequence[str], total: int, bits: int = 8, name: str = "_z") -> DataFrame:
+    """``df`` plus column ``name``: the ``bits``-bit rank buckets of each key interleaved (Z-order).
 
-def z_value(df: DataFrame, keys: Sequence[str], bits: int = 8) -> Column:
-    """Interleave the ``bits``-bit rank buckets of each key into one long (Z-order)."""
-    ranks = [_rank_bucket(F.col(k), quantile_boundaries(df, k, 1 << bits)) for k in keys]
+    Ranks are projected first, so each key's comparison tree is evaluated once
+    per row and the interleaving only shifts and masks small integers.
+    """
+    bounds = key_boundaries(df, keys, 1 << bits, total)
+    ranked = df.select("*", *[_rank_bucket(F.col(k), bounds[k]).alias(f"_rank{i}") for i, k in enumerate(keys)])
     z = F.lit(0).cast("long")
     for bit in range(bits):
-        for i, r in enumerate(ranks):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(r, bit).bitwiseAND(1).cast("long"), bit * len(keys) + i))
-    return z
+        for i in range(len(keys)):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"_rank{i}"), bit).bitwiseAND(1).cast("long"),
+                                        bit * len(keys) + i))
+    return ranked.withColumn(name, z).drop(*[f"_rank{i}" for i in range(len(keys))])
+
 
+def recluster(df: DataFrame, keys: Sequence[str], path: str, rows_per_file: int) -> None:
+    """Rewrite ``df`` at ``path`` clustered on up to four keys together; rows unchanged.
 
-def recluster(df: DataFrame, keys: Sequence[str], path: str, files: int) -> None:
-    """Rewrite ``df`` at ``path`` clustered on up to four keys together; rows unchanged."""
+    One count sizes the files and the sample; one sample gives every key's
+    boundaries; the rewrite is one range shuffle on the Z-value.
+    """
     if not 1 <= len(keys) <= 4:
         raise ValueError("cluster on one to four keys")
-    ordered = df.withColumn("_z", z_value(df, keys))
-    clustered(ordered, ["_z"], files).drop("_z").write.mode("overwrite").parquet(path)
+    total = df.count()
+    files = max(1, -(-total // rows_per_file))
+    clustered(with_z_value(df, keys, total), ["_z"], files).drop("_z").write.mode("overwrite").parquet(path)
 
 
 def file_ranges(df: DataFrame, file_col: Column, columns: Sequence[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def recluster_in_place(spark: SparkSession, path: str, keys=FACT_CLUSTER_KEYS,
     """
     shared_root(spark)
     table = spark.read.parquet(path).checkpoint(eager=True)
-    layout.recluster(table, list(keys), path, layout.files_for(table, rows_per_file))
+    layout.recluster(table, list(keys), path, rows_per_file)
     return spark.read.parquet(path)
 
 
