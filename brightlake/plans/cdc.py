@@ -145,6 +145,7 @@ def consumer_lag(spark: SparkSession, feed_df: DataFrame, positions: dict[str, i
     """
     consumers = spark.createDataFrame(list(positions.items()), "consumer string, position bigint")
     per_version = feed_df.groupBy("_commit_version").agg(F.count(F.lit(1)).alias("n"))
+    # The consumers come from the caller's dict on the driver, so broadcasting them is bounded by it.
     lagging = F.broadcast(consumers).join(per_version, F.col("_commit_version") > F.col("position"), "left")
     return lagging.groupBy("consumer", "position").agg(
         F.count("_commit_version").alias("backlog_versions"),
