@@ -4,18 +4,23 @@ Clustering is expressed with Spark's own range partitioner: rows are
 range-partitioned on the clustering key and sorted within each partition, so
 every written file holds a disjoint, sorted key range and Parquet min/max
 statistics let readers skip files.  For several keys with no precedence, each
-key is mapped to its rank bucket (boundaries from a bounded sample) and the
-bucket bits are interleaved into one Z-value that is clustered instead.
+key is mapped to its rank bucket (boundaries from a bounded sample, found by
+a binary search inside generated code) and the bucket bits are interleaved
+into one Z-value that is clustered instead.
 Boundaries come from a bounded sample, so the driver never holds more than
 that sample.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, DataType, DateType, IntegerType, LongType, TimestampNTZType,
+                               TimestampType)
 
 
 def clustered(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
@@ -33,32 +38,36 @@ def files_for(df: DataFrame, rows_per_file: int) -> int:
     return max(1, -(-df.count() // rows_per_file))
 
 
-def _rank_bucket(col: Column, boundaries: list) -> Column:
-    """Number of ``boundaries`` (ascending) at or below ``col``: its quantile range; nulls go to 0.
+def _order_value(df: DataFrame, key: str) -> tuple[Column, DataType]:
+    """``key`` as a value with the same order that the driver can hold exactly: instants and
+    dates become their epoch micros and days, other types stay as they are."""
+    t = df.schema[key].dataType
+    if isinstance(t, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(key).cast("timestamp")), LongType()
+    if isinstance(t, DateType):
+        return F.unix_date(F.col(key)), IntegerType()
+    return F.col(key), t
 
-    A balanced tree of comparisons, so each row costs log2(len(boundaries))
-    comparisons inside generated code.
-    """
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col >= F.lit(boundaries[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-    return search(0, len(boundaries))
+
+def _json_array(values: list) -> str:
+    """JSON text of ``values``, decimals written as exact numbers."""
+    return "[" + ",".join(str(v) if isinstance(v, Decimal) else json.dumps(v) for v in values) + "]"
 
 
 def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
                    sample_rows: int = 32_768) -> dict[str, list]:
-    """About ``buckets - 1`` ascending boundaries per key, all from one bounded random sample.
+    """About ``buckets - 1`` ascending boundaries per key, in order-value form, all from one
+    bounded random sample.
 
     At most ``sample_rows`` rows of the key columns reach the driver, whatever
     the table's size.
     """
     fraction = min(1.0, sample_rows / max(total, 1))
-    rows = df.select(*keys).sample(fraction=fraction, seed=7).limit(sample_rows).collect()
+    order = [_order_value(df, k)[0].alias(k) for k in keys]
+    rows = df.select(*order).sample(fraction=fraction, seed=7).limit(sample_rows).collect()
     out = {}
     for i, key in enumerate(keys):
-        values = sorted(r[i] for r in rows if r[i] is not None)
+        values = sorted(r[i] for r in rows if r[i] is not None and r[i] == r[i])
         out[key] = sorted({values[(j * len(values)) // buckets] for j in range(1, buckets)}) if values else []
     return out
 
@@ -66,17 +75,27 @@ def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
 def with_z_value(df: DataFrame, keys: Sequence[str], total: int, bits: int = 8, name: str = "_z") -> DataFrame:
     """``df`` plus column ``name``: the ``bits``-bit rank buckets of each key interleaved (Z-order).
 
-    Ranks are projected first, so each key's comparison tree is evaluated once
-    per row and the interleaving only shifts and masks small integers.
+    A key's rank bucket is the number of its sampled boundaries at or below the
+    value (nulls rank 0), found by a branchless binary search: one array lookup
+    and one comparison per bit.  Each boundary array is a single folded
+    literal and each search step its own small projection, so generated code
+    stays compact however wide the rows are.
     """
     bounds = key_boundaries(df, keys, 1 << bits, total)
-    ranked = df.select("*", *[_rank_bucket(F.col(k), bounds[k]).alias(f"_rank{i}") for i, k in enumerate(keys)])
+    order = [_order_value(df, k) for k in keys]
+    arrays = [F.from_json(F.lit(_json_array(bounds[k])), ArrayType(t)) for k, (_, t) in zip(keys, order)]
+    ranks = [f"_rank{i}" for i in range(len(keys))]
+    ranked = df.select("*", *[F.lit(0).alias(r) for r in ranks])
+    for level in reversed(range(bits)):
+        step = F.lit(1 << level)
+        steps = [(F.col(r) + F.when(F.try_element_at(arr, F.col(r) + step) <= value, step).otherwise(F.lit(0))).alias(r)
+                 for r, arr, (value, _) in zip(ranks, arrays, order)]
+        ranked = ranked.select(*[F.col(f"`{c}`") for c in df.columns], *steps)
     z = F.lit(0).cast("long")
     for bit in range(bits):
-        for i in range(len(keys)):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"_rank{i}"), bit).bitwiseAND(1).cast("long"),
-                                        bit * len(keys) + i))
-    return ranked.withColumn(name, z).drop(*[f"_rank{i}" for i in range(len(keys))])
+        for i, r in enumerate(ranks):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(r), bit).bitwiseAND(1).cast("long"), bit * len(keys) + i))
+    return ranked.withColumn(name, z).drop(*ranks)
 
 
 def recluster(df: DataFrame, keys: Sequence[str], path: str, rows_per_file: int) -> None:
