@@ -167,41 +167,32 @@ def effective_table_privileges(tables: DataFrame, grants: DataFrame, members: Da
     """(principal, table_full_name, privilege) for every action a principal may take on a table.
 
     ``tables`` has one column ``table_full_name`` holding three-part names.
-    Every step is an equi-join on the catalog, schema or table name, so the
-    output is only ever as large as the access it lists.
+    Each table is expanded to the three objects a grant can name for it (the
+    table, its schema and its catalog) and joined once, on scope and object,
+    to the grants principals hold; one aggregation per principal and table
+    then checks ``USE CATALOG``, ``USE SCHEMA`` and each action.  The output
+    is only ever as large as the access it lists.
     """
     held = principal_grants(grants, members)
     parts = F.split(F.col("table_full_name"), r"\.", -1)
-    t = (tables.where(F.size(parts) == 3)
-         .select("table_full_name", parts[0].alias("c"), F.concat_ws(".", parts[0], parts[1]).alias("cs"))
-         .distinct())
-
-    def holding(privilege: str, scope: str) -> DataFrame:
-        return held.where((F.col("scope") == scope)
-                          & F.col("privilege").isin(privilege, ALL_PRIVILEGES))
-
-    use_catalog = holding("USE CATALOG", "CATALOG").select("principal", F.col("object").alias("c")).distinct()
-    use_schema = (holding("USE SCHEMA", "SCHEMA").select("principal", F.col("object").alias("cs"))
-                  .unionByName(t.join(holding("USE SCHEMA", "CATALOG")
-                                      .select("principal", F.col("object").alias("c")), "c")
-                               .select("principal", "cs"))
-                  .distinct())
-    candidates = []
-    for action in actions:
-        on_table = holding(action, "TABLE").select("principal", F.col("object").alias("table_full_name"))
-        on_schema = holding(action, "SCHEMA").select("principal", F.col("object").alias("cs"))
-        on_catalog = holding(action, "CATALOG").select("principal", F.col("object").alias("c"))
-        reach = (t.join(on_table, "table_full_name")
-                 .unionByName(t.join(on_schema, "cs"))
-                 .unionByName(t.join(on_catalog, "c")))
-        candidates.append(reach.withColumn("privilege", F.lit(action)))
-    out = candidates[0]
-    for c in candidates[1:]:
-        out = out.unionByName(c)
-    return (out.distinct()
-            .join(use_catalog, ["principal", "c"], "left_semi")
-            .join(use_schema, ["principal", "cs"], "left_semi")
-            .select("principal", "table_full_name", "privilege"))
+    objects = F.array(
+        F.struct(F.lit("TABLE").alias("scope"), F.col("table_full_name").alias("object")),
+        F.struct(F.lit("SCHEMA").alias("scope"), F.concat_ws(".", parts[0], parts[1]).alias("object")),
+        F.struct(F.lit("CATALOG").alias("scope"), parts[0].alias("object")))
+    t = (tables.where(F.size(parts) == 3).select("table_full_name").distinct()
+         .select("table_full_name", F.inline(objects)))
+    reach = t.join(held, ["scope", "object"])
+
+    def grants_any(privilege: str, scopes: Sequence[str]) -> Column:
+        hit = F.col("scope").isin(*scopes) & F.col("privilege").isin(privilege, ALL_PRIVILEGES)
+        return F.max(hit).alias(f"_{privilege}")
+
+    flags = reach.groupBy("principal", "table_full_name").agg(
+        grants_any("USE CATALOG", ["CATALOG"]), grants_any("USE SCHEMA", ["SCHEMA", "CATALOG"]),
+        *[grants_any(a, ["TABLE", "SCHEMA", "CATALOG"]) for a in actions])
+    usable = flags.where(F.col("_USE CATALOG") & F.col("_USE SCHEMA"))
+    allowed = F.array(*[F.when(F.col(f"`_{a}`"), F.lit(a)) for a in actions])
+    return usable.select("principal", "table_full_name", F.explode(F.array_compact(allowed)).alias("privilege"))
 
 
 def unexplained_attempts(access: DataFrame, effective: DataFrame, actions: Sequence[str] = TABLE_ACTIONS) -> DataFrame:
