@@ -14,7 +14,7 @@ histograms and at most ``max_collect`` values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,13 +61,28 @@ def with_previous(df: DataFrame, keys: Sequence[str], seq: Sequence[str], carry:
     return _neighbour(df, keys, seq, carry, name, False, spread)
 
 
-def value_at_position(df: DataFrame, col: str, position: int, max_collect: int = 100_000,
-                      buckets: int = 1024) -> int:
-    """The ``position``-th smallest distinct integer value of ``col`` (1-based), exactly."""
+def values_at_positions(df: DataFrame, col: str, positions_of: Callable[[int], Sequence[int]],
+                        max_collect: int = 100_000, buckets: int = 1024) -> list[int]:
+    """The distinct integer values of ``col`` at the 1-based positions ``positions_of(n)``, exactly.
+
+    ``n`` is the number of distinct non-null values.  One aggregate gives the
+    range and ``n``; when ``n`` is at most ``max_collect`` the ordered values
+    are collected once for every position, otherwise each position narrows
+    a histogram over value ranges until its window is small enough.
+    """
     values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
     lo, hi, n = values.agg(F.min("v"), F.max("v"), F.count("v")).first()
-    if n is None or not 1 <= position <= n:
-        raise ValueError(f"position {position} outside 1..{n}")
+    positions = list(positions_of(n or 0))
+    for position in positions:
+        if not 1 <= position <= (n or 0):
+            raise ValueError(f"position {position} outside 1..{n}")
+    if n <= max_collect:
+        ordered = [r[0] for r in values.orderBy("v").collect()]
+        return [ordered[p - 1] for p in positions]
+    return [_narrow(values, position, lo, hi, max_collect, buckets) for position in positions]
+
+
+def _narrow(values: DataFrame, position: int, lo: int, hi: int, max_collect: int, buckets: int) -> int:
     before = 0
     while True:
         window = values.where(F.col("v").between(lo, hi))
@@ -85,5 +100,11 @@ def value_at_position(df: DataFrame, col: str, position: int, max_collect: int =
             before += row["count"]
 
 
+def value_at_position(df: DataFrame, col: str, position: int, max_collect: int = 100_000,
+                      buckets: int = 1024) -> int:
+    """The ``position``-th smallest distinct integer value of ``col`` (1-based), exactly."""
+    return values_at_positions(df, col, lambda n: [position], max_collect, buckets)[0]
+
+
 def distinct_count(df: DataFrame, col: str) -> int:
     return df.where(F.col(col).isNotNull()).select(col).distinct().count()

@@ -15,7 +15,7 @@ from brightlake.operators import cdc
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import files_for, write_clustered
 from brightlake.operators.quality import rule_report
-from brightlake.operators.sequence import distinct_count, value_at_position, value_spread
+from brightlake.operators.sequence import value_spread, values_at_positions
 from brightlake.plans.retail import publish
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table, stream_table
@@ -54,14 +54,12 @@ def changes(spark: SparkSession, root: str) -> DataFrame:
 
 def version_at(df: DataFrame, fraction_num: int, fraction_den: int) -> int:
     """Distinct commit version at 1-based position max(1, floor(n * num / den))."""
-    n = distinct_count(df, "_commit_version")
-    return value_at_position(df, "_commit_version", max(1, (n * fraction_num) // fraction_den))
+    return values_at_positions(df, "_commit_version", lambda n: [max(1, (n * fraction_num) // fraction_den)])[0]
 
 
 def median_version(df: DataFrame) -> int:
     """The lower middle of the distinct commit versions."""
-    n = distinct_count(df, "_commit_version")
-    return value_at_position(df, "_commit_version", (n + 1) // 2)
+    return values_at_positions(df, "_commit_version", lambda n: [(n + 1) // 2])[0]
 
 
 def current_of(changes_df: DataFrame) -> DataFrame:
@@ -130,10 +128,9 @@ def change_feed_from_version(spark: SparkSession, root: str) -> DataFrame:
 def feed_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Backlog of three consumers and whether the next version each needs has expired."""
     rows = feed(spark, root)
-    n = distinct_count(rows, "_commit_version")
-    positions = {"archive": value_at_position(rows, "_commit_version", max(1, n // 4)),
-                 "current": value_at_position(rows, "_commit_version", max(1, n // 2)),
-                 "history": value_at_position(rows, "_commit_version", n)}
+    archive, current, newest = values_at_positions(rows, "_commit_version",
+                                                   lambda n: [max(1, n // 4), max(1, n // 2), n])
+    positions = {"archive": archive, "current": current, "history": newest}
     earliest = retention_window(rows).first()["earliest_version"]
     return consumer_lag(spark, rows, positions, earliest)
 
