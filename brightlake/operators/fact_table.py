@@ -5,14 +5,16 @@ null-date partition).  A refresh after new
 sales and dimension changes recomputes only the sales whose customer or
 product key changed plus the new sales, and rewrites only the dates those
 sales fall on, with dynamic partition overwrite: every other date keeps its
-files untouched.  The new content of the affected dates is first written to
-a staging folder, so the overwrite never reads the path it replaces and a
-rerun after a failure rewrites the same content.
+files untouched, and only the affected dates are read.  The new content of
+those dates is first written to a staging folder, so the overwrite never
+reads the path it replaces and a rerun after a failure rewrites the same
+content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brightlake.functions.time import utc_date
 from brightlake.operators.medallion import FACT_COLUMNS, gold_fact_sales
@@ -41,26 +43,39 @@ def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new
     ``old_sales`` are the silver sales the table already covers, ``new_sales``
     those that arrived since; ``customers`` and ``products`` are the current
     silver dimensions and ``changed_*`` hold the keys whose rows changed.
+
+    The sales to reprice are staged once, so the scan of ``old_sales`` runs
+    once.  Their distinct sale dates come to the driver: there are at most as
+    many as the table has date partitions, which Spark's file index lists on
+    the driver anyway.  Reading the fact with those dates as a partition
+    filter then touches only the affected date folders.
     """
     ck = changed_customers.select("customer_id").distinct()
     pk = changed_products.select("product_id").distinct()
     touched = (old_sales.join(ck, "customer_id", "left_semi")
                .unionByName(old_sales.join(pk, "product_id", "left_semi")
                             .join(ck, "customer_id", "left_anti")))
-    recompute = with_sale_date(touched.unionByName(new_sales.select(*old_sales.columns)))
-    dates = recompute.select(PARTITION).distinct()
-    current = spark.read.parquet(path)
-    in_dates = current.join(dates, current[PARTITION].eqNullSafe(dates[PARTITION]), "left_semi")
-    kept = in_dates.join(ck, "customer_id", "left_anti").join(pk, "product_id", "left_anti")
+    recompute_path = f"{staging}/sales"
+    with_sale_date(touched.unionByName(new_sales.select(*old_sales.columns))).write.mode("overwrite").parquet(recompute_path)
+    recompute = spark.read.parquet(recompute_path)
+    dates = [r[0] for r in recompute.select(PARTITION).distinct().collect()]
+    if not dates:
+        return read_fact_table(spark, path)
+    known = [d for d in dates if d is not None]
+    in_dates = F.col(PARTITION).isin(*known) if known else F.lit(False)
+    if None in dates:
+        in_dates = in_dates | F.col(PARTITION).isNull()
+    current = spark.read.parquet(path).where(in_dates)
+    kept = current.join(ck, "customer_id", "left_anti").join(pk, "product_id", "left_anti")
     repriced = with_sale_date(gold_fact_sales(recompute.drop(PARTITION), customers, products))
-    content = kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced)
-    content.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    content_path = f"{staging}/content"
+    kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced).write.mode("overwrite") \
+        .partitionBy(PARTITION).parquet(content_path)
+    (spark.read.parquet(content_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     return read_fact_table(spark, path)
 
 
 def affected_dates(spark: SparkSession, staging: str) -> DataFrame:
     """The sale dates a refresh rewrote (read from its staging folder)."""
-    return spark.read.parquet(staging).select(PARTITION).distinct()
-
+    return spark.read.parquet(f"{staging}/content").select(PARTITION).distinct()
