@@ -26,9 +26,19 @@ def with_sale_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, utc_date("sale_ts"))
 
 
+def by_date_files(df: DataFrame) -> DataFrame:
+    """``df`` shuffled on its sale date for a date-partitioned write.
+
+    Without it every task writes a file into every date it holds.  The
+    rebalance lets adaptive execution merge small dates and split a date
+    holding a large share of the rows into several files.
+    """
+    return df.hint("rebalance", PARTITION)
+
+
 def write_fact_table(fact: DataFrame, path: str) -> None:
     """Replace the whole fact table at ``path``, one folder per sale date."""
-    with_sale_date(fact).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    by_date_files(with_sale_date(fact)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +79,7 @@ def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new
     kept = current.join(ck, "customer_id", "left_anti").join(pk, "product_id", "left_anti")
     repriced = with_sale_date(gold_fact_sales(recompute.drop(PARTITION), customers, products))
     content_path = f"{staging}/content"
-    kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced).write.mode("overwrite") \
+    by_date_files(kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced)).write.mode("overwrite") \
         .partitionBy(PARTITION).parquet(content_path)
     (spark.read.parquet(content_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
