@@ -2,12 +2,15 @@
 
 Configuration lives in ``CUSTOMER_FEED``; the rules are the generic ones of
 ``brightlake.operators.cdc``.  Jobs needing a version parameter (median,
-thirds, quarters of the distinct commit versions) find it exactly with a
-bounded histogram search, never by collecting the versions.
+thirds, quarters of the distinct commit versions) find it exactly from one
+summary pass, collecting at most a bounded number of versions and narrowing
+a histogram beyond that.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +128,31 @@ def change_feed_from_version(spark: SparkSession, root: str) -> DataFrame:
     return read_change_feed(rows, median_version(rows), earliest)
 
 
+def read_change_feed_since(feed_df: DataFrame, start: dt.datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """Change rows from the first commit at or after instant ``start`` on, whole versions only.
+
+    The start version is the earliest version with a commit timestamp at or
+    after ``start``; every row of that version and later ones is returned, so
+    a version is never split.  Fails when ``start`` lies before the retention
+    window (``days`` before the newest commit), where changes may be gone.
+    """
+    window = retention_window(feed_df, days).first()
+    if window["as_of"] is not None and start < window["cutoff"]:
+        raise VersionExpired(
+            f"change feed starting at {start.isoformat()} is gone: retention starts at {window['cutoff'].isoformat()}")
+    first = feed_df.where(F.col("_commit_timestamp") >= F.lit(start)).agg(F.min("_commit_version")).first()[0]
+    if first is None:
+        return feed_df.limit(0)
+    return feed_df.where(F.col("_commit_version") >= first)
+
+
+def change_feed_from_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows for a consumer resuming from three days before the newest commit."""
+    rows = feed(spark, root)
+    start = rows.agg(F.max("_commit_timestamp") - F.expr("INTERVAL 72 HOURS")).first()[0]
+    return read_change_feed_since(rows, start)
+
+
 def feed_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Backlog of three consumers and whether the next version each needs has expired."""
     rows = feed(spark, root)
@@ -386,6 +414,11 @@ _RETAINED = """retained AS (
 
 RETAINED_CHANGE_WINDOW_SQL = f"WITH {_RETAINED} SELECT * FROM retained"
 
+CHANGE_FEED_FROM_TIMESTAMP_SQL = """
+WITH start AS (SELECT max(_commit_timestamp) - INTERVAL 72 HOURS AS ts FROM customer_feed),
+first_version AS (SELECT min(_commit_version) AS v FROM customer_feed, start WHERE _commit_timestamp >= start.ts)
+SELECT f.* FROM customer_feed f, first_version WHERE f._commit_version >= first_version.v"""
+
 FEED_CONSUMER_LAG_SQL = f"""WITH {_VERSIONS}, {_RETAINED},
 consumers AS (
   SELECT 'archive' AS consumer, v AS position FROM versions WHERE pos = greatest(1, n // 4)

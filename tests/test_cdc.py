@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -12,6 +13,7 @@ CASES = [
     (cdc.cdc_null_key_check, cdc.CDC_NULL_KEY_CHECK_SQL),
     (cdc.feed_commit_change_counts, cdc.FEED_COMMIT_CHANGE_COUNTS_SQL),
     (cdc.change_feed_from_version, cdc.CHANGE_FEED_FROM_VERSION_SQL),
+    (cdc.change_feed_from_timestamp, cdc.CHANGE_FEED_FROM_TIMESTAMP_SQL),
     (cdc.retained_change_window, cdc.RETAINED_CHANGE_WINDOW_SQL),
     (cdc.feed_consumer_lag, cdc.FEED_CONSUMER_LAG_SQL),
     (cdc.feed_snapshot_diff, cdc.FEED_SNAPSHOT_DIFF_SQL),
@@ -33,3 +35,17 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     root = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_read_since_keeps_whole_versions_and_refuses_expired_start(spark):
+    # Made-up feed rows: version 2 has one commit time before the start and one after.
+    ts = lambda d, h=0: dt.datetime(2025, 3, d, h)
+    rows = spark.createDataFrame(
+        [(1, "insert", 1, ts(1)), (2, "insert", 2, ts(5)), (2, "update_postimage", 2, ts(6, 12)),
+         (3, "delete", 3, ts(7)), (None, "insert", 4, ts(8))],
+        "customer_id bigint, _change_type string, _commit_version bigint, _commit_timestamp timestamp")
+    got = sorted(r["_commit_version"] for r in cdc.read_change_feed_since(rows, ts(6)).collect())
+    assert got == [2, 2, 3, 4]
+    assert cdc.read_change_feed_since(rows, ts(8, 1)).count() == 0
+    with pytest.raises(cdc.VersionExpired):
+        cdc.read_change_feed_since(rows, dt.datetime(2025, 2, 28, 23))
