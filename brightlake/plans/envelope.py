@@ -20,7 +20,7 @@ from brightlake.operators import cdc
 from brightlake.operators.audit import audit_row, new_run_id, record_run
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import write_clustered
-from brightlake.operators.sequence import value_spread
+from brightlake.operators.sequence import value_spread, values_at_positions
 from brightlake.plans import cdc as feed_jobs
 from brightlake.plans.retail import publish
 from brightlake.session import run_folder
@@ -92,6 +92,25 @@ def envelope_history(events: DataFrame) -> DataFrame:
                     F.col("_next.source_row_ordinal").alias("to_ordinal"))
 
 
+def state_at_end_of_version(history_df: DataFrame, version: int) -> DataFrame:
+    """History rows in force once every event up to and including ``version`` is applied.
+
+    A row counts when it opened at or before ``version`` and the key's next
+    event, if any, lies in a later version; a row closed by a later ordinal
+    of the same version does not.
+    """
+    v = F.lit(version)
+    return history_df.where((F.col("from_version") <= v) & (F.col("to_version").isNull() | (F.col("to_version") > v)))
+
+
+def envelope_state_as_of_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Second-source customers as they stood at the end of the median source commit version, read from
+    the SCD type 2 history (point-in-time reads without replaying the events)."""
+    events = envelope(spark, root)
+    version = values_at_positions(valid_events(events), "source_commit_version", lambda n: [(n + 1) // 2])[0]
+    return state_at_end_of_version(envelope_history(events), version).select(*CURRENT_COLUMNS)
+
+
 def envelope_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Envelope customers as SCD type 2, written with delete markers kept for late events."""
     events = envelope(spark, root)
@@ -261,6 +280,18 @@ FROM (
   FROM deduped)
 WHERE operation = 'UPSERT'"""
 
+ENVELOPE_STATE_AS_OF_SEQUENCE_SQL = f"""WITH {_ENV}, {_DEDUPED},
+versions AS (SELECT v, row_number() OVER (ORDER BY v) AS pos, count(*) OVER () AS n
+             FROM (SELECT DISTINCT source_commit_version AS v FROM valid)),
+chosen AS (SELECT v FROM versions WHERE pos = (n + 1) // 2),
+linked AS (
+  SELECT *, lead(source_commit_version) OVER (PARTITION BY customer_id
+                                              ORDER BY source_commit_version, source_row_ordinal) AS to_version
+  FROM deduped)
+SELECT customer_id, customer_name, country_code, status, email
+FROM linked, chosen
+WHERE operation = 'UPSERT' AND source_commit_version <= chosen.v AND (to_version IS NULL OR to_version > chosen.v)"""
+
 ENVELOPE_CURRENT_SQL = f"""WITH {_ENV}
 SELECT customer_id, customer_name, country_code, status, email FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_commit_version DESC,

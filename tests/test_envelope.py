@@ -12,6 +12,7 @@ CASES = [
     (env.envelope_dedupe_retries, env.ENVELOPE_DEDUPE_RETRIES_SQL),
     (env.envelope_conflicting_events, env.ENVELOPE_CONFLICTING_EVENTS_SQL),
     (env.envelope_scd2_history, env.ENVELOPE_SCD2_HISTORY_SQL),
+    (env.envelope_state_as_of_sequence, env.ENVELOPE_STATE_AS_OF_SEQUENCE_SQL),
     (env.envelope_entity_apply, env.ENVELOPE_CURRENT_SQL),
     (env.generic_entity_apply, env.GENERIC_ENTITY_APPLY_SQL),
     (env.envelope_arrival_classes, env.ENVELOPE_ARRIVAL_CLASSES_SQL),
@@ -41,3 +42,14 @@ def test_run_audit_records_the_run(spark):
     written = len(con.execute(env.ENVELOPE_CURRENT_SQL).fetchall())
     assert r["rows_written"] == written
     assert r["duration_ms"] >= 0 and r["run_id"]
+
+
+def test_state_at_end_of_version_drops_rows_closed_within_it(spark):
+    # Made-up history rows: key 1 changes twice inside version 5, key 2 opens after it, key 3 is still open.
+    rows = spark.createDataFrame(
+        [(1, "a", 3, 1, 5, 2), (1, "b", 5, 2, 5, 7), (1, "c", 5, 7, None, None),
+         (2, "d", 6, 1, None, None), (3, "e", 1, 1, 9, 1)],
+        "customer_id bigint, customer_name string, from_version bigint, from_ordinal bigint, "
+        "to_version bigint, to_ordinal bigint")
+    got = sorted((r["customer_id"], r["customer_name"]) for r in env.state_at_end_of_version(rows, 5).collect())
+    assert got == [(1, "c"), (3, "e")]
