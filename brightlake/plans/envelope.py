@@ -73,6 +73,17 @@ def envelope_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, rejected.select(*ENVELOPE_COLUMNS, "reasons"), out)
 
 
+def envelope_rejects_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily arrival batch and broken rule, how many envelope events quarantine set aside.
+
+    An event breaking two rules counts once under each; the counts show which
+    source defect grows from batch to batch.
+    """
+    _, rejected = cdc.split_valid(envelope(spark, root), CUSTOMER_ENVELOPE)
+    return (rejected.select(utc_date("_ingested_at").alias("batch_date"), F.explode("reasons").alias("rule"))
+            .groupBy("batch_date", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rejected_events")))
+
+
 def envelope_dedupe_retries(spark: SparkSession, root: str) -> DataFrame:
     return deduplicated(envelope(spark, root)).select(*EVENT_COLUMNS)
 
@@ -261,6 +272,12 @@ SELECT * FROM (
   FROM env)
 WHERE len(reasons) > 0"""
 
+ENVELOPE_REJECTS_BY_RULE_SQL = f"""
+SELECT batch_date, rule, count(*)::BIGINT AS rejected_events FROM (
+  SELECT (_ingested_at AT TIME ZONE 'UTC')::DATE AS batch_date, unnest(reasons) AS rule
+  FROM ({ENVELOPE_QUARANTINE_SQL}))
+GROUP BY ALL"""
+
 ENVELOPE_DEDUPE_RETRIES_SQL = f"WITH {_ENV}, {_DEDUPED} SELECT * FROM deduped"
 
 ENVELOPE_CONFLICTING_EVENTS_SQL = f"""WITH {_ENV}
