@@ -159,6 +159,21 @@ def history_affected_keys(history_events: DataFrame, new_changes: DataFrame, spe
     return dedupe_retries(old.unionByName(new_changes.select(*state_columns(spec))), spec)
 
 
+def repair_history(history_events: DataFrame, new_changes: DataFrame, spec: EntitySpec,
+                   spread: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Markers and SCD2 history rows of the keys ``new_changes`` touch, rebuilt with those changes.
+
+    A late event (behind later versions of its key) splits the interval it
+    falls in and closes it again; a replayed one changes nothing.  Returns the
+    touched keys' merged events, which replace their markers, and their
+    history rows in the shape of :func:`scd2_history`.  Keys not touched keep
+    their stored rows, so a run rewrites only what the batch reaches.
+    """
+    merged = history_affected_keys(history_events, new_changes, spec)
+    rows = with_next(merged, spec.keys, spec.sequence_by, spread=spread).where(F.col("operation") == UPSERT)
+    return merged, rows
+
+
 def classify_arrivals(archive: DataFrame, batch: DataFrame, spec: EntitySpec) -> DataFrame:
     """Label batch events replayed (identity seen in the archive), late (behind the key's newest
     archived sequence) or fresh, comparing with the archive only."""

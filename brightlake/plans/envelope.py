@@ -95,7 +95,11 @@ def envelope_conflicting_events(spark: SparkSession, root: str) -> DataFrame:
 def envelope_history(events: DataFrame) -> DataFrame:
     valid = valid_events(events)
     spread = value_spread(valid, "source_commit_version", 64)
-    h = cdc.scd2_history(valid, CUSTOMER_ENVELOPE, spread=spread)
+    return history_columns(cdc.scd2_history(valid, CUSTOMER_ENVELOPE, spread=spread))
+
+
+def history_columns(h: DataFrame) -> DataFrame:
+    """The published history shape: payload and the opening and closing sequence of each version."""
     return h.select("customer_id", "customer_name", "country_code", "status", "email",
                     F.col("source_commit_version").alias("from_version"),
                     F.col("source_row_ordinal").alias("from_ordinal"),
@@ -103,6 +107,28 @@ def envelope_history(events: DataFrame) -> DataFrame:
                     F.col("_next.source_row_ordinal").alias("to_ordinal"))
 
 
+def repair_envelope_history(spark: SparkSession, earlier: DataFrame, later: DataFrame, out: str) -> DataFrame:
+    """History from the ``earlier`` events, stored, then repaired with the ``later`` batch.
+
+    Later events may sit behind newer versions of their key.  Only the keys the
+    batch touches are rebuilt, from their stored markers and the new events;
+    the result equals a history built from all events at once.  Each state is
+    written to its own folder, so no write reads the files it replaces.
+    """
+    spec = CUSTOMER_ENVELOPE
+    publish(spark, cdc.history_markers(valid_events(earlier), spec), f"{out}/stored/markers")
+    publish(spark, envelope_history(earlier), f"{out}/stored/history")
+    markers = spark.read.parquet(f"{out}/stored/markers")
+    stored = spark.read.parquet(f"{out}/stored/history")
+    new = valid_events(later).select(*cdc.state_columns(spec))
+    touched = new.select(*spec.keys).distinct()
+    merged, rows = cdc.repair_history(markers, new, spec, spread=value_spread(new, "source_commit_version", 64))
+    publish(spark, markers.join(touched, list(spec.keys), "left_anti").unionByName(merged.select(*markers.columns)),
+            f"{out}/repaired/markers")
+    repaired = stored.join(touched, list(spec.keys), "left_anti").unionByName(history_columns(rows))
+    return publish(spark, repaired, f"{out}/repaired/history")
+
+
 def state_at_end_of_version(history_df: DataFrame, version: int) -> DataFrame:
     """History rows in force once every event up to and including ``version`` is applied.
 

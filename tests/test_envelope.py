@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -54,3 +55,21 @@ def test_state_at_end_of_version_drops_rows_closed_within_it(spark):
         "to_version bigint, to_ordinal bigint")
     got = sorted((r["customer_id"], r["customer_name"]) for r in env.state_at_end_of_version(rows, 5).collect())
     assert got == [(1, "c"), (3, "e")]
+
+
+def test_history_repair_splits_the_interval_a_late_event_falls_in(spark, scratch_dir):
+    # Made-up envelope events: key 1 has versions 1 and 3 stored; version 2 arrives late.
+    # Key 2 is untouched by the late batch; key 3 is new in it.
+    cols = ("customer_id bigint, operation string, source_commit_version bigint, source_row_ordinal bigint, "
+            "event_ts timestamp, customer_name string, country_code string, status string, email string, "
+            "_source_file string, _ingested_at timestamp")
+    t = dt.datetime(2025, 2, 1)
+    earlier = spark.createDataFrame(
+        [(1, "UPSERT", 1, 1, t, "a", "US", "ACTIVE", None, "f1", t), (1, "UPSERT", 3, 1, t, "c", "US", "ACTIVE", None, "f1", t),
+         (2, "UPSERT", 1, 1, t, "x", "NP", "ACTIVE", None, "f1", t)], cols)
+    later = spark.createDataFrame(
+        [(1, "upsert", 2, 1, t, "b", "US", "ACTIVE", None, "f2", t), (1, "UPSERT", 3, 1, t, "c", "US", "ACTIVE", None, "f2", t),
+         (3, "DELETE", 1, 1, t, None, None, None, None, "f2", t)], cols)
+    got = env.repair_envelope_history(spark, earlier, later, os.path.join(scratch_dir, "env_repair"))
+    rows = sorted((r["customer_id"], r["customer_name"], r["from_version"], r["to_version"]) for r in got.collect())
+    assert rows == [(1, "a", 1, 2), (1, "b", 2, 3), (1, "c", 3, None), (2, "x", 1, None)]
