@@ -344,9 +344,16 @@ def read_in_key_ranges(source: DataFrame, key: str, parts: int) -> DataFrame:
 
 
 def database_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
-    """The current customer table landed as a source, read back in 16 key ranges and landed for hydration."""
+    """The current customer table landed as a source, read back in 16 key ranges and landed for hydration.
+
+    The stand-in source is written clustered on the key, as an operational
+    table is ordered by its primary key, so each range read skips the files
+    and row groups outside its range instead of scanning the whole key column.
+    """
     out = run_folder(spark, "customer_snapshot")
-    source = publish(spark, current_of(changes(spark, root)), f"{out}/source")
+    current = current_of(changes(spark, root))
+    write_clustered(current, ["customer_id"], f"{out}/source", files_for(current, 1_000_000))
+    source = spark.read.parquet(f"{out}/source")
     return publish(spark, read_in_key_ranges(source, "customer_id", 16), f"{out}/snapshot")
 
 
