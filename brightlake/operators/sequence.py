@@ -7,9 +7,11 @@ sequence column, neighbours are found within each range, and the gaps
 between ranges are bridged through a small per-range summary.  A key holding
 a third of all rows is then handled by many tasks.
 
-``value_at_position`` finds the k-th smallest distinct value exactly by
-narrowing a histogram over value ranges; the driver only ever sees bounded
-histograms and at most ``max_collect`` values.
+``values_at_positions`` finds the k-th smallest distinct values exactly: one
+summary pass, then a single ordered collect when there are at most
+``max_collect`` distinct values, else a histogram narrowed over value
+ranges.  The driver only ever sees bounded histograms and at most
+``max_collect`` values.
 """
 
 from __future__ import annotations
@@ -104,7 +106,3 @@ def value_at_position(df: DataFrame, col: str, position: int, max_collect: int =
                       buckets: int = 1024) -> int:
     """The ``position``-th smallest distinct integer value of ``col`` (1-based), exactly."""
     return values_at_positions(df, col, lambda n: [position], max_collect, buckets)[0]
-
-
-def distinct_count(df: DataFrame, col: str) -> int:
-    return df.where(F.col(col).isNotNull()).select(col).distinct().count()
