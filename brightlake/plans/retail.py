@@ -108,6 +108,19 @@ def retail_medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     return m.refresh_layer(spark, "gold", warehouse)["fact_sales"]
 
 
+def layer_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh bronze and silver, then rerun the silver layer alone, as after fixing a silver rule.
+
+    The rerun replaces silver's three tables from bronze and leaves bronze
+    as it was; rerunning a layer gives the same tables.  Returns silver sales
+    after the rerun.
+    """
+    warehouse = run_folder(spark, "retail_layers")
+    m.refresh_layer(spark, "bronze", warehouse, _extracts(spark, root))
+    m.refresh_layer(spark, "silver", warehouse)
+    return m.refresh_layer(spark, "silver", warehouse)["sales"]
+
+
 def exact_net_amount(spark: SparkSession, root: str) -> DataFrame:
     customers, products, sales = silver_inputs(spark, root)
     return m.exact_net(m.gold_fact_sales(sales, customers, products))

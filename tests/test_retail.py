@@ -18,6 +18,7 @@ CASES = [
     (retail.gold_dimensions_publish, retail.GOLD_DIM_CUSTOMER_SQL),
     (retail.gold_fact_sales, retail.GOLD_FACT_SALES_SQL),
     (retail.retail_medallion_refresh, retail.GOLD_FACT_SALES_SQL),
+    (retail.layer_refresh, retail.SILVER_SALES_SQL),
     (retail.exact_net_amount, retail.EXACT_NET_AMOUNT_SQL),
     (retail.gold_sales_summary, retail.GOLD_SALES_SUMMARY_SQL),
     (retail.gold_sales_by_tier_month, retail.GOLD_SALES_BY_TIER_MONTH_SQL),
