@@ -82,3 +82,22 @@ def test_refresh_rewrites_only_affected_dates(spark, scratch_dir):
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(full), key=repr)
     assert sorted(glob.glob(os.path.join(path, "sale_date=2025-01-01", "*.parquet"))) == untouched
     assert read_fact_table(spark, path).where("sale_id = 's3'").count() == 4
+
+
+@pytest.mark.parametrize("kind, values", [
+    ("bigint", [5, -2, 10**12, 0, 7, 7]),
+    ("double", [1.5, -0.25, 3.0e9, 0.0, 2.5, float("nan")]),
+    ("decimal(12,2)", [Decimal("10.05"), Decimal("-3.10"), Decimal("0.00"), Decimal("99999.99"), Decimal("10.05")]),
+    ("date", [dt.date(2025, 1, d) for d in (9, 1, 31, 15, 2)]),
+    ("timestamp", [dt.datetime(2025, 2, 1, h) for h in (23, 0, 12, 5)]),
+    ("string", ["b", "", "a", "zz", "b", "é"]),
+])
+def test_z_value_of_one_key_follows_its_order(spark, kind, values):
+    # Made-up key values of each type, with a null and repeats.
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], f"k {kind}")
+    rows = layout.with_z_value(df, ["k"], df.count(), bits=3).collect()
+    assert all(r["_z"] == 0 for r in rows if r["k"] is None)
+    keyed = sorted(((r["k"], r["_z"]) for r in rows if r["k"] is not None and r["k"] == r["k"]), key=lambda p: p[0])
+    zs = [z for _, z in keyed]
+    assert zs == sorted(zs)
+    assert zs[-1] > zs[0]
