@@ -14,50 +14,37 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightlake.llm.rolling import Rolling, text_bytes, word_hashes
 from brightlake.llm.staging import staged
 from brightlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
-STEP = 0x9E3779B97F4A7C15
-UNSTEP = pow(STEP, -1, 1 << 64)
 RUN_SCHEMA = "anchor long, span long, doc_id long, start int, windows int"
 WINDOW_SCHEMA = "anchor long, span long, doc_id long, start int"
 #: Documents whose results leave a task together.
 DOCS_AT_ONCE = 256
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(29))
-
-
 class Passages:
-    """Hashes of any span of one text's words, each in constant time."""
+    """Hashes of any span of one text's words."""
 
     def __init__(self, text: str | None):
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        self.n = len(words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, self.n)
-        steps = np.full(self.n + 1, STEP, np.uint64)
-        unsteps = np.full(self.n + 1, UNSTEP, np.uint64)
-        steps[0] = unsteps[0] = 1
-        self.back = np.multiply.accumulate(unsteps)
-        self.sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum(hashes * np.multiply.accumulate(steps)[:-1], out=self.sums[1:])
+        hashes = word_hashes(text_bytes(text))
+        self.n = len(hashes)
+        self.words = Rolling(hashes)
 
     def spans(self, start: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-        return _mixed((self.sums[start + words] - self.sums[start]) * self.back[start] + np.uint64(words))
+        return self.words.between(start, start + words, words)
 
     def all_spans(self, words: int) -> np.ndarray:
-        return _mixed((self.sums[words:] - self.sums[:-words]) * self.back[:-words] + np.uint64(words))
+        return self.words.between(slice(None, self.n + 1 - words), slice(words, None), words)
 
 
 def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,6 +70,18 @@ def window_runs(text: str | None, window_words: int, anchor_words: int) -> tuple
     return groups[anchors[start]].view(np.int64), spans.view(np.int64), start.astype(np.int32), windows.astype(np.int32)
 
 
+def _cells(column: pa.Array) -> Iterator:
+    """A text column's values, or for each list of structs its fields as arrays (None for a null list)."""
+    if not pa.types.is_list(column.type):
+        yield from (x.as_py() for x in column)
+        return
+    inner = column.values
+    fields = {f.name: inner.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(inner.type)}
+    offsets, valid = column.offsets.to_pylist(), column.is_valid().to_pylist()
+    for lo, hi, there in zip(offsets, offsets[1:], valid):
+        yield {k: v[lo:hi] for k, v in fields.items()} if there else None
+
+
 def _by_document(work: Callable[..., tuple[np.ndarray, ...]], names: list[str]) -> Callable:
     """A task that runs ``work`` on each row after its first column, and repeats that column beside each result."""
 
@@ -90,7 +89,7 @@ def _by_document(work: Callable[..., tuple[np.ndarray, ...]], names: list[str])
         for whole in batches:
             for i in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(i, DOCS_AT_ONCE)
-                found = [work(*(c[j].as_py() for c in batch.columns[1:])) for j in range(batch.num_rows)]
+                found = [work(*row) for row in zip(*map(_cells, batch.columns[1:]))]
                 rows = np.repeat(np.arange(batch.num_rows), [len(x[0]) for x in found])
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 yield pa.RecordBatch.from_arrays([*columns[:2], batch.column(0).take(pa.array(rows)), *columns[2:]], names)
@@ -120,12 +119,11 @@ def repeated_passages(docs: DataFrame, window_words: int = 20, anchor_words: int
     places = (paths.join(branching, "anchor").groupBy(F.col("first.doc_id").alias("at_doc"))
               .agg(F.collect_list(F.struct("anchor", "first.start", "windows")).alias("runs")))
 
-    def windows_of(text: str | None, wanted: list[dict]) -> tuple[np.ndarray, ...]:
-        passages = Passages(text)
-        count = np.array([r["windows"] for r in wanted])
-        start = np.repeat([r["start"] for r in wanted], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    def windows_of(text: str | None, wanted: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        passages, count = Passages(text), wanted["windows"]
+        start = np.repeat(wanted["start"] - np.cumsum(count) + count, count) + np.arange(count.sum())
         inside = start + window_words <= passages.n
-        anchor, start = np.repeat([r["anchor"] for r in wanted], count)[inside], start[inside]
+        anchor, start = np.repeat(wanted["anchor"], count)[inside], start[inside]
         return anchor, passages.spans(start, window_words).view(np.int64), start.astype(np.int32)
 
     names = [c.split()[0] for c in WINDOW_SCHEMA.split(", ")]
@@ -143,22 +141,19 @@ def _with_passages(docs: DataFrame, window_words: int, columns: list[str]) -> Da
     return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["at_doc"]), "left").select(*columns, "passages")
 
 
-def covered_words(text: str | None, passages: list[dict] | None) -> np.ndarray | None:
+def covered_words(text: str | None, passages: dict[str, np.ndarray] | None) -> np.ndarray | None:
     """Which words of ``text`` the passages cover; None if there are none.
 
     A passage counts only if the text holds its words at that place.
     """
-    if not passages:
+    if passages is None:
         return None
     source = Passages(text)
-    start, words = (np.array([p[k] for p in passages], np.int64) for k in ("start", "words"))
-    spans = np.array([p["span"] for p in passages], np.int64)
+    start, words = passages["start"].astype(np.int64), passages["words"].astype(np.int64)
     fits = start + words <= source.n
-    start, words, spans = start[fits], words[fits], spans[fits]
-    true = source.spans(start, words).view(np.int64) == spans
-    edges = np.zeros(source.n + 1, np.int64)
-    np.add.at(edges, start[true], 1)
-    np.add.at(edges, (start + words)[true], -1)
+    start, words = start[fits], words[fits]
+    true = source.spans(start, words).view(np.int64) == passages["span"][fits]
+    edges = np.bincount(start[true], minlength=source.n + 1) - np.bincount((start + words)[true], minlength=source.n + 1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -173,10 +168,10 @@ def removed_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, passages in zip(batch.column(1), batch.column(2)):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-                covered = covered_words(text.as_py(), passages.as_py())
-                kept = words if covered is None else [w for w, gone in zip(words, covered.tolist()) if not gone]
+            for text, passages in zip(_cells(batch.column(1)), _cells(batch.column(2))):
+                words = (text or "").encode("utf-8", "surrogatepass").split()
+                covered = covered_words(text, passages)
+                kept = words if covered is None else list(compress(words, (~covered).tolist()))
                 rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))] if rows else
                                              [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())],
@@ -186,7 +181,7 @@ def removed_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string"))
 
 
-def cut_text(text: str | None, passages: list[dict] | None) -> str | None:
+def cut_text(text: str | None, passages: dict[str, np.ndarray] | None) -> str | None:
     """``text`` without the covered words and the white space after them; otherwise unchanged."""
     covered = covered_words(text, passages)
     if covered is None or not covered.any():
@@ -206,7 +201,7 @@ def without_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cut_text(t.as_py(), p.as_py()) for t, p in zip(batch.column("text"), batch.column("passages"))]
+            texts = list(map(cut_text, _cells(batch.column("text")), _cells(batch.column("passages"))))
             cut = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             yield cut.select([*columns, "had_words"])
 
