@@ -2,8 +2,9 @@
 
 Each round points every node's larger neighbours, then its smaller ones, at
 the smallest node it knows.  Both are one ``min`` aggregation and one join, so
-a node that a third of all links touch is combined before the shuffle and
-split in the join.  The number of rounds grows with the logarithm of the
+a node that a third of all links touch is combined before the shuffle.  The
+minima are staged, as Spark splits the hot keys of a join only if both of its
+sides come straight from a shuffle.  The number of rounds grows with the logarithm of the
 longest chain.
 """
 
@@ -18,12 +19,13 @@ from brightlake.llm.staging import staged
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+    smallest = staged(smallest, "components")
     return (both.where("dst > src").join(smallest, "src")
             .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("src").agg(F.min("dst").alias("root"))
+    smallest = staged(links.groupBy("src").agg(F.min("dst").alias("root")), "components")
     moved = links.join(smallest, "src").where("dst > root").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
     return moved.unionByName(smallest.withColumnRenamed("root", "dst")).distinct()
 

@@ -23,7 +23,7 @@ BLOCK_ROWS = 16
 #: Target shares follow the sources' sizes raised to this power: large sources lead, small ones are favoured.
 SIZE_POWER = 0.5
 #: Rows numbered together; larger sources are split.
-SHARD_ROWS = 50_000
+SHARD_ROWS = 8192
 
 
 def slots_of_weights(shares: list[float], period: int = PERIOD) -> list[int]:

@@ -12,7 +12,7 @@ POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    if len(POWERS.get(base, ())) < n:
+    if len(POWERS.get(base, ())) <= n:
         factors = np.full(1 << n.bit_length(), base, np.uint64)
         factors[0] = 1
         POWERS[base] = np.multiply.accumulate(factors)

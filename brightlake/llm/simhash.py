@@ -79,7 +79,7 @@ def print_links(prints: DataFrame, max_bits: int = 2, extra_blocks: int = 3, cro
     masks = [_signed(sum(chosen)) for chosen in combinations(blocks, extra_blocks)]
     filed = prints.select("print", F.posexplode(F.array(*(F.col("print").bitwiseAND(F.lit(m)) for m in masks)))
                           .alias("mask", "place"))
-    shared = filed.groupBy("mask", "place").count().where("count > 1")
+    shared = staged(filed.groupBy("mask", "place").count().where("count > 1"), "simhash-places")
     met = staged(filed.join(shared, ["mask", "place"]), "simhash-blocks")
     calm = met.where(F.col("count") <= crowd).groupBy("mask", "place").agg(F.collect_list("print").alias("prints"))
 
@@ -101,9 +101,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     prints = staged(fingerprints(docs, shingle_words), "simhash")
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     groups = connected_components(print_links(nodes.select("print"), max_bits)).withColumnRenamed("node", "print")
-    rooted = nodes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "component").select("print", "component_id")
+    rooted = staged(nodes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print")), "simhash-roots")
+    smallest = staged(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-groups")
+    named = staged(rooted.join(smallest, "component").select("print", "component_id"), "simhash-names")
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -7,6 +7,10 @@ seventh of the rows.  Runs meet on their anchor through Spark joins.  Equal
 runs are copies as a whole; only where runs with one anchor differ, that is
 where paths branch, are single windows compared.  Everything found is named by
 its place in the source text, and checked against that text before it is cut.
+
+Aggregates are staged before they are joined: Spark splits the hot keys of a
+join, here passages that very many documents share, only if both of its sides
+come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -107,15 +111,15 @@ def repeated_passages(docs: DataFrame, window_words: int = 20, anchor_words: int
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     names = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
     runs = texts.mapInArrow(_by_document(lambda text: window_runs(text, window_words, anchor_words), names), RUN_SCHEMA)
-    common = runs.select("anchor").groupBy("anchor").count().where("count > 1").select("anchor")
+    common = staged(runs.select("anchor").groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     shared = staged(runs.join(common, "anchor"), "repeated-runs")
 
     place = F.struct("doc_id", "start")
-    paths = shared.groupBy("anchor", "span").agg(F.min(place).alias("first"), F.max("windows").alias("windows"))
+    paths = staged(shared.groupBy("anchor", "span").agg(F.min(place).alias("first"), F.max("windows").alias("windows")), "repeated-paths")
     copies = (shared.join(paths.select("anchor", "span", "first"), ["anchor", "span"]).where(~place.eqNullSafe(F.col("first")))
               .select("doc_id", "start", (F.col("windows") + window_words - 1).alias("words"), "span"))
 
-    branching = paths.groupBy("anchor").count().where("count > 1").select("anchor")
+    branching = staged(paths.groupBy("anchor").count().where("count > 1").select("anchor"), "branching-anchors")
     places = (paths.join(branching, "anchor").groupBy(F.col("first.doc_id").alias("at_doc"))
               .agg(F.collect_list(F.struct("anchor", "first.start", "windows")).alias("runs")))
 
