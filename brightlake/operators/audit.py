@@ -19,11 +19,19 @@ AUDIT_SCHEMA = ("run_id string, target string, last_version bigint, started_at t
                 "duration_ms bigint, status string, error string, rows_read bigint, rows_written bigint, "
                 "rows_rejected bigint")
 
+#: Row hashes are reduced to this range, so that their sum cannot overflow.
+CONTENT_RANGE = 1 << 31
+
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def replayable_run_id(target: str, rows: int, content: int | None) -> str:
+    """The same id for every run that applies the same rows to the same target."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, f"{target}/{rows}/{content}").hex
+
+
 def audit_row(spark: SparkSession, run_id: str, target: str, started_at: dt.datetime, duration_ms: int,
               status: str, error: str | None, last_version: int | None, rows_read: int | None,
               rows_written: int | None, rows_rejected: int | None) -> DataFrame:

@@ -13,6 +13,8 @@ content.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
+def _empty_date(content: DataFrame, path: str, date: dt.date | None) -> None:
+    """Replace one date's rows by none; a dynamic overwrite leaves dates without new rows as they are."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+    content.where("false").drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={folder}")
+
+
 def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new_sales: DataFrame,
                        customers: DataFrame, products: DataFrame, changed_customers: DataFrame,
                        changed_products: DataFrame, staging: str) -> DataFrame:
@@ -81,11 +89,9 @@ def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new
     content_path = f"{staging}/content"
     by_date_files(kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced)).write.mode("overwrite") \
         .partitionBy(PARTITION).parquet(content_path)
-    (spark.read.parquet(content_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    content = spark.read.schema(current.schema).parquet(content_path)
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    filled = {r[0] for r in content.select(PARTITION).distinct().collect()}
+    for date in set(dates) - filled:
+        _empty_date(content, path, date)
     return read_fact_table(spark, path)
-
-
-def affected_dates(spark: SparkSession, staging: str) -> DataFrame:
-    """The sale dates a refresh rewrote (read from its staging folder)."""
-    return spark.read.parquet(f"{staging}/content").select(PARTITION).distinct()

@@ -23,12 +23,16 @@ from pyspark.sql.types import (ArrayType, DataType, DateType, IntegerType, LongT
                                TimestampType)
 
 
-def clustered(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
-    """``df`` range-partitioned into ``files`` disjoint key ranges, sorted within each."""
-    return df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+def clustered(df: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
+    """``df`` range-partitioned into ``files`` disjoint key ranges, sorted within each.
+
+    Without ``files``, adaptive execution merges ranges to its advised size.
+    """
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
-def write_clustered(df: DataFrame, keys: Sequence[str], path: str, files: int) -> None:
+def write_clustered(df: DataFrame, keys: Sequence[str], path: str, files: int | None = None) -> None:
     """Write ``df`` clustered on ``keys``: one file per disjoint key range, sorted within."""
     clustered(df, keys, files).write.mode("overwrite").parquet(path)
 
@@ -59,12 +63,12 @@ def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
     """About ``buckets - 1`` ascending boundaries per key, in order-value form, all from one
     bounded random sample.
 
-    At most ``sample_rows`` rows of the key columns reach the driver, whatever
-    the table's size.
+    About ``sample_rows`` rows of the key columns reach the driver, whatever
+    the table's size, drawn from all of it.
     """
     fraction = min(1.0, sample_rows / max(total, 1))
     order = [_order_value(df, k)[0].alias(k) for k in keys]
-    rows = df.select(*order).sample(fraction=fraction, seed=7).limit(sample_rows).collect()
+    rows = df.select(*order).sample(fraction=fraction, seed=7).collect()
     out = {}
     for i, key in enumerate(keys):
         values = sorted(r[i] for r in rows if r[i] is not None and r[i] == r[i])

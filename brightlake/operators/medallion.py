@@ -71,12 +71,6 @@ def bronze_sales(landed: DataFrame, allow_new: bool = False) -> DataFrame:
     return conform(landed, BRONZE_SALES, allow_new=allow_new)
 
 
-def bronze_contract(spark: SparkSession, entity: str, rows: DataFrame | None = None) -> DataFrame:
-    """The typed bronze table ``entity``: ``rows`` conformed, or empty when no rows are given."""
-    contract = BRONZE[entity]
-    return empty_table(spark, contract) if rows is None else conform(rows, contract)
-
-
 # ---------------------------------------------------------------- silver
 
 def silver_customers(bronze: DataFrame) -> DataFrame:
@@ -133,24 +127,22 @@ def gold_dim_product(products: DataFrame) -> DataFrame:
     return products.select("*")
 
 
-def _customer_rows(customers: DataFrame, *by: str) -> DataFrame:
-    """Rows per customer key (and ``by``): how many fact rows each matching sale yields."""
-    return customers.groupBy("customer_id", *by).agg(F.count(F.lit(1)).alias("_customer_rows"))
-
-
 def _priced(sales: DataFrame, customers: DataFrame, products: DataFrame,
             customer_by: Sequence[str] = (), product_cols: Sequence[str] = ()) -> DataFrame:
-    """Sales joined to product rows and to per-key customer row counts (inner, exact keys)."""
+    """Sales joined to product rows and customer rows (inner, exact keys).
+
+    The customer rows are joined as they are: Spark splits a key that holds
+    many sales, like the walk-in customer, only if no aggregate stands between
+    the shuffle and the join.
+    """
     prod = products.select("product_id", "unit_price", *product_cols)
     return (sales.join(prod, "product_id", "inner")
-            .join(_customer_rows(customers, *customer_by), "customer_id", "inner"))
+            .join(customers.select("customer_id", *customer_by), "customer_id", "inner"))
 
 
 def gold_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per matching (sale row, customer row, product row), priced and rounded to cents."""
-    priced = _priced(sales, customers, products)
-    repeated = priced.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_customer_rows").cast("int"))))
-    return repeated.select(
+    return _priced(sales, customers, products).select(
         "sale_id", "sale_ts", "customer_id", "product_id", "quantity", "unit_price", "discount_percent",
         gross_amount("quantity", "unit_price").alias("gross_amount"),
         net_amount("quantity", "unit_price", "discount_percent").alias("net_amount"),
@@ -163,39 +155,39 @@ def exact_net(fact: DataFrame) -> DataFrame:
                        exact_net_amount("quantity", "unit_price", "discount_percent").alias("net_amount_exact"))
 
 
-def _weighted_totals(priced: DataFrame, *group: Column) -> DataFrame:
-    n = F.col("_customer_rows")
+def _totals(priced: DataFrame, *group: Column) -> DataFrame:
     return priced.groupBy(*group).agg(
-        F.sum(n).cast("bigint").alias("sales"),
-        F.sum(F.col("quantity").cast("bigint") * n).cast("bigint").alias("units"),
-        F.sum(gross_amount("quantity", "unit_price") * n).cast(TOTAL).alias("gross_amount"),
-        F.sum(net_amount("quantity", "unit_price", "discount_percent") * n).cast(TOTAL).alias("net_amount"),
+        F.count("*").alias("sales"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(gross_amount("quantity", "unit_price")).cast(TOTAL).alias("gross_amount"),
+        F.sum(net_amount("quantity", "unit_price", "discount_percent")).cast(TOTAL).alias("net_amount"),
     )
 
 
 def gold_sales_summary(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sale count, units, gross and net of the fact per product category and UTC sale date."""
     priced = _priced(sales, customers, products, product_cols=["category"])
-    return _weighted_totals(priced, F.col("category"), utc_date("sale_ts").alias("sale_date"))
+    return _totals(priced, F.col("category"), utc_date("sale_ts").alias("sale_date"))
 
 
 def gold_sales_by_tier_month(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sale count, units, gross and net of the fact per customer loyalty tier and UTC month."""
     priced = _priced(sales, customers, products, customer_by=["loyalty_tier"])
-    return _weighted_totals(priced, F.col("loyalty_tier"), utc_month("sale_ts").alias("sale_month"))
+    return _totals(priced, F.col("loyalty_tier"), utc_month("sale_ts").alias("sale_month"))
 
 
 def orphan_sale_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver sale rows with no equal customer key or no equal product key."""
-    ckeys = customers.select("customer_id").distinct().withColumn("_has_customer", F.lit(True))
-    pkeys = products.select("product_id").distinct().withColumn("_has_product", F.lit(True))
-    flagged = (sales.select("sale_id", "sale_ts", "customer_id", "product_id")
-               .join(ckeys, "customer_id", "left").join(pkeys, "product_id", "left"))
-    return flagged.select(
-        "sale_id", "sale_ts", "customer_id", "product_id",
-        F.col("_has_customer").isNull().alias("missing_customer"),
-        F.col("_has_product").isNull().alias("missing_product"),
-    ).where(F.col("missing_customer") | F.col("missing_product"))
+    lines = sales.select("sale_id", "sale_ts", "customer_id", "product_id")
+    customer_keys, product_keys = customers.select("customer_id"), products.select("product_id")
+    strangers, known = lines.join(customer_keys, "customer_id", "left_anti"), lines.join(customer_keys, "customer_id", "left_semi")
+
+    def flagged(rows: DataFrame, no_customer: bool, no_product: bool) -> DataFrame:
+        return rows.select(*lines.columns, F.lit(no_customer).alias("missing_customer"), F.lit(no_product).alias("missing_product"))
+
+    return (flagged(strangers.join(product_keys, "product_id", "left_anti"), True, True)
+            .unionByName(flagged(strangers.join(product_keys, "product_id", "left_semi"), True, False))
+            .unionByName(flagged(known.join(product_keys, "product_id", "left_anti"), False, True)))
 
 
 def duplicate_dimension_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -209,27 +201,6 @@ def duplicate_dimension_keys(customers: DataFrame, products: DataFrame) -> DataF
     return dup(customers, "customer", "customer_id").unionByName(dup(products, "product", "product_id"))
 
 
-def incremental_fact(old_fact: DataFrame, sales: DataFrame, new_sales: DataFrame,
-                     customers: DataFrame, products: DataFrame,
-                     changed_customers: DataFrame, changed_products: DataFrame) -> DataFrame:
-    """Refresh a fact after new sales and dimension changes, recomputing only affected rows.
-
-    ``sales`` are all silver sales already covered by ``old_fact``; ``new_sales``
-    are the silver sales that arrived since.  Rows of ``old_fact`` whose
-    customer or product key changed are replaced by rows recomputed from the
-    current dimensions; new sales are priced and appended.  The result equals
-    a full rebuild over ``sales`` and ``new_sales``.
-    """
-    ck = changed_customers.select("customer_id").distinct()
-    pk = changed_products.select("product_id").distinct()
-    kept = old_fact.join(ck, "customer_id", "left_anti").join(pk, "product_id", "left_anti")
-    touched = sales.join(ck.withColumn("_c", F.lit(True)), "customer_id", "left") \
-        .join(pk.withColumn("_p", F.lit(True)), "product_id", "left") \
-        .where(F.col("_c") | F.col("_p")).select(*sales.columns)
-    recompute = touched.unionByName(new_sales)
-    return kept.select(*FACT_COLUMNS).unionByName(gold_fact_sales(recompute, customers, products))
-
-
 def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Keys whose multiset of rows differs between two versions of a dimension."""
     diff = old.exceptAll(new).unionByName(new.exceptAll(old))
@@ -252,7 +223,7 @@ def build_layer(layer: str, inputs: Mapping[str, DataFrame]) -> dict[str, DataFr
         return {"dim_customer": gold_dim_customer(inputs["customers"]),
                 "dim_product": gold_dim_product(inputs["products"]),
                 "fact_sales": gold_fact_sales(inputs["sales"], inputs["customers"], inputs["products"])}
-    raise ValueError(f"unsupported layer: {layer}; expected one of {', '.join(LAYERS)}")
+    raise ValueError(f"no such layer {layer!r}: choose from {', '.join(LAYERS)}")
 
 
 def layer_path(warehouse: str, layer: str, table: str) -> str:
@@ -269,7 +240,7 @@ def refresh_layer(spark: SparkSession, layer: str, warehouse: str,
     gold reads silver from ``warehouse``.  Returns the written tables, read back.
     """
     if layer not in LAYERS:
-        raise ValueError(f"unsupported layer: {layer}; expected one of {', '.join(LAYERS)}")
+        raise ValueError(f"no such layer {layer!r}: choose from {', '.join(LAYERS)}")
     if layer == "bronze":
         if extracts is None:
             if not create_empty:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brightlake.functions.time import utc_date, utc_instant
 from brightlake.operators import cdc
-from brightlake.operators.audit import audit_row, new_run_id, record_run
+from brightlake.operators.audit import CONTENT_RANGE, audit_row, new_run_id, record_run, replayable_run_id
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import write_clustered
 from brightlake.operators.sequence import value_spread, values_at_positions
@@ -174,7 +174,7 @@ def envelope_batch_audit_counts(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, counts.withColumnRenamed("batch", "batch_date"), out, mode="append")
 
 
-def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: str, files: int = 8) -> dict:
+def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: str) -> dict:
     """Validate, quarantine, deduplicate and apply one entity's events as SCD type 1.
 
     Writes ``<out>/quarantine`` and ``<out>/current`` (clustered on the key) and
@@ -188,14 +188,16 @@ def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out:
     metrics = Observation(f"apply_{spec.name}")
     observed = events.observe(metrics, F.count(F.lit(1)).alias("rows_read"),
                               F.count_if(~valid_now).alias("rows_rejected"),
-                              F.max(F.when(valid_now, F.col(seq0))).alias("last_version"))
+                              F.max(F.when(valid_now, F.col(seq0))).alias("last_version"),
+                              F.sum(F.xxhash64(*events.columns) % CONTENT_RANGE).alias("content"))
     valid, _ = cdc.split_valid(observed, spec)
     _, rejected = cdc.split_valid(events, spec)
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_clustered(cdc.current_state(valid, spec), spec.keys, f"{out}/current", files)
+    write_clustered(cdc.current_state(valid, spec), spec.keys, f"{out}/current")
     current = spark.read.parquet(f"{out}/current")
     figures = dict(metrics.get)
     figures["rows_written"] = current.count()
+    figures["run_id"] = replayable_run_id(spec.target, figures["rows_read"], figures.pop("content"))
     return {"current": current, **figures}
 
 
@@ -207,7 +209,11 @@ def envelope_entity_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: str) -> dict:
-    """Apply one entity and append its audit row (status, error, counts, position) to ``<out>/audit``."""
+    """Apply one entity and append its audit row (status, error, counts, position) to ``<out>/audit``.
+
+    A successful run's id comes from its target and the content of its events,
+    so applying one batch again adds no second row.
+    """
     run_id, started = new_run_id(), dt.datetime.now(dt.timezone.utc)
     clock = time.monotonic()
     try:
@@ -218,6 +224,7 @@ def run_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: st
         result, status, error = {}, "FAILED", f"{type(exc).__name__}: {exc}"
     else:
         failure = None
+    run_id = result.get("run_id", run_id)
     row = audit_row(spark, run_id, spec.target, started, int((time.monotonic() - clock) * 1000), status, error,
                     result.get("last_version"), result.get("rows_read"), result.get("rows_written"),
                     result.get("rows_rejected"))
@@ -255,11 +262,6 @@ def generic_entity_apply(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def envelope_current(spark: SparkSession, root: str) -> DataFrame:
-    """The envelope's current table (SCD type 1), as a DataFrame."""
-    return cdc.current_state(valid_events(envelope(spark, root)), CUSTOMER_ENVELOPE).select(*CURRENT_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ENV = """env AS (

@@ -15,6 +15,7 @@ over the same raw tables; the tests compare the jobs with them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,12 @@ def masked_customer_emails(spark: SparkSession, root: str) -> DataFrame:
 
 
 def view_name(prefix: str, principal: str | None) -> str:
-    """A temporary view name for one principal: letters, digits and underscores only."""
-    return f"{prefix}_{re.sub(r'[^0-9A-Za-z]+', '_', principal or 'nobody').strip('_').lower()}"
+    """A temporary view name for one principal: letters, digits and underscores only.
+
+    A digest of the exact name keeps similar principals apart.
+    """
+    readable = re.sub(r"[^0-9A-Za-z]+", "_", principal or "nobody").strip("_").lower()
+    return f"{prefix}_{readable}_{hashlib.sha256(repr(principal).encode()).hexdigest()[:12]}"
 
 
 def secured_view(spark: SparkSession, rows: DataFrame, principal: str | None, entitlements: DataFrame,

@@ -2,8 +2,8 @@
 
 Tables are Parquet datasets named ``<root>/<name>.parquet``.  Batch reads let
 Catalyst push filters and column pruning into the scan; streaming reads use
-the file source on the folder with a name filter, because a file stream
-source must watch a directory.
+the file source on a pattern that only the table's own name matches, because
+a file stream cannot watch a single file.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Streaming scan of one table's files, with the schema fixed from its footer."""
+    """Streaming scan of one table, stored as one file or as a folder of part files."""
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

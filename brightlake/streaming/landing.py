@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.functions.json_lines import is_blank, json_object, typed_member
+from brightlake.functions.json_lines import json_object, typed_member
 from brightlake.streaming.append import append_stream
 
 # The customer events contract: (name, type) in column order.
@@ -53,8 +53,8 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files: int | None =
 
 
 def landed_events(lines: DataFrame, fields: Sequence[tuple[str, str]] = CUSTOMER_EVENT_FIELDS) -> DataFrame:
-    """Typed rows for the non-blank lines, with their file and load time."""
-    return (lines.where(~is_blank(F.col("raw_text")))
+    """Typed rows for the non-empty lines, with their file and load time."""
+    return (lines.where(F.col("raw_text") != "")
             .select(*parsed_fields(F.col("raw_text"), fields), "_source_file",
                     F.current_timestamp().alias("_ingested_at")))
 

@@ -9,9 +9,10 @@ is reading; readers take the newest completed batch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -25,14 +26,16 @@ def run_available_now(writer: DataStreamWriter, path: str | None = None) -> None
 
 
 def latest_batch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest batch id with committed files under ``root`` (optionally below ``below``)."""
+    """Newest batch id with committed files under ``root`` (optionally below ``below``).
+
+    A batch without rows counts: it has a file too, with the schema alone.
+    """
     try:
-        batches = spark.read.parquet(root).select("batch")
+        files = spark.read.parquet(root).inputFiles()
     except AnalysisException:
         return None
-    if below is not None:
-        batches = batches.where(F.col("batch") < below)
-    return batches.agg(F.max("batch")).first()[0]
+    batches = {int(m[1]) for f in files if (m := re.search(r"/batch=(\d+)/", f))}
+    return max((b for b in batches if below is None or b < below), default=None)
 
 
 def read_batch(spark: SparkSession, root: str, batch: int) -> DataFrame:

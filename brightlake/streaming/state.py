@@ -27,7 +27,7 @@ from brightlake.streaming.runs import latest_batch, read_batch, read_latest, run
 
 
 def apply_change_batch(batch: DataFrame, batch_id: int, spec: EntitySpec, target: str,
-                       rules: Mapping[str, str], files: int, seed: DataFrame | None = None) -> None:
+                       rules: Mapping[str, str], seed: DataFrame | None = None) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -39,23 +39,19 @@ def apply_change_batch(batch: DataFrame, batch_id: int, spec: EntitySpec, target
         state = read_batch(spark, state_root, previous) if previous is not None else seed
         write_batch(apply_scd1(state, valid, spec), state_root, batch_id)
         current = current_rows(read_batch(spark, state_root, batch_id), spec)
-        write_clustered(current, spec.keys, f"{target}/current/batch={batch_id}", files)
+        write_clustered(current, spec.keys, f"{target}/current/batch={batch_id}")
     finally:
         batch.unpersist()
 
 
 def stream_current_state(feed: DataFrame, spec: EntitySpec, target: str, checkpoint: str,
-                         rules: Mapping[str, str], files: int = 8, seed: DataFrame | None = None) -> None:
+                         rules: Mapping[str, str], seed: DataFrame | None = None) -> None:
     """Apply everything new in the change stream ``feed`` to the current table at ``target``, then stop."""
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, n: apply_change_batch(df, n, spec, target, rules, files, seed)))
+              .foreachBatch(lambda df, n: apply_change_batch(df, n, spec, target, rules, seed)))
     run_available_now(writer)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest published current table of a state target."""
     return read_latest(spark, f"{target}/current")
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame | None:
-    return read_latest(spark, f"{target}/state")

@@ -82,7 +82,7 @@ def test_each_file_is_loaded_once_across_runs(spark, scratch_dir):
     ingest_landing_files(spark, landing_dir, target, checkpoint)
     events = spark.read.parquet(target)
     counts = {r[0]: r[1] for r in rows_per_source_file(events).collect()}
-    assert counts == {"a/one.json": 2, "b/two.json": 2, "b/copy of one.json": 1}
+    assert counts == {"a/one.json": 2, "b/two.json": 3, "b/copy of one.json": 1}
     assert [r[0] for r in rows_per_source_file(events).collect()] == sorted(counts)
     broken = events.where(F.col("_source_file") == "b/two.json").orderBy("customer_id").collect()
     assert [r.customer_id for r in broken] == [None, 3]
