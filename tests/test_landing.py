@@ -85,5 +85,5 @@ def test_each_file_is_loaded_once_across_runs(spark, scratch_dir):
     assert counts == {"a/one.json": 2, "b/two.json": 3, "b/copy of one.json": 1}
     assert [r[0] for r in rows_per_source_file(events).collect()] == sorted(counts)
     broken = events.where(F.col("_source_file") == "b/two.json").orderBy("customer_id").collect()
-    assert [r.customer_id for r in broken] == [None, 3]
+    assert [r.customer_id for r in broken] == [None, None, 3]
     assert events.columns == ["customer_id", "name", "country_code", "status", "_source_file", "_ingested_at"]
