@@ -24,8 +24,8 @@ class ExpectationFailed(RuntimeError):
 
 
 def _lossless_violation(src: Column, src_type, dst_type) -> Column:
-    converted = F.try_cast(src, dst_type)
-    back = F.try_cast(converted, src_type)
+    converted = src.try_cast(dst_type)
+    back = converted.try_cast(src_type)
     return src.isNotNull() & (converted.isNull() | ~back.eqNullSafe(src))
 
 
