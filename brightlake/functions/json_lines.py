@@ -10,13 +10,21 @@ expression, so parsing stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON value types, as schema_of_variant names them, that each column type accepts.
 VARIANT_TYPE_FOR = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let this session parse objects that name a member twice; the last one counts.
+
+    JSON permits them, but Spark's variants refuse them unless told otherwise.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_blank(text: Column) -> Column:
     """True for an empty or whitespace-only line (null counts as blank)."""
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(True))
@@ -25,7 +33,7 @@ def is_blank(text: Column) -> Column:
 def json_object(text: Column) -> Column:
     """The line as a variant when it is exactly one complete JSON object, else null.
 
-    ``try_parse_json`` rejects broken syntax and duplicate keys but stops after
+    ``try_parse_json`` rejects broken syntax but stops after
     the first value, so the line is also parsed as the only element of an
     array: any second value or stray text then breaks that parse or adds an
     element.

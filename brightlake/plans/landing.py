@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.functions.json_lines import is_blank, json_object
+from brightlake.functions.json_lines import allow_repeated_names, is_blank, json_object
 from brightlake.plans.retail import publish
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table
@@ -39,10 +39,11 @@ def split_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def landing_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def landing_parse_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the quarantine of unusable landed lines and the valid customer events; return the quarantine."""
+    allow_repeated_names(spark)
     good, bad = split_landing_lines(read_table(spark, root, "landing_records"))
-    out = run_folder(spark, "landing_quarantine")
+    out = target or run_folder(spark, "landing_quarantine")
     quarantine = publish(spark, bad, f"{out}/quarantine")
     good.write.mode("append").parquet(f"{out}/customer_events")
     return quarantine

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.functions.json_lines import json_object, typed_member
+from brightlake.functions.json_lines import allow_repeated_names, json_object, typed_member
 from brightlake.streaming.append import append_stream
 
 # The customer events contract: (name, type) in column order.
@@ -41,6 +41,11 @@ def relative_path(uri: Column, root: str) -> Column:
     return F.regexp_extract(uri, rf"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*{re.escape(bare)}/(.*)$", 1)
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file URI's path as plain text; in paths, unlike in queries, a plus sign is itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def landed_lines(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Streaming rows (raw_text, _source_file) for every line of every file under ``landing_dir``."""
     reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
@@ -49,7 +54,7 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files: int | None =
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_dir).select(
         F.col("value").alias("raw_text"),
-        F.url_decode(relative_path(F.col("_metadata.file_path"), landing_dir)).alias("_source_file"))
+        decoded_path(relative_path(F.col("_metadata.file_path"), landing_dir)).alias("_source_file"))
 
 
 def landed_events(lines: DataFrame, fields: Sequence[tuple[str, str]] = CUSTOMER_EVENT_FIELDS) -> DataFrame:
@@ -63,6 +68,7 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str, target: str, che
                          fields: Sequence[tuple[str, str]] = CUSTOMER_EVENT_FIELDS,
                          max_files: int | None = None) -> None:
     """Append the rows of every file not yet loaded to the Parquet table at ``target``, then stop."""
+    allow_repeated_names(spark)
     append_stream(landed_events(landed_lines(spark, landing_dir, max_files), fields), target, checkpoint)
 
 

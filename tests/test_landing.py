@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from brightlake.functions.json_lines import is_blank, json_object
+from brightlake.functions.json_lines import allow_repeated_names, is_blank, json_object
 from brightlake.plans import landing
 from brightlake.streaming.landing import ingest_landing_files, parsed_fields, rows_per_source_file
 from tests.conftest import data_root
@@ -46,6 +46,13 @@ def test_blank_lines_and_reasons(spark):
     assert [r[2] for r in rows[3:]] == [True, False, True]
 
 
+def test_the_last_of_repeated_names_counts(spark):
+    allow_repeated_names(spark)
+    # A made-up line that names a member twice, which JSON permits.
+    df = spark.createDataFrame([('{"customer_id": 1, "x": 1, "x": 2, "customer_id": 4}',)], "raw_text string")
+    assert df.select(parsed_fields(F.col("raw_text"))[0], landing.line_reasons(F.col("raw_text"))).first()[:] == (4, [])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_quarantine_matches_reference_sql(spark, folder):
     root = os.path.join(data_root(), folder)
