@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,19 @@ def audit_row(spark: SparkSession, run_id: str, target: str, started_at: dt.date
                                    rows_read, rows_written, rows_rejected)], AUDIT_SCHEMA)
 
 
-def record_run(spark: SparkSession, row: DataFrame, audit_path: str) -> DataFrame:
-    """Append ``row`` to the audit table unless its run id is already there; return the table."""
-    run_id = row.first()["run_id"]
+def append_new(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Append those ``rows`` whose ``keys`` the table at ``path`` does not hold yet; return the table."""
+    spark = rows.sparkSession
     try:
-        existing = spark.read.parquet(audit_path).where(F.col("run_id") == run_id).limit(1).count()
+        known = spark.read.parquet(path).select(*(F.col(k).alias(f"known_{k}") for k in keys))
     except AnalysisException:
-        existing = 0
-    if not existing:
-        row.write.mode("append").parquet(audit_path)
-    return spark.read.parquet(audit_path)
+        known = None
+    if known is not None:
+        rows = rows.join(known, [rows[k].eqNullSafe(known[f"known_{k}"]) for k in keys], "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_run(spark: SparkSession, row: DataFrame, audit_path: str) -> DataFrame:
+    """Append ``row`` to the audit table unless its run id is already there; return the table."""
+    return append_new(row, ["run_id"], audit_path)

@@ -15,18 +15,21 @@ that combines map-side, so a hot key does not gather in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
+from brightlake.operators.keyed_table import apply_batch
 from brightlake.operators.quality import reasons
-from brightlake.operators.sequence import with_next, with_previous
+from brightlake.operators.sequence import value_spread, with_next, with_previous
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
+#: Sequence ranges that a key's versions are split over, so that a hot key is not one task.
+HISTORY_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -152,26 +155,21 @@ def history_markers(changes: DataFrame, spec: EntitySpec) -> DataFrame:
     return dedupe_retries(changes.select(*state_columns(spec)), spec)
 
 
-def history_affected_keys(history_events: DataFrame, new_changes: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Events of keys touched by ``new_changes``, merged with them: what an incremental run recomputes."""
-    touched = new_changes.select(*spec.keys).distinct()
-    old = history_events.join(touched, list(spec.keys), "left_semi")
-    return dedupe_retries(old.unionByName(new_changes.select(*state_columns(spec))), spec)
+def update_history(changes: DataFrame, spec: EntitySpec, path: str,
+                   shape: Callable[[DataFrame], DataFrame] = lambda history: history) -> DataFrame:
+    """Add valid ``changes`` to the SCD type 2 history at ``path`` and return all of it.
 
+    Only keys that share a bucket with a changed one are made again, from their
+    stored events, deletes included.  A late event therefore splits the
+    interval it falls in and closes it again, and a replayed one changes
+    nothing.  ``shape`` picks the published columns from the rows of
+    :func:`scd2_history`; it must keep the keys.
+    """
 
-def repair_history(history_events: DataFrame, new_changes: DataFrame, spec: EntitySpec,
-                   spread: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Markers and SCD2 history rows of the keys ``new_changes`` touch, rebuilt with those changes.
+    def history(events: DataFrame) -> DataFrame:
+        return shape(scd2_history(events, spec, spread=value_spread(events, spec.sequence_by[0], HISTORY_RANGES)))
 
-    A late event (behind later versions of its key) splits the interval it
-    falls in and closes it again; a replayed one changes nothing.  Returns the
-    touched keys' merged events, which replace their markers, and their
-    history rows in the shape of :func:`scd2_history`.  Keys not touched keep
-    their stored rows, so a run rewrites only what the batch reaches.
-    """
-    merged = history_affected_keys(history_events, new_changes, spec)
-    rows = with_next(merged, spec.keys, spec.sequence_by, spread=spread).where(F.col("operation") == UPSERT)
-    return merged, rows
+    return apply_batch(history_markers(changes, spec), spec.keys, path, history)
 
 
 def classify_arrivals(archive: DataFrame, batch: DataFrame, spec: EntitySpec) -> DataFrame:

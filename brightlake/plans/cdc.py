@@ -55,11 +55,6 @@ def changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.normalize_change_feed(feed(spark, root), CUSTOMER_FEED)
 
 
-def version_at(df: DataFrame, fraction_num: int, fraction_den: int) -> int:
-    """Distinct commit version at 1-based position max(1, floor(n * num / den))."""
-    return values_at_positions(df, "_commit_version", lambda n: [max(1, (n * fraction_num) // fraction_den)])[0]
-
-
 def median_version(df: DataFrame) -> int:
     """The lower middle of the distinct commit versions."""
     return values_at_positions(df, "_commit_version", lambda n: [(n + 1) // 2])[0]
@@ -146,6 +141,14 @@ def read_change_feed_since(feed_df: DataFrame, start: dt.datetime, days: int = R
     return feed_df.where(F.col("_commit_version") >= first)
 
 
+def stream_change_feed(spark: SparkSession, root: str, start: int | None = None, max_files: int | None = None) -> DataFrame:
+    """The change feed as a stream, from version ``start`` on if given; fails if that version has expired."""
+    stream = stream_table(spark, root, "customer_feed", max_files)
+    if start is None:
+        return stream
+    return read_change_feed(stream, start, feed(spark, root).agg(F.min("_commit_version")).first()[0])
+
+
 def change_feed_from_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Change rows for a consumer resuming from three days before the newest commit."""
     rows = feed(spark, root)
@@ -185,21 +188,21 @@ def consumer_lag(spark: SparkSession, feed_df: DataFrame, positions: dict[str, i
 def feed_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Change feed between the state at the median version and the final state."""
     ch = changes(spark, root)
-    boundary = median_version(ch)
-    version = ch.agg(F.max("_commit_version")).first()[0] + 1
+    boundary = median_version(feed(spark, root))
+    version = feed(spark, root).agg(F.max("_commit_version")).first()[0] + 1
     old = current_of(ch.where(F.col("_commit_version") <= boundary))
     new = current_of(ch)
     return cdc.snapshot_diff(old, new, ["customer_id"], list(CUSTOMER_FEED.payload), F.lit(version).cast("bigint"))
 
 
-def mutate_with_changes(spark: SparkSession, root: str) -> DataFrame:
+def mutate_with_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply UPDATE, DELETE and INSERT statements to the current table; return the change rows.
 
     The mutated table and its change rows are written below the run folder.
     """
-    ch = changes(spark, root)
-    table = current_of(ch)
-    v0 = ch.agg(F.max("_commit_version")).first()[0]
+    out = target or run_folder(spark, "customers_mutated")
+    table = publish(spark, current_of(changes(spark, root)), f"{out}/before")
+    v0 = feed(spark, root).agg(F.max("_commit_version")).first()[0]
     top_id = table.agg(F.max("customer_id")).first()[0]
     table, upd = cdc.update_where(table, (F.col("status") == "SUSPENDED") & (F.col("country_code") == "NP"),
                                   {"status": F.lit("INACTIVE")}, v0 + 1)
@@ -208,7 +211,6 @@ def mutate_with_changes(spark: SparkSession, root: str) -> DataFrame:
                                     "customer_id bigint, customer_name string, country_code string, "
                                     "status string, updated_at timestamp")
     table, ins = cdc.insert_rows(table, new_row, v0 + 3)
-    out = run_folder(spark, "customers_mutated")
     publish(spark, table, f"{out}/table")
     return publish(spark, upd.unionByName(dele).unionByName(ins), f"{out}/changes", mode="append")
 
@@ -222,55 +224,56 @@ def hydrate(snapshot: DataFrame, later_changes: DataFrame, boundary: int) -> Dat
     return cdc.current_rows(cdc.apply_scd1(seeded, after, CUSTOMER_FEED), CUSTOMER_FEED).select(*CURRENT_COLUMNS)
 
 
-def cdc_hydrate_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def cdc_hydrate_from_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Snapshot at the median version loaded as inserts, later changes applied, one target written."""
     ch = changes(spark, root)
-    boundary = median_version(ch)
+    boundary = median_version(feed(spark, root))
     snapshot = current_of(ch.where(F.col("_commit_version") <= boundary))
-    out = run_folder(spark, "customers_hydrated")
+    out = target or run_folder(spark, "customers_hydrated")
     return publish(spark, hydrate(snapshot, ch, boundary), out)
 
 
-def rehydrate(state: DataFrame, snapshot: DataFrame, later_changes: DataFrame, boundary: int,
+def rehydrate(snapshot: DataFrame, later_changes: DataFrame, boundary: int,
               last_applied: int, earliest_retained: int) -> DataFrame:
-    """Rebuild state after a gap: drop keys missing from the snapshot, take the snapshot's rows,
-    then apply changes after ``boundary``.  Refuses when there is no gap to repair."""
+    """The state that replaces one left behind by a gap: the snapshot's rows with the changes after ``boundary``.
+
+    Nothing of the old state is kept, so keys that the lost changes deleted go.
+    Refuses when there is no gap to repair.
+    """
     if not last_applied + 1 < earliest_retained:
         raise ValueError(f"no gap: last applied {last_applied}, earliest retained {earliest_retained}")
-    kept = state.join(snapshot.select("customer_id"), "customer_id", "left_semi")
-    rebuilt = snapshot.unionByName(kept.join(snapshot.select("customer_id"), "customer_id", "left_anti"))
-    return hydrate(rebuilt, later_changes, boundary)
+    return hydrate(snapshot, later_changes, boundary)
 
 
-def rehydrate_after_gap(spark: SparkSession, root: str) -> DataFrame:
-    """State at the first third of versions, lost changes up to two thirds, rebuilt from a fresh snapshot."""
+def rehydrate_after_gap(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """A consumer that stopped at the first third of versions, with changes lost up to two thirds, rebuilt from a fresh snapshot."""
     ch = changes(spark, root)
-    b1, b2 = version_at(ch, 1, 3), version_at(ch, 2, 3)
-    state = current_of(ch.where(F.col("_commit_version") <= b1))
+    b1, b2 = values_at_positions(feed(spark, root), "_commit_version", lambda n: [max(1, n // 3), max(1, n * 2 // 3)])
     snapshot = current_of(ch.where(F.col("_commit_version") <= b2))
     # The feed retains versions after b2 only; the consumer stopped at b1.
     earliest_retained = ch.where(F.col("_commit_version") > b2).agg(F.min("_commit_version")).first()[0]
-    rebuilt = rehydrate(state, snapshot, ch, b2, b1, earliest_retained if earliest_retained is not None else b2 + 1)
-    out = run_folder(spark, "customers_rehydrated")
+    rebuilt = rehydrate(snapshot, ch, b2, b1, earliest_retained if earliest_retained is not None else b2 + 1)
+    out = target or run_folder(spark, "customers_rehydrated")
     return publish(spark, rebuilt, out)
 
 
 # ---------------------------------------------------------------- history
 
-def history(ch: DataFrame) -> DataFrame:
-    spread = value_spread(ch, "_commit_version", 64)
-    h = cdc.scd2_history(ch, CUSTOMER_FEED, spread=spread)
+def history_columns(h: DataFrame) -> DataFrame:
+    """The published history shape: payload, and the versions that open and close each row."""
     return h.select("customer_id", "customer_name", "country_code", "status", "updated_at",
                     F.col("_commit_version").alias("valid_from"),
                     F.col("_next._commit_version").alias("valid_to"))
 
 
-def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
-    """Version history of customers, written with the delete markers kept for late events."""
-    ch = changes(spark, root)
-    out = run_folder(spark, "customers_history")
-    publish(spark, cdc.history_markers(ch, CUSTOMER_FEED), f"{out}/markers")
-    return publish(spark, history(ch), f"{out}/history")
+def history(ch: DataFrame) -> DataFrame:
+    spread = value_spread(ch, "_commit_version", cdc.HISTORY_RANGES)
+    return history_columns(cdc.scd2_history(ch, CUSTOMER_FEED, spread=spread))
+
+
+def customer_scd2_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Version history of customers; a run on an existing ``target`` adds to its history."""
+    return cdc.update_history(changes(spark, root), CUSTOMER_FEED, target or run_folder(spark, "customers_history"), history_columns)
 
 
 def state_as_of(history_df: DataFrame, version: int) -> DataFrame:
@@ -280,30 +283,34 @@ def state_as_of(history_df: DataFrame, version: int) -> DataFrame:
 
 def customer_state_as_of_version(spark: SparkSession, root: str) -> DataFrame:
     ch = changes(spark, root)
-    return state_as_of(history(ch), median_version(ch)).select(*CURRENT_COLUMNS)
+    return state_as_of(history(ch), median_version(feed(spark, root))).select(*CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams
 
-def customer_cdc_current_state(spark: SparkSession, root: str) -> DataFrame:
+def customer_cdc_current_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The change feed read as a stream and applied to silver customers_current over triggered runs."""
-    out = run_folder(spark, "customers_current")
-    stream_current_state(stream_table(spark, root, "customer_feed"), CUSTOMER_FEED, f"{out}/table",
+    out = target or run_folder(spark, "customers_current")
+    stream_current_state(stream_change_feed(spark, root), CUSTOMER_FEED, f"{out}/table",
                          f"{out}/_checkpoint", KEY_RULES)
     return read_current(spark, f"{out}/table").select(*CURRENT_COLUMNS)
 
 
-def customer_change_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every change row landed unchanged in an append-only archive partitioned by commit date."""
-    out = run_folder(spark, "customer_changes")
-    archive_changes(stream_table(spark, root, "customer_feed"), f"{out}/table", f"{out}/_checkpoint")
+def customer_change_archive(spark: SparkSession, root: str, target: str | None = None, start: int | None = None) -> DataFrame:
+    """Every change row landed unchanged in an append-only archive partitioned by commit date.
+
+    ``start`` is the first commit version to archive.  A run on an existing
+    ``target`` goes on where the last one stopped.
+    """
+    out = target or run_folder(spark, "customer_changes")
+    archive_changes(stream_change_feed(spark, root, start), f"{out}/table", f"{out}/_checkpoint")
     return read_archive(spark, f"{out}/table", FEED_COLUMNS)
 
 
-def clustered_current_write(spark: SparkSession, root: str) -> DataFrame:
+def clustered_current_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Current customers written as files of disjoint, sorted customer_id ranges."""
     current = current_of(changes(spark, root))
-    out = run_folder(spark, "customers_clustered")
+    out = target or run_folder(spark, "customers_clustered")
     write_clustered(current, ["customer_id"], out, files_for(current, 1_000_000))
     return spark.read.parquet(out)
 
@@ -343,14 +350,14 @@ def read_in_key_ranges(source: DataFrame, key: str, parts: int) -> DataFrame:
     return out
 
 
-def database_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
+def database_snapshot_read(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The current customer table landed as a source, read back in 16 key ranges and landed for hydration.
 
     The stand-in source is written clustered on the key, as an operational
     table is ordered by its primary key, so each range read skips the files
     and row groups outside its range instead of scanning the whole key column.
     """
-    out = run_folder(spark, "customer_snapshot")
+    out = target or run_folder(spark, "customer_snapshot")
     current = current_of(changes(spark, root))
     write_clustered(current, ["customer_id"], f"{out}/source", files_for(current, 1_000_000))
     source = spark.read.parquet(f"{out}/source")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brightlake.functions.time import utc_date, utc_instant
 from brightlake.operators import cdc
-from brightlake.operators.audit import CONTENT_RANGE, audit_row, new_run_id, record_run, replayable_run_id
+from brightlake.operators.audit import CONTENT_RANGE, append_new, audit_row, new_run_id, record_run, replayable_run_id
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import write_clustered
 from brightlake.operators.sequence import value_spread, values_at_positions
@@ -66,10 +66,10 @@ def envelope_normalize(spark: SparkSession, root: str) -> DataFrame:
     return envelope(spark, root).withColumn("operation", cdc.operation_of(CUSTOMER_ENVELOPE)).select(*ENVELOPE_COLUMNS)
 
 
-def envelope_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def envelope_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rejected events with the rules they break, written as the quarantine table."""
     _, rejected = cdc.split_valid(envelope(spark, root), CUSTOMER_ENVELOPE)
-    out = run_folder(spark, "envelope_quarantine")
+    out = target or run_folder(spark, "envelope_quarantine")
     return publish(spark, rejected.select(*ENVELOPE_COLUMNS, "reasons"), out)
 
 
@@ -107,26 +107,13 @@ def history_columns(h: DataFrame) -> DataFrame:
                     F.col("_next.source_row_ordinal").alias("to_ordinal"))
 
 
-def repair_envelope_history(spark: SparkSession, earlier: DataFrame, later: DataFrame, out: str) -> DataFrame:
-    """History from the ``earlier`` events, stored, then repaired with the ``later`` batch.
+def update_envelope_history(events: DataFrame, path: str) -> DataFrame:
+    """Add a batch of envelope events to the customer history at ``path`` and return all of it.
 
-    Later events may sit behind newer versions of their key.  Only the keys the
-    batch touches are rebuilt, from their stored markers and the new events;
-    the result equals a history built from all events at once.  Each state is
-    written to its own folder, so no write reads the files it replaces.
+    Events may sit behind newer versions of their key; the result equals a
+    history built from all batches at once.
     """
-    spec = CUSTOMER_ENVELOPE
-    publish(spark, cdc.history_markers(valid_events(earlier), spec), f"{out}/stored/markers")
-    publish(spark, envelope_history(earlier), f"{out}/stored/history")
-    markers = spark.read.parquet(f"{out}/stored/markers")
-    stored = spark.read.parquet(f"{out}/stored/history")
-    new = valid_events(later).select(*cdc.state_columns(spec))
-    touched = new.select(*spec.keys).distinct()
-    merged, rows = cdc.repair_history(markers, new, spec, spread=value_spread(new, "source_commit_version", 64))
-    publish(spark, markers.join(touched, list(spec.keys), "left_anti").unionByName(merged.select(*markers.columns)),
-            f"{out}/repaired/markers")
-    repaired = stored.join(touched, list(spec.keys), "left_anti").unionByName(history_columns(rows))
-    return publish(spark, repaired, f"{out}/repaired/history")
+    return cdc.update_history(valid_events(events), CUSTOMER_ENVELOPE, path, history_columns)
 
 
 def state_at_end_of_version(history_df: DataFrame, version: int) -> DataFrame:
@@ -148,12 +135,9 @@ def envelope_state_as_of_sequence(spark: SparkSession, root: str) -> DataFrame:
     return state_at_end_of_version(envelope_history(events), version).select(*CURRENT_COLUMNS)
 
 
-def envelope_scd2_history(spark: SparkSession, root: str) -> DataFrame:
-    """Envelope customers as SCD type 2, written with delete markers kept for late events."""
-    events = envelope(spark, root)
-    out = run_folder(spark, "envelope_history")
-    publish(spark, cdc.history_markers(valid_events(events), CUSTOMER_ENVELOPE), f"{out}/markers")
-    return publish(spark, envelope_history(events), f"{out}/history")
+def envelope_scd2_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Envelope customers as SCD type 2; a run on an existing ``target`` adds to its history."""
+    return update_envelope_history(envelope(spark, root), target or run_folder(spark, "envelope_history"))
 
 
 def envelope_arrival_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -165,22 +149,25 @@ def envelope_arrival_classes(spark: SparkSession, root: str) -> DataFrame:
                              "_ingested_at", "arrival")
 
 
-def envelope_batch_audit_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Audit counts per daily arrival batch, appended to the audit table."""
+def envelope_batch_audit_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Audit counts per daily arrival batch; batches that the audit table at ``target`` has are not added again."""
     events = envelope(spark, root)
     spread = value_spread(events, "source_commit_version", 64)
     counts = cdc.batch_audit_counts(events, CUSTOMER_ENVELOPE, utc_date("_ingested_at"), spread=spread)
-    out = run_folder(spark, "envelope_batch_audit")
-    return publish(spark, counts.withColumnRenamed("batch", "batch_date"), out, mode="append")
+    return append_new(counts.withColumnRenamed("batch", "batch_date"), ["batch_date"], target or run_folder(spark, "envelope_batch_audit"))
 
 
 def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: str) -> dict:
-    """Validate, quarantine, deduplicate and apply one entity's events as SCD type 1.
+    """Validate, quarantine, deduplicate and apply one entity's events as its configuration says.
 
-    Writes ``<out>/quarantine`` and ``<out>/current`` (clustered on the key) and
-    returns the run's figures: rows read and rejected, last accepted version,
-    rows written.
+    Writes ``<out>/quarantine`` and, for SCD type 1, ``<out>/current``
+    (clustered on the key); for SCD type 2 the events are added to the history
+    at ``<out>/history``, whose open versions are the current rows.  Returns
+    the written tables and the run's figures: rows read and rejected, last
+    accepted version, rows written.
     """
+    if spec.scd_type not in (1, 2):
+        raise ValueError(f"{spec.name}: scd_type must be 1 or 2, not {spec.scd_type}")
     seq0 = spec.sequence_by[0]
     valid_now = F.size(cdc.validation_reasons(spec)) == 0
     if spec.unknown_operation == "drop":
@@ -193,17 +180,22 @@ def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out:
     valid, _ = cdc.split_valid(observed, spec)
     _, rejected = cdc.split_valid(events, spec)
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_clustered(cdc.current_state(valid, spec), spec.keys, f"{out}/current")
-    current = spark.read.parquet(f"{out}/current")
+    tables = {}
+    if spec.scd_type == 2:
+        written = tables["history"] = cdc.update_history(valid, spec, f"{out}/history")
+        tables["current"] = written.where(F.col("_next").isNull()).select(*spec.keys, *spec.payload)
+    else:
+        write_clustered(cdc.current_state(valid, spec), spec.keys, f"{out}/current")
+        written = tables["current"] = spark.read.parquet(f"{out}/current")
     figures = dict(metrics.get)
-    figures["rows_written"] = current.count()
+    figures["rows_written"] = written.count()
     figures["run_id"] = replayable_run_id(spec.target, figures["rows_read"], figures.pop("content"))
-    return {"current": current, **figures}
+    return {**tables, **figures}
 
 
-def envelope_entity_apply(spark: SparkSession, root: str) -> DataFrame:
+def envelope_entity_apply(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Envelope applied to its SCD type 1 table: quarantine, current table and run audit written."""
-    out = run_folder(spark, "envelope_apply")
+    out = target or run_folder(spark, "envelope_apply")
     run = run_entity(spark, envelope(spark, root), CUSTOMER_ENVELOPE, out)
     return run["current"].select(*CURRENT_COLUMNS)
 
@@ -235,16 +227,16 @@ def run_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: st
     return result
 
 
-def envelope_run_audit(spark: SparkSession, root: str) -> DataFrame:
+def envelope_run_audit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One audit row for a run applying the envelope to silver.customers_envelope."""
-    out = run_folder(spark, "envelope_run")
+    out = target or run_folder(spark, "envelope_run")
     return run_entity(spark, envelope(spark, root), CUSTOMER_ENVELOPE, out)["audit"]
 
 
-def apply_entities(spark: SparkSession, root: str, specs=ENTITIES) -> dict[str, DataFrame]:
+def apply_entities(spark: SparkSession, root: str, specs=ENTITIES, target: str | None = None) -> dict[str, DataFrame]:
     """One validate-and-apply job for every enabled entity; each gets its own current, quarantine
     and audit outputs."""
-    out = run_folder(spark, "entities")
+    out = target or run_folder(spark, "entities")
     results = {}
     for spec in specs:
         if spec.enabled:

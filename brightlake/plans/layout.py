@@ -12,17 +12,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.operators import layout
+from brightlake.operators.medallion import layer_path
 from brightlake.plans.retail import retail_medallion_refresh
-from brightlake.session import run_folder, shared_root
+from brightlake.session import run_folder
 from brightlake.sources.tables import read_table
 
 FACT_CLUSTER_KEYS = ("customer_id", "product_id", "sale_ts")
 ROWS_PER_FILE = 1_000_000
+LOG = logging.getLogger(__name__)
 UTC = dt.timezone.utc
 
 # Filters judged by the skipping report: name -> (column, low, high), keeping low <= v < high
@@ -37,22 +40,22 @@ def recluster_in_place(spark: SparkSession, path: str, keys=FACT_CLUSTER_KEYS,
                        rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the Parquet table at ``path`` clustered on ``keys`` together; rows unchanged.
 
-    The table is first checkpointed to the session's shared checkpoint folder,
-    so the rewrite reads a stable copy rather than the files it replaces and
-    survives losing executors mid-write.
+    The rows are first copied to a table of their own below the session's
+    shared folder, which the rewrite then reads.  The log names
+    that copy, an ordinary table from which to restore if the rewrite is cut off.
     """
-    shared_root(spark)
-    table = spark.read.parquet(path).checkpoint(eager=True)
-    layout.recluster(table, list(keys), path, rows_per_file)
+    copy = run_folder(spark, "recluster_copy")
+    spark.read.parquet(path).write.parquet(copy)
+    LOG.warning("rewriting %s; until that is done, a full copy is in %s", path, copy)
+    layout.recluster(spark.read.parquet(copy), list(keys), path, rows_per_file)
     return spark.read.parquet(path)
 
 
-def recluster_fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Build the gold fact, then recluster it in place on customer, product and sale time."""
-    fact = retail_medallion_refresh(spark, root)
-    path = f"{run_folder(spark, 'fact_reclustered')}/fact_sales"
-    fact.write.mode("overwrite").parquet(path)
-    return recluster_in_place(spark, path)
+def recluster_fact_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the retail tables, then recluster the gold fact in place on customer, product and sale time."""
+    warehouse = target or run_folder(spark, "retail_reclustered")
+    retail_medallion_refresh(spark, root, warehouse)
+    return recluster_in_place(spark, layer_path(warehouse, "gold", "fact_sales"))
 
 
 def skipping_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Retail medallion jobs: bronze contracts, silver cleaning, gold star schema and checks.
 
+Jobs that write tables take a ``target`` folder: a run on an existing one
+replaces its tables, adds to them or goes on where the last run stopped.
+Without it each run gets a fresh folder.
+
 The reference SQL constants at the end state each job's result in DuckDB
 over the same raw tables; the tests compare the jobs with them.
 """
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
 from brightlake.operators import medallion as m
+from brightlake.operators.keyed_table import apply_batch
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table, stream_table
 from brightlake.streaming.aggregates import stream_late_lines
@@ -39,27 +44,27 @@ def silver_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 
 # ---------------------------------------------------------------- bronze
 
-def bronze_customers_conform(spark: SparkSession, root: str) -> DataFrame:
+def bronze_customers_conform(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Customer extract on the bronze customers contract, written as bronze.customers."""
-    out = run_folder(spark, "bronze_customers")
+    out = target or run_folder(spark, "bronze_customers")
     return publish(spark, m.bronze_customers(read_table(spark, root, "shop_customers")), out)
 
 
-def bronze_products_conform(spark: SparkSession, root: str) -> DataFrame:
+def bronze_products_conform(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Product extract on the bronze products contract, written as bronze.products."""
-    out = run_folder(spark, "bronze_products")
+    out = target or run_folder(spark, "bronze_products")
     return publish(spark, m.bronze_products(read_table(spark, root, "shop_products")), out)
 
 
-def bronze_sales_conform(spark: SparkSession, root: str) -> DataFrame:
+def bronze_sales_conform(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Landed sale lines on the bronze sales contract (landing columns dropped), written as bronze.sales."""
-    out = run_folder(spark, "bronze_sales")
+    out = target or run_folder(spark, "bronze_sales")
     return publish(spark, m.bronze_sales(read_table(spark, root, "checkout_lines")), out)
 
 
-def bronze_sales_evolve(spark: SparkSession, root: str) -> DataFrame:
+def bronze_sales_evolve(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Bronze sales keeping the landed extra columns after the contract ones (opted-in evolution)."""
-    out = run_folder(spark, "bronze_sales_evolved")
+    out = target or run_folder(spark, "bronze_sales_evolved")
     return publish(spark, m.bronze_sales(read_table(spark, root, "checkout_lines"), allow_new=True), out)
 
 
@@ -77,45 +82,45 @@ def silver_sales(spark: SparkSession, root: str) -> DataFrame:
     return m.silver_sales(m.bronze_sales(read_table(spark, root, "checkout_lines")))
 
 
-def silver_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
+def silver_sales_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Sale lines the silver rules drop, with the rules each breaks; written as the rejects table."""
-    out = run_folder(spark, "silver_sales_rejects")
+    out = target or run_folder(spark, "silver_sales_rejects")
     return publish(spark, m.silver_sales_rejects(read_table(spark, root, "checkout_lines")), out)
 
 
 # ---------------------------------------------------------------- gold
 
-def gold_dimensions_publish(spark: SparkSession, root: str) -> DataFrame:
+def gold_dimensions_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write gold dim_customer and dim_product from silver; return dim_customer."""
     customers, products, _ = silver_inputs(spark, root)
-    out = run_folder(spark, "gold_dimensions")
+    out = target or run_folder(spark, "gold_dimensions")
     publish(spark, m.gold_dim_product(products), f"{out}/dim_product")
     return publish(spark, m.gold_dim_customer(customers), f"{out}/dim_customer")
 
 
-def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+def gold_fact_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Priced gold sales fact, written to replace the previous fact table."""
     customers, products, sales = silver_inputs(spark, root)
-    out = run_folder(spark, "gold_fact_sales")
+    out = target or run_folder(spark, "gold_fact_sales")
     return publish(spark, m.gold_fact_sales(sales, customers, products), out)
 
 
-def retail_medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+def retail_medallion_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold from the extracts, layer by layer; return gold fact_sales."""
-    warehouse = run_folder(spark, "retail_warehouse")
+    warehouse = target or run_folder(spark, "retail_warehouse")
     m.refresh_layer(spark, "bronze", warehouse, _extracts(spark, root))
     m.refresh_layer(spark, "silver", warehouse)
     return m.refresh_layer(spark, "gold", warehouse)["fact_sales"]
 
 
-def layer_refresh(spark: SparkSession, root: str) -> DataFrame:
+def layer_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Refresh bronze and silver, then rerun the silver layer alone, as after fixing a silver rule.
 
     The rerun replaces silver's three tables from bronze and leaves bronze
     as it was; rerunning a layer gives the same tables.  Returns silver sales
     after the rerun.
     """
-    warehouse = run_folder(spark, "retail_layers")
+    warehouse = target or run_folder(spark, "retail_layers")
     m.refresh_layer(spark, "bronze", warehouse, _extracts(spark, root))
     m.refresh_layer(spark, "silver", warehouse)
     return m.refresh_layer(spark, "silver", warehouse)["sales"]
@@ -126,10 +131,10 @@ def exact_net_amount(spark: SparkSession, root: str) -> DataFrame:
     return m.exact_net(m.gold_fact_sales(sales, customers, products))
 
 
-def gold_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+def gold_sales_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Fact totals per category and sale date, written as the gold summary table."""
     customers, products, sales = silver_inputs(spark, root)
-    out = run_folder(spark, "gold_sales_summary")
+    out = target or run_folder(spark, "gold_sales_summary")
     return publish(spark, m.gold_sales_summary(sales, customers, products), out)
 
 
@@ -156,16 +161,16 @@ def sales_rows_per_source_file(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("_source_file"))
 
 
-def checkout_append_stream(spark: SparkSession, root: str) -> DataFrame:
+def checkout_append_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Checkpointed append-only copy of the landed sale lines into a bronze table."""
-    out = run_folder(spark, "checkout_append")
+    out = target or run_folder(spark, "checkout_append")
     append_stream(stream_table(spark, root, "checkout_lines"), f"{out}/table", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/table")
 
 
-def late_sales_by_day(spark: SparkSession, root: str) -> DataFrame:
+def late_sales_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per sale day, lines arriving after the day plus one day of grace, computed as a stream."""
-    out = run_folder(spark, "late_sales_by_day")
+    out = target or run_folder(spark, "late_sales_by_day")
     return stream_late_lines(spark, stream_table(spark, root, "checkout_lines"), f"{out}/table",
                              f"{out}/_checkpoint")
 
@@ -185,11 +190,10 @@ def merge_sale_corrections(existing: DataFrame | None, batch: DataFrame) -> Data
     return pick_greatest(rows, ["sale_id"], CORRECTION_ORDER)
 
 
-def checkout_corrections_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed bronze sales table where a later arrival of a sale replaces the earlier one."""
-    lines = read_table(spark, root, "checkout_lines")
-    out = run_folder(spark, "checkout_merged")
-    return publish(spark, merge_sale_corrections(None, lines), out)
+def checkout_corrections_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge sale lines into the keyed bronze sales table, where a later arrival of a sale replaces the earlier one."""
+    return apply_batch(merge_sale_corrections(None, read_table(spark, root, "checkout_lines")), ["sale_id"],
+                       target or run_folder(spark, "checkout_merged"), lambda lines: merge_sale_corrections(None, lines))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

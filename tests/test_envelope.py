@@ -70,6 +70,8 @@ def test_history_repair_splits_the_interval_a_late_event_falls_in(spark, scratch
     later = spark.createDataFrame(
         [(1, "upsert", 2, 1, t, "b", "US", "ACTIVE", None, "f2", t), (1, "UPSERT", 3, 1, t, "c", "US", "ACTIVE", None, "f2", t),
          (3, "DELETE", 1, 1, t, None, None, None, None, "f2", t)], cols)
-    got = env.repair_envelope_history(spark, earlier, later, os.path.join(scratch_dir, "env_repair"))
+    path = os.path.join(scratch_dir, "env_repair")
+    env.update_envelope_history(earlier, path)
+    got = env.update_envelope_history(later, path)
     rows = sorted((r["customer_id"], r["customer_name"], r["from_version"], r["to_version"]) for r in got.collect())
     assert rows == [(1, "a", 1, 2), (1, "b", 2, 3), (1, "c", 3, None), (2, "x", 1, None)]

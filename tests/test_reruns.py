@@ -1,14 +1,18 @@
-"""Streams over multi-file tables, and jobs that run again on the same target."""
+"""Streams over multi-file tables, jobs that run again on the same target, and runs that must fail."""
 
+import dataclasses
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from brightlake.operators.medallion import gold_fact_sales
+from brightlake.operators.keyed_table import apply_batch, read_keyed_table
+from brightlake.operators.layout import write_clustered
+from brightlake.operators.medallion import bronze_customers, gold_fact_sales
+from brightlake.operators.quality import ContractError, ExpectationFailed
 from brightlake.operators.fact_table import read_fact_table, refresh_fact_table, write_fact_table
 from brightlake.plans import cdc, envelope, governance, retail
-from brightlake.streaming.state import apply_change_batch, read_current
+from brightlake.streaming.state import apply_change_batch, read_current, stream_current_state
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
@@ -70,3 +74,101 @@ def test_a_date_whose_only_sale_is_withdrawn_ends_up_empty(spark, scratch_dir):
     assert [r.sale_id for r in read_fact_table(spark, path).collect()] == ["S1"]
     refresh_fact_table(spark, path, sales, sales.limit(0), customers.limit(0), left, customers, products.limit(0), f"{scratch_dir}/removed-staging")
     assert read_fact_table(spark, path).count() == 0
+
+
+def small_root():
+    return os.path.join(data_root(), "sf0.001")
+
+
+def test_a_second_run_goes_on_from_the_first(spark, scratch_dir):
+    target = f"{scratch_dir}/lasting"
+    for job, sql in [(retail.checkout_corrections_merge, retail.CHECKOUT_CORRECTIONS_MERGE_SQL), (retail.gold_fact_sales, retail.GOLD_FACT_SALES_SQL),
+                     (cdc.customer_change_archive, cdc.CUSTOMER_CHANGE_ARCHIVE_SQL), (cdc.customer_scd2_history, cdc.CUSTOMER_SCD2_HISTORY_SQL),
+                     (envelope.envelope_batch_audit_counts, envelope.ENVELOPE_BATCH_AUDIT_COUNTS_SQL)]:
+        for _ in range(2):
+            found = job(spark, small_root(), target=f"{target}/{job.__name__}")
+        assert_same_rows(found, duck(small_root()), sql)
+
+
+def test_corrections_replace_earlier_sales_in_any_order(spark, scratch_dir):
+    lines = spark.read.parquet(f"{small_root()}/checkout_lines.parquet")
+    merge = lambda rows: retail.merge_sale_corrections(None, rows)
+    for part in (1, 0):
+        apply_batch(lines.where(F.pmod(F.xxhash64("sale_id", "_ingested_at"), F.lit(2)) == part), ["sale_id"], f"{scratch_dir}/corrections", merge)
+    found = read_keyed_table(spark, f"{scratch_dir}/corrections").where("sale_id is not null")
+    assert_same_rows(found.select(*lines.columns), duck(small_root()), retail.CHECKOUT_CORRECTIONS_MERGE_SQL)
+
+
+def test_a_batch_rewrites_only_the_files_of_its_keys(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("brightlake.operators.keyed_table.ROWS_PER_BUCKET", 10)
+    path = f"{scratch_dir}/buckets"
+    best = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    first = apply_batch(spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v")), ["k"], path, best)
+    before = set(first.inputFiles())
+    second = apply_batch(spark.sql("SELECT 7L AS k, 5 AS v"), ["k"], path, best)
+    assert len(before) == 20 and len(before & set(second.inputFiles())) == 19
+    assert {(r.k, r.v) for r in second.collect()} == {(k, 5 if k == 7 else 1) for k in range(200)}
+
+
+def test_an_empty_first_batch_gives_an_empty_history(spark, scratch_dir):
+    none = cdc.changes(spark, small_root()).where("false")
+    path = f"{scratch_dir}/empty-history"
+    assert cdc.cdc.update_history(none, cdc.CUSTOMER_FEED, path, cdc.history_columns).count() == 0
+    assert_same_rows(cdc.customer_scd2_history(spark, small_root(), path), duck(small_root()), cdc.CUSTOMER_SCD2_HISTORY_SQL)
+
+
+def test_entities_keep_history_if_configured(spark, scratch_dir):
+    specs = [dataclasses.replace(cdc.CUSTOMER_FEED, scd_type=2), envelope.CUSTOMER_ENVELOPE]
+    found = envelope.apply_entities(spark, small_root(), specs, f"{scratch_dir}/entities")
+    assert "history" not in found["customers_envelope"]
+    assert_same_rows(cdc.history_columns(found["customers"]["history"]), duck(small_root()), cdc.CUSTOMER_SCD2_HISTORY_SQL)
+    assert_same_rows(found["customers"]["current"], duck(small_root()), cdc.CURRENT_STATE_SQL)
+    assert_same_rows(found["customers_envelope"]["current"], duck(small_root()), envelope.ENVELOPE_CURRENT_SQL)
+    with pytest.raises(ValueError, match="scd_type"):
+        envelope.apply_entities(spark, small_root(), [dataclasses.replace(cdc.CUSTOMER_FEED, scd_type=3)], f"{scratch_dir}/entities-3")
+
+
+def test_an_archive_can_start_at_a_version(spark, scratch_dir):
+    feed = cdc.feed(spark, small_root())
+    start = cdc.median_version(feed)
+    found = cdc.customer_change_archive(spark, small_root(), f"{scratch_dir}/late-archive", start)
+    assert found.count() == feed.where(F.col("_commit_version") >= start).count()
+    with pytest.raises(cdc.VersionExpired):
+        cdc.stream_change_feed(spark, small_root(), feed.agg(F.min("_commit_version")).first()[0] - 1)
+
+
+def test_a_late_upsert_does_not_revive_a_deleted_customer(spark, scratch_dir):
+    upsert = cdc.feed(spark, small_root()).where("_change_type = 'insert'").limit(1).cache()
+    later = lambda kind, by: upsert.withColumns({"_change_type": F.lit(kind), "_commit_version": F.col("_commit_version") + by})
+    for n, batch in enumerate([upsert, later("delete", 2), later("update_postimage", 1)]):
+        apply_change_batch(batch, n, cdc.CUSTOMER_FEED, f"{scratch_dir}/late-upsert", {})
+    assert read_current(spark, f"{scratch_dir}/late-upsert").count() == 0
+
+
+def test_a_change_without_its_key_stops_the_run_before_any_write(spark, scratch_dir):
+    feed = cdc.feed(spark, small_root()).limit(5)
+    feed.unionByName(feed.limit(1).withColumn("customer_id", F.lit(None).cast("long"))).write.parquet(f"{scratch_dir}/keyless/customer_feed.parquet")
+    target = f"{scratch_dir}/keyless-target"
+    with pytest.raises(Exception, match="customer_id_is_present"):
+        stream_current_state(cdc.stream_change_feed(spark, f"{scratch_dir}/keyless"), cdc.CUSTOMER_FEED, target, f"{target}-checkpoint", cdc.KEY_RULES)
+    assert not os.path.exists(target)
+    with pytest.raises(ExpectationFailed, match="customer_id_is_present"):
+        apply_change_batch(feed.withColumn("customer_id", F.lit(None).cast("long")), 0, cdc.CUSTOMER_FEED, target, cdc.KEY_RULES)
+
+
+def test_extracts_that_break_the_contract_are_refused(spark):
+    extract = spark.read.parquet(f"{small_root()}/shop_customers.parquet")
+    column = extract.columns[0]
+    with pytest.raises(ContractError, match=column):
+        bronze_customers(extract.drop(column))
+    lines = spark.read.parquet(f"{small_root()}/checkout_lines.parquet").limit(3)
+    with pytest.raises(ContractError, match="quantity"):
+        retail.m.bronze_sales(lines.withColumn("quantity", F.lit("two")))
+
+
+def test_clustered_files_hold_ranges_apart_from_each_other(spark, scratch_dir):
+    path = f"{scratch_dir}/clustered"
+    write_clustered(cdc.current_of(cdc.changes(spark, small_root())), ["customer_id"], path, 5)
+    ranges = sorted((r[0], r[1]) for r in spark.read.parquet(path).groupBy("_metadata.file_path")
+                    .agg(F.min("customer_id"), F.max("customer_id").alias("top")).select("min(customer_id)", "top").collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
