@@ -11,6 +11,7 @@ stands for a space in pieces, so that decoding gives back any text.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -27,9 +28,12 @@ from brightlake.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Characters of distinct words matched at a time, and words remembered by a task, which bound its memory.
+#: Characters of distinct words matched at a time, and words and their pieces remembered by a task, which bound its memory.
 MATCHED_AT_ONCE = 1 << 20
 WORDS_KEPT = 1 << 20
+PIECES_KEPT = 1 << 23
+#: Words with more characters are joined one by one; in scripts without spaces a whole text can be one word.
+LONG_WORD = 128
 DOCS_AT_ONCE = 1024
 #: Alphabet codes take 15 bits, so that four fit into one sort key.
 CODE_BITS = 15
@@ -114,6 +118,38 @@ def occurrences(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return suffixes[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())], piece
 
 
+def join_long_word(start: int, stop: int, edges: np.ndarray, width: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the symbols of the word from ``start`` to ``stop`` after all joins.
+
+    Possible joins wait in a heap, so the time grows with the word's length and not with its square.
+    """
+    ends = list(range(start + 1, stop + 1))
+    before = list(range(start - 1, stop - 1))
+    waiting: list[tuple[int, int, int]] = []
+
+    def offer(left: int) -> None:
+        right = ends[left - start]
+        if right < stop and (span := ends[right - start] - left) < width and (edge := edges[left * width + span]) >= 0:
+            heapq.heappush(waiting, (int(ranks[edge]), left, left + span))
+
+    for left in range(start, stop - 1):
+        offer(left)
+    while waiting:
+        _, left, end = heapq.heappop(waiting)
+        right = ends[left - start]
+        if not start < right < stop or ends[right - start] != end:
+            continue  # one of the two symbols has been joined to another since
+        ends[left - start], ends[right - start] = end, 0
+        if end < stop:
+            before[end - start] = left
+            offer(left)
+        if before[left - start] >= start:
+            offer(before[left - start])
+    found = np.array(ends)
+    kept = np.flatnonzero(found)
+    return kept + start, found[kept]
+
+
 def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words one after another, and how many each word has."""
     points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -127,12 +163,14 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     edges = np.full(len(codes) * width, -1, np.int32)
     edges[start * width + vocabulary.lengths[piece]] = piece
 
-    inside = np.ones(len(codes), bool)
-    inside[first + sizes] = False
-    symbol = np.flatnonzero(inside)
-    end = symbol + 1
-    word = np.repeat(np.arange(len(words)), sizes)
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for row in np.flatnonzero(sizes > LONG_WORD).tolist():
+        symbol, end = join_long_word(int(first[row]), int(first[row] + sizes[row]), edges, width, vocabulary.ranks)
+        done.append((symbol, end, np.full(len(symbol), row)))
+    short = np.flatnonzero(sizes <= LONG_WORD)
+    word = np.repeat(short, sizes[short])
+    symbol = np.arange(len(word)) + np.repeat(first[short] - np.cumsum(sizes[short]) + sizes[short], sizes[short])
+    end = symbol + 1
     while len(symbol):
         span = end[1:] - symbol[:-1]
         edge = np.where((word[1:] == word[:-1]) & (span < width), edges[symbol[:-1] * width + np.minimum(span, width - 1)], -1)
@@ -192,7 +230,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for null and empty texts."""
-        if len(self.known) > WORDS_KEPT:
+        if len(self.known) > WORDS_KEPT or len(self.ids) > PIECES_KEPT:
             self._forget()
         before = len(self.known)
         split = [self.split.findall(f" {t}") if t else [] for t in texts]

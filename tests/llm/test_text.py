@@ -200,6 +200,8 @@ def test_pieces_match_the_public_library(spark):
     path = pieces.default_model()
     vocabulary, model = pieces.load_vocabulary(path), sentencepiece.SentencePieceProcessor(model_file=path)
     texts = [r[1] for r in invented_docs()] + ["  two  blanks ", "tab\tand\r\nlines\n\n", "日本語 😀 é́", "\0", "aaaaaaaaab" * 9, "<s> <0x0A>"]
+    rng = random.Random(8)
+    texts += ["a" * 20_000, "".join(rng.choice("theranisoéw日") for _ in range(20_000)), "x " + "ther" * 40 + " y"]
     found = pieces.Encoder(vocabulary).encode(texts)
     assert [f.tolist() for f in found] == [model.encode(t or "") for t in texts]
     rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, "a▁b"])], "doc_id long, text string, pieces int")
