@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.llm.staging import staged
+from brightlake.llm.staging import staged, unused_name
 from brightlake.sources.tables import read_table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -145,16 +145,17 @@ def extract(pages: DataFrame) -> DataFrame:
     Columns named ``text`` or ``n_chars`` are replaced.
     """
     kept = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    hosted = pages.select(*kept, F.col("html").cast("string"), F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("page_host"))
-    winners = staged(host_paths(hosted.select(F.col("page_host").alias("host"), "html")), "host-paths")
+    page_host, host, path = (unused_name(pages, name) for name in ("page_host", "host", "path"))
+    hosted = pages.select(*kept, F.col("html").cast("string"), F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1)).alias(page_host))
+    winners = staged(host_paths(hosted.select(F.col(page_host).alias("host"), "html")), "host-paths").toDF(host, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), path.as_py()) for page, path in zip(batch.column(len(kept)), batch.column(len(kept) + 1))]
+            texts = [main_text(page.as_py(), winner.as_py()) for page, winner in zip(batch.column(len(kept)), batch.column(len(kept) + 1))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                                              [*kept, "text", "n_chars"])
 
-    known = hosted.join(winners, F.col("page_host") == F.col("host"), "left").select(*kept, "html", "path")
+    known = hosted.join(winners, F.col(page_host) == F.col(host), "left").select(*kept, "html", path)
     return known.mapInArrow(run, known.select(*kept, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema)
 
 

@@ -24,6 +24,7 @@ BLOCK_ROWS = 16
 SIZE_POWER = 0.5
 #: Rows numbered together; larger sources are split.
 SHARD_ROWS = 8192
+ADDED = ("mix_block", "mix_slot", "mix_row")
 
 
 def slots_of_weights(shares: list[float], period: int = PERIOD) -> list[int]:
@@ -55,22 +56,14 @@ def schedule(slots: list[int]) -> list[int]:
     return order
 
 
-def interleave(docs: DataFrame, weights: dict[str | None, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``docs`` with ``mix_block``, ``mix_slot`` and ``mix_row``; ordered by the last two, the mix holds.
-
-    ``weights`` gives the target share of each ``source``; without it, or for
-    sources it leaves out, shares follow the sources' sizes by ``SIZE_POWER``.
-    Every row is placed once.  When a source has run out, its slots are passed
-    over and the others keep their proportions.  Rows without a source form a
-    source of their own.  The sources themselves are few, and are listed on
-    the driver.
-    """
+def _in_slots(docs: DataFrame, weights: dict[str | None, float] | None, block_rows: int) -> DataFrame:
+    """``(doc, mix_block, mix_slot, mix_row)``; ``doc`` holds the row, so its columns may have any names."""
     spark = docs.sparkSession
-    order_key = F.xxhash64(*(F.to_json(F.struct(c)) if docs.schema[c].dataType.simpleString().startswith("map") else F.col(c) for c in docs.columns))
-    keyed = docs.withColumn("mix_key", order_key)
+    order_key = F.xxhash64(*(F.to_json(F.struct(c)) if "map<" in docs.schema[c].dataType.simpleString() else F.col(c) for c in docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "source", order_key.alias("key"))
     sizes = sorted(docs.groupBy("source").count().collect(), key=lambda r: (r["source"] is not None, r["source"]))
     if not sizes:
-        return docs.withColumns({c: F.lit(0).cast("long") for c in ("mix_block", "mix_slot", "mix_row")})
+        return rows.select("doc", *(F.lit(0).cast("long").alias(c) for c in ADDED))
     total = sum(r["count"] ** SIZE_POWER for r in sizes)
     slots = slots_of_weights([(weights or {}).get(r["source"], r["count"] ** SIZE_POWER / total) for r in sizes])
     places: list[list[int]] = [[] for _ in sizes]
@@ -78,29 +71,42 @@ def interleave(docs: DataFrame, weights: dict[str | None, float] | None = None,
         places[source].append(at)
     plan = F.broadcast(spark.createDataFrame(
         [(r["source"], -(-r["count"] // SHARD_ROWS), p) for r, p in zip(sizes, places)],
-        f"mix_source {docs.schema['source'].dataType.simpleString()}, mix_shards long, mix_places array<int>"))
-
-    sharded = (keyed.join(plan, keyed["source"].eqNullSafe(plan["mix_source"])).drop("mix_source")
-               .withColumn("mix_shard", F.pmod("mix_key", "mix_shards")))
-    shards = sharded.groupBy("source", "mix_shard").count()
-    before = F.sum("count").over(Window.partitionBy("source").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = staged(shards.select(F.col("source").alias("of_source"), F.col("mix_shard").alias("of_shard"),
-                                   F.coalesce(before, F.lit(0)).alias("mix_offset")), "mix-shards")
-    number = F.row_number().over(Window.partitionBy("source", "mix_shard").orderBy("mix_key"))
-    numbered = sharded.withColumn("mix_number", number - 1).join(
-        offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("mix_shard") == F.col("of_shard")))
-    row = F.col("mix_offset") + F.col("mix_number")
-    period = F.size("mix_places")
+        f"of_source {docs.schema['source'].dataType.simpleString()}, shards long, places array<int>"))
+
+    sharded = (rows.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+               .withColumn("shard", F.pmod("key", "shards")))
+    before = F.sum("count").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = staged(sharded.groupBy("source", "shard").count().select(
+        F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), F.coalesce(before, F.lit(0)).alias("offset")), "mix-shards")
+    number = F.row_number().over(Window.partitionBy("source", "shard").orderBy("key"))
+    numbered = sharded.withColumn("number", number - 1).join(
+        offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
+    row = F.col("offset") + F.col("number")
+    period = F.size("places")
     return numbered.withColumn("mix_block", F.floor(row / block_rows)).select(
-        *docs.columns, "mix_block",
-        (F.floor(F.col("mix_block") / period) * sum(slots) + F.get("mix_places", (F.col("mix_block") % period).cast("int"))).alias("mix_slot"),
+        "doc", "mix_block",
+        (F.floor(F.col("mix_block") / period) * sum(slots) + F.get("places", (F.col("mix_block") % period).cast("int"))).alias("mix_slot"),
         (row % block_rows).alias("mix_row"))
 
 
+def interleave(docs: DataFrame, weights: dict[str | None, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``docs`` with ``mix_block``, ``mix_slot`` and ``mix_row``; ordered by the last two, the mix holds.
+
+    ``weights`` gives the target share of each ``source``; without it, or for
+    sources it leaves out, shares follow the sources' sizes by ``SIZE_POWER``.
+    Every row is placed once.  When a source has run out, its slots are passed
+    over and the others keep their proportions.  Rows without a source form a
+    source of their own.  The sources themselves are few, and are listed on
+    the driver.  Columns that already have one of the new names are replaced.
+    """
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ADDED]
+    return _in_slots(docs, weights, block_rows).select(*kept, *ADDED)
+
+
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """All rows of ``docs``, laid out so that each file and each stretch of a file has the target mix."""
-    return (interleave(docs, weights).repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
-            .select(*docs.columns))
+    return (_in_slots(docs, weights, BLOCK_ROWS).repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
+            .select("doc.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.llm.rolling import text_bytes, word_hashes
+from brightlake.llm.staging import unused_name
 from brightlake.sources.tables import read_table
 
 WORD_BITS = 15
@@ -166,7 +167,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches ``keep_at``."""
-    added = "quality_score"
-    while added in docs.columns:
-        added += "_"
+    added = unused_name(docs, "quality_score")
     return score(docs, quality_model(docs, labels), into=added).where(F.col(added) >= keep_at).drop(added)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.llm.rolling import Rolling, text_bytes, word_hashes
-from brightlake.llm.staging import staged
+from brightlake.llm.staging import staged, unused_name
 from brightlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -139,10 +139,12 @@ def repeated_passages(docs: DataFrame, window_words: int = 20, anchor_words: int
     return copies.unionByName(single)
 
 
-def _with_passages(docs: DataFrame, window_words: int, columns: list[str]) -> DataFrame:
-    found = (repeated_passages(docs, window_words).groupBy(F.col("doc_id").alias("at_doc"))
-             .agg(F.collect_list(F.struct("start", "words", "span")).alias("passages")))
-    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["at_doc"]), "left").select(*columns, "passages")
+def _with_passages(docs: DataFrame, window_words: int, into: str) -> DataFrame:
+    """``docs`` with the list of each document's repeated passages in column ``into``."""
+    at_doc = unused_name(docs, "at_doc")
+    found = (repeated_passages(docs, window_words).groupBy(F.col("doc_id").alias(at_doc))
+             .agg(F.collect_list(F.struct("start", "words", "span")).alias(into)))
+    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found[at_doc]), "left").select(*docs.columns, into)
 
 
 def covered_words(text: str | None, passages: dict[str, np.ndarray] | None) -> np.ndarray | None:
@@ -181,7 +183,7 @@ def removed_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
                                              [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return (_with_passages(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), window_words, ["doc_id", "text"])
+    return (_with_passages(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), window_words, "passages")
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string"))
 
 
@@ -202,15 +204,16 @@ def without_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     texts without repeats are unchanged.
     """
     columns = docs.columns
+    passages, had_words = unused_name(docs, "passages"), unused_name(docs, "had_words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(map(cut_text, _cells(batch.column("text")), _cells(batch.column("passages"))))
+            texts = list(map(cut_text, _cells(batch.column("text")), _cells(batch.column(passages))))
             cut = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield cut.select([*columns, "had_words"])
+            yield cut.select([*columns, had_words])
 
-    marked = _with_passages(docs, window_words, columns).withColumn("had_words", F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    cut = marked.mapInArrow(run, marked.drop("passages").schema).where("not had_words or text != ''").drop("had_words")
+    marked = _with_passages(docs, window_words, passages).withColumn(had_words, F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    cut = marked.mapInArrow(run, marked.drop(passages).schema).where(~F.col(had_words) | (F.col("text") != "")).drop(had_words)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else cut
 
 

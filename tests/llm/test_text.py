@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from brightlake.llm import language_id, mixing, pieces, quality, simhash, substring
 from brightlake.llm.components import connected_components
@@ -129,6 +130,23 @@ def test_empty_tables_give_empty_results(spark, work):
     assert work(spark.createDataFrame([], DOCS)).count() == 0
 
 
+CLASHING = ["passages", "at_doc", "had_words", "print", "component_id", "component", "count", "doc", "key", "shard", "places", "mix_slot", "mix_row",
+            "of_source", "Quality_Score", "label", "pieces", "words", "start", "span"]
+
+
+def test_columns_may_have_any_names(spark, docs):
+    wide = docs.where("doc_id is not null").withColumns({c: F.lit(c) for c in CLASHING})
+    labels = wide.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    kept = quality.keep_good(wide, labels, 0.0)
+    assert kept.count() == wide.count()
+    for work in (simhash.keep_one_per_group, substring.without_repeats, mixing.in_mixed_order):
+        found = work(wide)
+        assert found.columns == wide.columns and 0 < found.count() <= wide.count()
+        assert found.select(*CLASHING).distinct().collect() == [tuple(CLASHING)]
+    placed = mixing.interleave(wide)
+    assert sorted(placed.columns) == sorted({*wide.columns, *mixing.ADDED}) and placed.where("mix_slot is null").count() == 0
+
+
 def test_languages_are_told_apart(spark):
     """The two languages are made up from different syllables."""
     rng = random.Random(3)

@@ -43,6 +43,11 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert [found[i].text for i in range(10, 15)] == ["", "", "just text <3", "Alone", "unclosed"]
 
 
+def test_pages_may_have_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "http://host/1", PAGE % 1, "a", "b", "c")], "page_id long, url string, html string, path string, host string, page_host string")
+    assert html_text.extract(rows).collect() == [(1, "http://host/1", "a", "b", "c", TEXT, len(TEXT))]
+
+
 def odd_vectors():
     """Random vectors in tight clusters, with copies and unusable rows."""
     rng = np.random.default_rng(6)
