@@ -28,40 +28,97 @@ RAW = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-#: Elements, and words in class, id or role names, that never hold an article's text.
+#: Elements, and class, id or role names, that hold no article text unless they are wrapped around the page.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog"}
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+APART = r"comments?|replies|respond|disqus|cookies?|consent|gdpr|footer|ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|related|newsletter|subscribe|popup"
+BESIDE = r"banner|breadcrumbs?|header|masthead|menu|nav|navbar|navigation|notice|promos?|promotions?|promoted|share|sharing|sidebar|social|widget"
+#: Words that may stand beside those in a name without changing what it says; an article's own header is none.
+PLACE = (r"site|page|main|top|bottom|left|right|primary|secondary|global|mobile|desktop|user|reader|google|gpt|dfp|div|area|list|box|block|bar|slot|unit|"
+         r"section|container|wrap|wrapper|inner|links?|icons?|buttons?|form|media|message|text|item|posts?|articles?|entry|blog|stories")
+ASIDE_NAME = re.compile(rf"(?!(?:post|article|entry|blog)[_-]header)(?:(?:{PLACE})?[_-])*(?:{APART}|{BESIDE})(?:[_-](?:{APART}|{BESIDE}|{PLACE})?)*")
+#: Those that have text of their own, often more than a short article has.
+WORDY = {"nav", "footer", "aside", "menu", "select", "dialog"}
+WORDY_NAME = re.compile(rf"(?:.*[_-])?(?:{APART})(?:[_-].*)?")
+PARAGRAPHS = {"p", "pre", "blockquote", "li", "td"}
 #: Elements that end an open paragraph or list item.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Block(NamedTuple):
-    """Text between two block tags, the paths of all elements around it, and how much of it is link text."""
+    """Text between two block tags, the paths of all elements around it, and how much of it is link text.
+
+    ``asides`` and ``articles`` number the elements of those kinds around it.
+    """
 
     text: str
     paths: tuple[str, ...]
     tag: str
     linked: int
+    asides: tuple[int, ...] = ()
+    articles: tuple[int, ...] = ()
+
+    def weight(self) -> float:
+        """Its text without links; text outside paragraphs counts half."""
+        return max(len(self.text) - 2 * self.linked, 0) * (1 if self.tag in PARAGRAPHS else 0.5)
+
+
+class Open(NamedTuple):
+    """An element whose end has not come yet, with the asides and articles that it is or stands in."""
 
+    tag: str
+    path: str
+    asides: tuple[int, ...]
+    articles: tuple[int, ...]
+
+
+def _names(attributes: str) -> list[str]:
+    names = {re.sub(r"\d+", "", n) for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    return sorted(filter(None, names))
 
-def _step(tag: str, attributes: str) -> str:
-    names = sorted({re.sub(r"\d+", "", n) for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()})
-    return ".".join([tag, *filter(None, names)])
 
+def _wrappers(blocks: list[Block], wordy: set[int], around: dict[int, tuple[int, ...]]) -> set[int]:
+    """The asides that are wrapped around the page's article, or around most of its text.
 
-def blocks_of(page: str) -> Iterator[Block]:
+    Comments, footers and the like may be longer than the article, so they
+    count only if no text is left without them.  ``around`` has the asides
+    around each ``article`` element.
+    """
+    held: dict[int, float] = {}
+    articles: dict[int, float] = {}
+    total, elsewhere = 0.0, False
+    for b in blocks:
+        weight = b.weight()
+        total += weight
+        elsewhere = elsewhere or weight > 0 and wordy.isdisjoint(b.asides)
+        for aside in b.asides:
+            held[aside] = held.get(aside, 0) + weight
+        for article in b.articles:
+            articles[article] = articles.get(article, 0) + weight
+    barred = wordy if elsewhere else set()
+    found = {aside for aside, weight in held.items() if weight > total / 2} - barred
+    own = {article: weight for article, weight in articles.items() if weight and barred.isdisjoint(around[article])}
+    if own and all(around[article] for article in own):
+        found.update(around[max(own, key=own.__getitem__)])
+    return found
+
+
+def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text outside menus, adverts, forms and the like."""
-    open_: list[tuple[str, str, bool]] = []
+    open_: list[Open] = []
+    blocks: list[Block] = []
+    asides = 0
+    wordy: set[int] = set()
+    wrappers: set[int] = set()
+    around: dict[int, tuple[int, ...]] = {}
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
-    def block() -> Iterator[Block]:
+    def block() -> None:
         nonlocal linked
         words = WHITE.sub(" ", html.unescape("".join(text))).strip()
-        if words and not (open_ and open_[-1][2]):
-            yield Block(words, tuple(path for _, path, _ in open_), open_[-1][0] if open_ else "", linked)
+        if words:
+            last = open_[-1] if open_ else Open("", "", (), ())
+            blocks.append(Block(words, tuple(o.path for o in open_), last.tag, linked, last.asides, last.articles))
         text.clear()
         linked = 0
 
@@ -71,8 +128,8 @@ def blocks_of(page: str) -> Iterator[Block]:
         text.append(piece)
         linked += len(piece) * in_link
         if not token:
-            yield from block()
-            return
+            block()
+            break
         at, tag = token.end(), (token[2] or "").lower()
         if not tag:
             continue
@@ -84,26 +141,40 @@ def blocks_of(page: str) -> Iterator[Block]:
         elif tag == "br" or tag == "hr":
             text.append(" ")
         elif tag not in VOID:
-            yield from block()
+            block()
             in_link = False
             if token[1]:
-                depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+                depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i].tag == tag), None)
                 if depth is not None:
                     del open_[depth:]
                 continue
-            if open_ and (open_[-1][0] == "p" or open_[-1][0] in ENDS.get(tag, ())):
+            if open_ and (open_[-1].tag == "p" or open_[-1].tag in ENDS.get(tag, ())):
                 open_.pop()
-            path = f"{open_[-1][1]}>{_step(tag, token[3])}" if open_ else _step(tag, token[3])
-            shut = tag in ASIDE or bool(ASIDE_NAME.search(path.rpartition(">")[2].partition(".")[2].replace(".", " "))) and tag not in ("html", "body", "article", "main")
-            open_.append((tag, path, shut or bool(open_ and open_[-1][2])))
+            names = _names(token[3])
+            step = ".".join([tag, *names])
+            path, inside, articles = (f"{open_[-1].path}>{step}", open_[-1].asides, open_[-1].articles) if open_ else (step, (), ())
+            if tag == "main":
+                wrappers.update(inside)
+            elif tag == "article":
+                around[len(around)] = inside
+                articles = *articles, len(around) - 1
+            elif tag in ASIDE or tag not in ("html", "body") and any(map(ASIDE_NAME.fullmatch, names)):
+                if tag in WORDY or any(ASIDE_NAME.fullmatch(n) and WORDY_NAME.fullmatch(n) for n in names):
+                    wordy.add(asides)
+                inside = *inside, asides
+                asides += 1
+            open_.append(Open(tag, path, inside, articles))
+    if asides:
+        wrappers |= _wrappers(blocks, wordy, around)
+    return [b for b in blocks if wrappers.issuperset(b.asides)]
 
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:
     """For each element that holds blocks: its text without links, halved with each level further up."""
     scores: dict[str, float] = {}
     for b in blocks:
-        own = max(len(b.text) - 2 * b.linked, 0) * (1 if b.tag in ("p", "pre", "blockquote", "li", "td") else 0.5)
-        holders = b.paths[:-1] if b.tag in ("p", "pre", "blockquote", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6") else b.paths
+        own = b.weight()
+        holders = b.paths[:-1] if b.tag in PARAGRAPHS or b.tag in ("h1", "h2", "h3", "h4", "h5", "h6") else b.paths
         for level, path in enumerate(reversed(holders)):
             bonus = 2 if path.rpartition(">")[2].partition(".")[0] in ("article", "main") else 1
             scores[path] = scores.get(path, 0) + own * bonus / 2 ** level
@@ -112,7 +183,7 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
 
 def main_text(page: str | None, winner: str | None) -> str:
     """The text below the host's winning path, or below the page's own best one if it has no such path."""
-    blocks = list(blocks_of(page or ""))
+    blocks = blocks_of(page or "")
     inside = [b.text for b in blocks if winner in b.paths]
     if not inside and blocks:
         scores = container_scores(blocks)
@@ -128,7 +199,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         for batch in batches:
             totals: dict[tuple[str | None, str], float] = {}
             for host, page in zip(batch.column(0), batch.column(1)):
-                for path, points in container_scores(list(blocks_of(page.as_py() or ""))).items():
+                for path, points in container_scores(blocks_of(page.as_py() or "")).items():
                     key = host.as_py(), path
                     totals[key] = totals.get(key, 0) + points
             yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in totals], pa.string()), pa.array([p for _, p in totals], pa.string()),

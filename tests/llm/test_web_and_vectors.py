@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from brightlake.llm import embeddings, html_text, topk, warc
@@ -43,6 +44,20 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert [found[i].text for i in range(10, 15)] == ["", "", "just text <3", "Alone", "unclosed"]
 
 
+ARTICLE = "<p>An article's first paragraph, long enough to count.</p><p>And its second one, which is about as long.</p>"
+ARTICLE_TEXT = "An article's first paragraph, long enough to count. And its second one, which is about as long."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content-sidebar-wrap"><div class="post">{ARTICLE}</div></div>',
+    f'<div class="layout has-sidebar">{ARTICLE}</div>',
+    f'<form id="aspnetForm"><nav><a>Menu</a></nav><div>{ARTICLE}</div><div class="site-footer"><p>{"Legal words. " * 40}</p></div></form>',
+    f'<div class="widget"><article>{ARTICLE}</article></div><div id="comments"><article><p>{"A made-up comment. " * 40}</p></article></div>',
+    f'<div class="sidebar"><main>{ARTICLE}</main></div><div class="cookie-notice"><p>{"We use cookies. " * 40}</p></div>'])
+def test_wrappers_around_the_page_stay_open(page):
+    assert " ".join(b.text for b in html_text.blocks_of(f"<body>{page}</body>")) == ARTICLE_TEXT
+
+
 def test_pages_may_have_columns_of_any_name(spark):
     rows = spark.createDataFrame([(1, "http://host/1", PAGE % 1, "a", "b", "c")], "page_id long, url string, html string, path string, host string, page_host string")
     assert html_text.extract(rows).collect() == [(1, "http://host/1", "a", "b", "c", TEXT, len(TEXT))]
