@@ -1,8 +1,8 @@
 """Main text of web pages, by agreement between the pages of a host.
 
-Each page scores the elements that hold its paragraphs.  The scores are summed
-over a host for every path of tags and classes, with numbers left out, and the
-host's pages are then read again with the path that won.  One odd page can so
+Each page shares one vote among the elements that hold its paragraphs.  The votes
+are summed over a host for every path of tags and classes, with numbers left out,
+and the host's pages are then read again with the path that won.  One odd page can so
 no longer mistake its sidebar for the article.
 """
 
@@ -182,31 +182,36 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
 
 
 def main_text(page: str | None, winner: str | None) -> str:
-    """The text below the host's winning path, or below the page's own best one if it has no such path."""
+    """The text below the host's winning path, or below the page's own best one if that holds less than half of the page's text."""
     blocks = blocks_of(page or "")
-    inside = [b.text for b in blocks if winner in b.paths]
-    if not inside and blocks:
+    inside = [b for b in blocks if winner in b.paths]
+    if not inside or sum(b.weight() for b in inside) < sum(b.weight() for b in blocks) / 2:
         scores = container_scores(blocks)
         best = max(scores, key=lambda path: (scores[path], path)) if scores else None
-        inside = [b.text for b in blocks if best is None or best in b.paths]
-    return " ".join(inside)
+        inside = [b for b in blocks if best is None or best in b.paths]
+    return " ".join(b.text for b in inside)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``(host, path)``: the container path with the highest total score on each host of ``pages(host, html)``."""
+    """``(host, path)``: the container path with the highest total score on each host of ``pages(host, html)``.
+
+    Every page has one vote, which its paths share by their scores, so that long pages count no more than short ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals: dict[tuple[str | None, str], float] = {}
             for host, page in zip(batch.column(0), batch.column(1)):
-                for path, points in container_scores(blocks_of(page.as_py() or "")).items():
+                scores = container_scores(blocks_of(page.as_py() or ""))
+                whole = sum(scores.values()) or 1
+                for path, points in scores.items():
                     key = host.as_py(), path
-                    totals[key] = totals.get(key, 0) + points
+                    totals[key] = totals.get(key, 0) + points / whole
             yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in totals], pa.string()), pa.array([p for _, p in totals], pa.string()),
                                               pa.array(list(totals.values()), pa.float64())], ["host", "path", "points"])
 
     votes = pages.select("host", "html").mapInArrow(run, "host string, path string, points double").groupBy("host", "path").agg(F.sum("points").alias("points"))
-    return votes.groupBy("host").agg(F.max(F.struct(F.round("points", 3), "path"))["path"].alias("path"))
+    return votes.groupBy("host").agg(F.max(F.struct(F.round("points", 9), "path"))["path"].alias("path"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -58,6 +58,16 @@ def test_wrappers_around_the_page_stay_open(page):
     assert " ".join(b.text for b in html_text.blocks_of(f"<body>{page}</body>")) == ARTICLE_TEXT
 
 
+def test_one_long_page_does_not_choose_for_its_host(spark):
+    normal = f'<div class="page">{ARTICLE}<ul><li>One item</li></ul></div>'
+    glossary = f'<div class="page"><ul>{"<li>A word and what it means.</li>" * 2000}</ul></div>'
+    rows = [(i, f"http://host/{i}", glossary if i == 0 else normal) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert html_text.host_paths(pages.select(F.lit("host").alias("host"), "html")).collect() == [("host", "div.page")]
+    assert {r.text for r in html_text.extract(pages).where("page_id > 0").collect()} == {f"{ARTICLE_TEXT} One item"}
+    assert html_text.main_text(normal, "div.page>ul") == f"{ARTICLE_TEXT} One item"
+
+
 def test_pages_may_have_columns_of_any_name(spark):
     rows = spark.createDataFrame([(1, "http://host/1", PAGE % 1, "a", "b", "c")], "page_id long, url string, html string, path string, host string, page_host string")
     assert html_text.extract(rows).collect() == [(1, "http://host/1", "a", "b", "c", TEXT, len(TEXT))]
