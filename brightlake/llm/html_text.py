@@ -2,8 +2,8 @@
 
 Each page shares one vote among the elements that hold its paragraphs.  The votes
 are summed over a host for every path of tags and classes, with numbers left out,
-and the host's pages are then read again with the path that won.  One odd page can so
-no longer mistake its sidebar for the article.
+and the host's pages are then read again with the path that won.  It tells the article's
+links from menus that no name gives away; other text is kept wherever it stands.
 """
 
 from __future__ import annotations
@@ -40,6 +40,11 @@ ASIDE_NAME = re.compile(rf"(?!(?:post|article|entry|blog)[_-]header)(?:(?:{PLACE
 WORDY = {"nav", "footer", "aside", "menu", "select", "dialog"}
 WORDY_NAME = re.compile(rf"(?:.*[_-])?(?:{APART})(?:[_-].*)?")
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that are no menu even if all their text is a link.
+PROSE = HEADINGS | {"p", "pre", "blockquote"}
+#: Share of a page's text that the article's container holds.
+NEARLY_ALL = 0.95
 #: Elements that end an open paragraph or list item.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -126,7 +131,7 @@ def blocks_of(page: str) -> list[Block]:
         token = TOKEN.search(page, at)
         piece = page[at:token.start() if token else len(page)]
         text.append(piece)
-        linked += len(piece) * in_link
+        linked += len(WHITE.sub(" ", html.unescape(piece))) if in_link else 0
         if not token:
             block()
             break
@@ -174,7 +179,7 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
     scores: dict[str, float] = {}
     for b in blocks:
         own = b.weight()
-        holders = b.paths[:-1] if b.tag in PARAGRAPHS or b.tag in ("h1", "h2", "h3", "h4", "h5", "h6") else b.paths
+        holders = b.paths[:-1] if b.tag in PARAGRAPHS or b.tag in HEADINGS else b.paths
         for level, path in enumerate(reversed(holders)):
             bonus = 2 if path.rpartition(">")[2].partition(".")[0] in ("article", "main") else 1
             scores[path] = scores.get(path, 0) + own * bonus / 2 ** level
@@ -182,14 +187,29 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
 
 
 def main_text(page: str | None, winner: str | None) -> str:
-    """The text below the host's winning path, or below the page's own best one if that holds less than half of the page's text."""
+    """The page's text outside menus, adverts, forms and the like.
+
+    The article's container is the host's winning path, or the page's own best
+    one if that holds less than half of the page's text.  From there it grows to
+    the lowest element around it that holds nearly all text.  All in it is kept;
+    elsewhere, lists of links are menus and are left out.
+    """
     blocks = blocks_of(page or "")
-    inside = [b for b in blocks if winner in b.paths]
-    if not inside or sum(b.weight() for b in inside) < sum(b.weight() for b in blocks) / 2:
+    held: dict[str, float] = {}
+    for b in blocks:
+        for path in dict.fromkeys(b.paths):
+            held[path] = held.get(path, 0) + b.weight()
+    total = sum(b.weight() for b in blocks)
+    if not total:
+        return " ".join(b.text for b in blocks)
+    holder = winner
+    if held.get(winner, 0) < total / 2:
         scores = container_scores(blocks)
-        best = max(scores, key=lambda path: (scores[path], path)) if scores else None
-        inside = [b for b in blocks if best is None or best in b.paths]
-    return " ".join(b.text for b in inside)
+        holder = max(scores, key=lambda path: (scores[path], path)) if scores else None
+    around = next((b.paths[:b.paths.index(holder)] for b in blocks if holder in b.paths), ())
+    if held.get(holder, 0) < NEARLY_ALL * total:
+        holder = next((path for path in reversed(around) if held[path] >= NEARLY_ALL * total), around[0] if around else holder)
+    return " ".join(b.text for b in blocks if holder in b.paths or b.tag in PROSE or 2 * b.linked <= len(b.text))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -68,6 +68,17 @@ def test_one_long_page_does_not_choose_for_its_host(spark):
     assert html_text.main_text(normal, "div.page>ul") == f"{ARTICLE_TEXT} One item"
 
 
+def test_articles_in_several_containers_stay_whole():
+    text = "The long part of the article. " * 30
+    page = ('<body><div class="top"><a href="/">Start</a> <a href="/all">All pages</a></div><div class="content"><h1><a href="/x">Title</a></h1>'
+            f'<div class="lead">{{lead}}</div><div class="text"><p>{text}</p></div><ul><li><a href="/s">Source</a></li></ul></div></body>')
+    for lead in ("Short.", "A lead that says in a hundred characters what the article is about. " * 2):
+        for winner in ("body>div.content>div.text", "body>div.content", "elsewhere", None):
+            found = html_text.main_text(page.format(lead=lead), winner)
+            assert found.startswith(f"Title {lead.strip()} {text.strip()}") and "Start" not in found
+    assert found.endswith("Source")
+
+
 def test_pages_may_have_columns_of_any_name(spark):
     rows = spark.createDataFrame([(1, "http://host/1", PAGE % 1, "a", "b", "c")], "page_id long, url string, html string, path string, host string, page_host string")
     assert html_text.extract(rows).collect() == [(1, "http://host/1", "a", "b", "c", TEXT, len(TEXT))]
