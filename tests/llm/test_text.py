@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -203,6 +204,22 @@ def test_no_source_deviates_by_a_block(slots):
     assert done == slots
 
 
+@pytest.mark.parametrize("weights", [[1 / 3 ** 0.5, *[0.05] * 20], [0.3, *[0.7 / 99] * 99], [0.3, *[0.7 / 499] * 499]])
+def test_long_mixes_keep_to_their_exact_weights(weights):
+    target = weights[0] / sum(weights)
+    done = 0
+    for now, source in enumerate(islice(mixing.schedule(mixing.whole_shares(weights), [10 ** 9] * len(weights)), 50_000), 1):
+        done += source == 0
+        assert abs(done - now * target) < 1 + 1e-6
+
+
+def test_many_sources_are_mixed_by_their_exact_weights(spark):
+    rows = spark.range(16_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, -1).otherwise(F.col("id") % 100).cast("int").alias("source"))
+    found = mixing.interleave(rows, {-1: 0.3, **{i: 0.007 for i in range(100)}}, block_rows=4)
+    slots = sorted(r.mix_slot for r in found.where("source = -1 and mix_row = 0").collect())
+    assert len(slots) == 1000 and all(abs(i - 0.3 * slot) < 1.01 for i, slot in enumerate(slots))
+
+
 def test_mixed_documents_are_whole_and_in_proportion(spark):
     rows = [(i, "a" if i < 3000 else "b" if i < 4000 else None) for i in range(4200)]
     found = mixing.interleave(spark.createDataFrame(rows, "doc_id long, source string"), {"a": 0.5, "b": 0.3, None: 0.2}, block_rows=8)
