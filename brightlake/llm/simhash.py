@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.llm.components import connected_components
-from brightlake.llm.staging import staged
+from brightlake.llm.staging import staged, unused_name
 from brightlake.sources.tables import read_table
 
 HASH_SEED = 42
@@ -90,6 +90,13 @@ def print_links(prints: DataFrame, max_bits: int = 2, extra_blocks: int = 3, cro
     return _pairs(calm, max_bits).unionByName(_pairs(crowded, max_bits)).distinct()
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(print, first, component)``: each fingerprint with its smallest ``doc_id`` and its group."""
+    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(print_links(nodes.select("print"), max_bits)).withColumnRenamed("node", "print")
+    return staged(nodes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print")), "simhash-roots")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each document.
 
@@ -99,9 +106,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     smallest id, or null if it has none.
     """
     prints = staged(fingerprints(docs, shingle_words), "simhash")
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(print_links(nodes.select("print"), max_bits)).withColumnRenamed("node", "print")
-    rooted = staged(nodes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print")), "simhash-roots")
+    rooted = _grouped(prints, max_bits)
     smallest = staged(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-groups")
     named = staged(rooted.join(smallest, "component").select("print", "component_id"), "simhash-names")
     return prints.join(named, "print").select(
@@ -111,12 +116,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id.
 
-    Repeated rows of that document count as one.  Rows without an id stay.
+    Repeated rows of that document count as one.  Different texts under one id
+    are documents of their own.  Rows without an id stay.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    prints = staged(fingerprints(docs, shingle_words), "simhash")
+    kept = staged(_grouped(prints, max_bits).where("first is not null").groupBy("component").agg(F.min(F.struct("first", "print")).alias("best"))
+                  .select(F.col("best.first").alias("doc_id"), "best.print"), "simhash-kept")
+    shared = staged(prints.where("doc_id is not null").groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high"))
+                    .where("low < high").select("doc_id"), "simhash-shared-ids")
+    named = docs.where("doc_id is not null")
+    single = named.join(kept.join(shared, "doc_id", "left_anti").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    several = _kept_texts(named.join(shared, "doc_id", "left_semi"), kept.join(shared, "doc_id", "left_semi"), shingle_words)
+    return single.unionByName(several).unionByName(docs.where("doc_id is null"))
+
+
+def _kept_texts(docs: DataFrame, kept: DataFrame, shingle_words: int) -> DataFrame:
+    """One row of ``docs`` for each id and fingerprint in ``kept(doc_id, print)``."""
+    added = unused_name(docs, "text_print")
+    columns = docs.columns
+    at = columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.int64())], [*columns, added])
+
+    marked = docs.mapInArrow(run, docs.withColumn(added, F.lit(0).cast("long")).schema)
+    return marked.join(kept.withColumnRenamed("print", added), ["doc_id", added], "left_semi").dropDuplicates(["doc_id", added]).select(columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -89,6 +89,13 @@ def test_one_document_of_each_group_stays(docs):
     assert 3 in ids and 7 not in ids and ids[5] == 1
 
 
+def test_different_texts_under_one_id_stay(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, first), (1, second), (1, second), (2, second), (3, third), (3, third), (4, first)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (1, second), (3, third)]
+
+
 def plain_repeats(rows):
     seen, found = {}, {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows if r[0] is not None}, key=lambda r: r[0]):
