@@ -1,7 +1,8 @@
 """Quality scores from a factorisation machine over words and text structure.
 
 Every text becomes a sparse row: its words, hashed into a fixed number of
-columns, and a dozen statistics of its structure and size.  The model has a
+columns, a dozen statistics of its structure and size, and any numbers that
+the table holds about it.  The model has a
 weight and a short factor vector for each column, so every pair of columns
 interacts through the product of two factors.  Half the difference between the
 squared sum and the sum of squares gives all pairs at once, so a score costs
@@ -10,7 +11,7 @@ time in proportion to the number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ FACTORS = 8
 #: Labelled rows the model is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 10_000
 KEEP_AT = 0.3
+#: Numbers that the documents table holds about each text.
+DOCUMENT_METADATA = ("n_chars",)
 
 CODES = np.arange(256)
 UPPER, LOWER, DIGIT = ((CODES >= ord(a)) & (CODES <= ord(b)) for a, b in ("AZ", "az", "09"))
@@ -44,8 +47,8 @@ class Model(NamedTuple):
     spread: np.ndarray
 
 
-def columns_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word columns, their values (of unit length together) and the statistics of one text."""
+def columns_of(text: str | None, metadata: Sequence[float | None] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word columns, their values (of unit length together) and the statistics of one text, with its metadata on a log scale."""
     data = text_bytes(text)
     words, counts = np.unique(word_hashes(data) >> np.uint64(64 - WORD_BITS), return_counts=True)
     values = np.sqrt(counts)
@@ -54,13 +57,15 @@ def columns_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         1, np.log1p(len(data)), np.log1p(n), np.log1p(len(data) / max(n, 1)), len(words) / max(n, 1) ** 0.8,
         by_byte[10] / max(n, 1), *(by_byte[kind].sum() / size for kind in (UPPER, LOWER, DIGIT, MARK, CODES > 127)),
         by_byte[MARK].max() / size])
+    known = np.array([np.nan if x is None else float(x) for x in metadata])
+    statistics = np.concatenate([statistics, np.sign(known) * np.log1p(np.abs(known))])
     return words.astype(np.int32), (values / max(np.sqrt(n), 1)).astype(np.float32), statistics
 
 
 def _rows(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], mean: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Columns, values and row starts of many texts; each row ends with its scaled statistics."""
-    own = (1 << WORD_BITS) + np.arange(len(STATISTICS))
-    scaled = [np.clip((s - mean) / spread, -4, 4) for _, _, s in found]
+    """Columns, values and row starts of many texts; each row ends with its scaled statistics, missing ones as the mean."""
+    own = (1 << WORD_BITS) + np.arange(len(mean))
+    scaled = [np.nan_to_num(np.clip((s - mean) / spread, -4, 4)) for _, _, s in found]
     columns = np.concatenate([x for words, _, _ in found for x in (words, own)])
     values = np.concatenate([x for (_, v, _), s in zip(found, scaled) for x in (v, s)])
     lengths = np.array([len(words) + len(own) for words, _, _ in found])
@@ -82,10 +87,10 @@ def fit(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.ndarr
     if not found:
         return None
     random = np.random.default_rng(7)
-    statistics = np.stack([s for _, _, s in found])
-    mean, spread = statistics.mean(axis=0), statistics.std(axis=0) + 1e-3
+    statistics = np.ma.masked_invalid(np.stack([s for _, _, s in found]))
+    mean, spread = np.ma.filled(statistics.mean(axis=0), 0), np.ma.filled(statistics.std(axis=0), 0) + 1e-3
     mean[0], spread[0] = 0, 1
-    size = (1 << WORD_BITS) + len(STATISTICS)
+    size = (1 << WORD_BITS) + len(mean)
     both = np.concatenate([np.zeros((size, 1)), random.normal(0, 0.05, (size, FACTORS))], axis=1)
     seen = np.full_like(both, 1e-2)
     for _ in range(epochs):
@@ -104,30 +109,32 @@ def fit(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.ndarr
     return Model(both[:, 0].astype(np.float32), both[:, 1:].astype(np.float32), mean, spread)
 
 
-def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, metadata: Sequence[str] = ()) -> Model | None:
     """Fit on ``labels(doc_id, label)`` and their texts; only a bounded sample reaches the driver.
 
     Rows with a null id or label are left out; of several labels of one
-    document the smallest counts.
+    document the smallest counts.  ``metadata`` names columns of numbers in
+    ``docs`` that the model takes into account; ``score`` needs the same ones.
     """
     chosen = (labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [columns_of(t.as_py()) for t in batch.column(0)]
+            found = [columns_of(t.as_py(), m.as_py()) for t, m in zip(batch.column(0), batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.list_(kind)) for i, kind in enumerate((pa.int32(), pa.float32(), pa.float64()))]
                 + [batch.column(1)], ["words", "counts", "statistics", "label"])
 
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("text", F.col("label").cast("double"))
+    known = F.array(*(F.col(c).cast("double") for c in metadata)).cast("array<double>").alias("metadata")
+    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"), known).join(F.broadcast(chosen), "doc_id")
+            .select("text", F.col("label").cast("double"), "metadata")
             .mapInArrow(run, "words array<int>, counts array<float>, statistics array<double>, label double").toArrow())
     found = [tuple(rows.column(i)[j].values.to_numpy(zero_copy_only=False) for i in range(3)) for j in range(rows.num_rows)]
     return fit(found, rows.column("label").to_numpy())
 
 
-def score(docs: DataFrame, model: Model | None, into: str = "score") -> DataFrame:
+def score(docs: DataFrame, model: Model | None, into: str = "score", metadata: Sequence[str] = ()) -> DataFrame:
     """``docs`` with the probability that each text is good; 0.5 for all without a model.
 
     Null texts count as empty.  A column already named ``into`` is replaced.
@@ -139,8 +146,9 @@ def score(docs: DataFrame, model: Model | None, into: str = "score") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
-            for text in batch.column("text"):
-                columns, values, starts = _rows([columns_of(text.as_py())], model.mean, model.spread)
+            known = [batch.column(c) for c in metadata]
+            for i, text in enumerate(batch.column("text")):
+                columns, values, starts = _rows([columns_of(text.as_py(), [c[i].as_py() for c in known])], model.mean, model.spread)
                 scores.append(float(_forward(model.weights, model.factors, columns, values, starts)[0][0]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*kept, into])
 
@@ -153,19 +161,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> Model | None:
+def quality_model(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()) -> Model | None:
     """The model of ``labels.quality``, learnt without the held-out documents."""
-    return train(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
+    return train(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")), metadata=metadata)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = score(docs, quality_model(docs, read_table(spark, root, "labels")))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", *DOCUMENT_METADATA)
+    scored = score(docs, quality_model(docs, read_table(spark, root, "labels"), DOCUMENT_METADATA), metadata=DOCUMENT_METADATA)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_AT).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT, metadata: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches ``keep_at``."""
     added = unused_name(docs, "quality_score")
-    return score(docs, quality_model(docs, labels), into=added).where(F.col(added) >= keep_at).drop(added)
+    return score(docs, quality_model(docs, labels, metadata), into=added, metadata=metadata).where(F.col(added) >= keep_at).drop(added)

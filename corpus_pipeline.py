@@ -11,7 +11,7 @@ from brightlake.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"), metadata=quality.DOCUMENT_METADATA)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -193,6 +193,15 @@ def test_quality_is_learnt_and_scores_everything(spark):
     assert [r.score for r in quality.score(odd, None).collect()] == [0.5] * 3
 
 
+def test_quality_is_learnt_from_metadata_too(spark):
+    rows = [(i, "the same words everywhere", None if i % 10 == 9 else 5000 if i % 2 else 3, i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, visits int, label int")
+    model = quality.train(table, table.where("doc_id < 120").select("doc_id", "label"), metadata=["visits"])
+    found = quality.score(table.where("doc_id >= 120"), model, metadata=["visits"]).collect()
+    assert all((r.score > 0.5) == bool(r.label) for r in found if r.visits is not None)
+    assert all(0 <= r.score <= 1 for r in found)
+
+
 def test_pairs_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(2)
     factors, values = rng.normal(size=(6, 4)), rng.normal(size=6)
