@@ -13,6 +13,24 @@ def is_usable(vector: str = "embedding") -> Column:
     return F.coalesce((F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
 
 
+def whole_numbers(vector: str, scale: int = 256) -> Column:
+    """The vector with each component times ``scale``, rounded down; kept as doubles, which hold every such number exactly."""
+    def scaled(x: Column) -> Column:
+        x = x.cast("double") * scale
+        return F.when(F.abs(x) < float(1 << 52), F.floor(x).cast("double")).otherwise(x)
+    return F.transform(vector, scaled)
+
+
+def whole_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers held as doubles; those beyond 64 bits become the nearest 64-bit number."""
+    greatest = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * len(query)
+    if greatest < 1 << 53:
+        return (vectors @ query).astype(np.int64)
+    factors = [int(x) for x in query]
+    totals = (sum(int(x) * y for x, y in zip(row, factors)) for row in vectors)
+    return np.array([min(max(t, -(1 << 63)), (1 << 63) - 1) for t in totals], np.int64)
+
+
 def packed(rows: DataFrame, keys: list[str], values: list[str], block_rows: int) -> DataFrame:
     """``rows`` gathered into blocks of about ``block_rows`` that agree in ``keys``; each value becomes an array.
 
