@@ -53,6 +53,11 @@ def append_new(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_batch(rows: DataFrame, run_id: str, path: str) -> None:
+    """Add a run's ``rows`` to the table at ``path``, in a folder of their own that the same run replaces if repeated."""
+    rows.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
+
+
 def record_run(spark: SparkSession, row: DataFrame, audit_path: str) -> DataFrame:
     """Append ``row`` to the audit table unless its run id is already there; return the table."""
     return append_new(row, ["run_id"], audit_path)

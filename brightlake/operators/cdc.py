@@ -136,6 +136,20 @@ def current_state(changes: DataFrame, spec: EntitySpec) -> DataFrame:
     return current_rows(apply_scd1(None, changes, spec), spec)
 
 
+def update_state(changes: DataFrame, spec: EntitySpec, path: str) -> DataFrame:
+    """Merge valid ``changes`` into the keyed state at ``path``, tombstones included, and return all of it.
+
+    The result does not depend on how changes are spread over batches.
+    """
+    return apply_batch(changes.select(*state_columns(spec)), spec.keys, path, lambda rows: latest_change_per_key(rows, spec))
+
+
+def linked_events(changes: DataFrame, spec: EntitySpec, spread: Column | None = None) -> DataFrame:
+    """One event for each key and sequence, deletes included, with ``_next``, the sequence of the key's next one."""
+    events = dedupe_retries(changes.select(*state_columns(spec)), spec)
+    return with_next(events, spec.keys, spec.sequence_by, spread=spread)
+
+
 def scd2_history(changes: DataFrame, spec: EntitySpec, spread: Column | None = None) -> DataFrame:
     """Version history: one row per surviving upsert with its sequence and the next event's sequence.
 
@@ -145,14 +159,7 @@ def scd2_history(changes: DataFrame, spec: EntitySpec, spread: Column | None = N
     payload, the event's sequence columns and ``_next`` (a struct of the next
     sequence).
     """
-    events = dedupe_retries(changes.select(*state_columns(spec)), spec)
-    linked = with_next(events, spec.keys, spec.sequence_by, spread=spread)
-    return linked.where(F.col("operation") == UPSERT)
-
-
-def history_markers(changes: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Events kept for late arrivals: one per key and sequence, deletes included."""
-    return dedupe_retries(changes.select(*state_columns(spec)), spec)
+    return linked_events(changes, spec, spread).where(F.col("operation") == UPSERT)
 
 
 def update_history(changes: DataFrame, spec: EntitySpec, path: str,
@@ -163,13 +170,14 @@ def update_history(changes: DataFrame, spec: EntitySpec, path: str,
     stored events, deletes included.  A late event therefore splits the
     interval it falls in and closes it again, and a replayed one changes
     nothing.  ``shape`` picks the published columns from the rows of
-    :func:`scd2_history`; it must keep the keys.
+    :func:`scd2_history`.
     """
 
-    def history(events: DataFrame) -> DataFrame:
-        return shape(scd2_history(events, spec, spread=value_spread(events, spec.sequence_by[0], HISTORY_RANGES)))
+    def linked(events: DataFrame) -> DataFrame:
+        return linked_events(events, spec, spread=value_spread(events, spec.sequence_by[0], HISTORY_RANGES))
 
-    return apply_batch(history_markers(changes, spec), spec.keys, path, history)
+    stored = apply_batch(changes.select(*state_columns(spec)), spec.keys, path, linked)
+    return shape(stored.where(F.col("operation") == UPSERT))
 
 
 def classify_arrivals(archive: DataFrame, batch: DataFrame, spec: EntitySpec) -> DataFrame:

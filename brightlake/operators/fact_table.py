@@ -1,25 +1,20 @@
-"""The gold sales fact as a date-partitioned Parquet table with incremental refresh.
-
-The fact is partitioned by the UTC date of ``sale_ts`` (rows without one share the
-null-date partition).  A refresh after new
-sales and dimension changes recomputes only the sales whose customer or
-product key changed plus the new sales, and rewrites only the dates those
-sales fall on, with dynamic partition overwrite: every other date keeps its
-files untouched, and only the affected dates are read.  The new content of
-those dates is first written to a staging folder, so the overwrite never
-reads the path it replaces and a rerun after a failure rewrites the same
-content.
+"""The gold sales fact in parts by date, refreshed where sales changed and nowhere else.
+
+A sale's part is the UTC date of ``sale_ts``; sales without one share a part.
+A refresh prices the changed sales anew and replaces the dates they are or
+were on.  All other dates keep their files and are not read.  A sale is taken
+out by its id before its new rows go in, so a refresh may run again, or after
+one that stopped half-way, and gives the same fact.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.functions.time import utc_date
 from brightlake.operators.medallion import FACT_COLUMNS, gold_fact_sales
+from brightlake.operators.parted_table import PartedTable
 
 PARTITION = "sale_date"
 
@@ -28,29 +23,37 @@ def with_sale_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, utc_date("sale_ts"))
 
 
-def by_date_files(df: DataFrame) -> DataFrame:
-    """``df`` shuffled on its sale date for a date-partitioned write.
+def fact_table(spark: SparkSession, path: str) -> PartedTable:
+    return PartedTable(spark, path, PARTITION)
 
-    Without it every task writes a file into every date it holds.  The
-    rebalance lets adaptive execution merge small dates and split a date
-    holding a large share of the rows into several files.
-    """
-    return df.hint("rebalance", PARTITION)
+
+def _dates(table: PartedTable, rows: DataFrame) -> list[str]:
+    """The parts that ``rows`` fall in; there are no more than the table has dates."""
+    return [r[0] for r in rows.select(table.part_name()).distinct().collect()]
 
 
-def write_fact_table(fact: DataFrame, path: str) -> None:
-    """Replace the whole fact table at ``path``, one folder per sale date."""
-    by_date_files(with_sale_date(fact)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+def write_fact_table(fact: DataFrame, path: str, follows: int | None = None) -> None:
+    """Replace the whole fact table at ``path``."""
+    table, dated = fact_table(fact.sparkSession, path), with_sale_date(fact)
+    table.replace({*table.last.live, *_dates(table, dated)}, dated, follows=follows)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return fact_table(spark, path).read().select(*FACT_COLUMNS)
 
 
-def _empty_date(content: DataFrame, path: str, date: dt.date | None) -> None:
-    """Replace one date's rows by none; a dynamic overwrite leaves dates without new rows as they are."""
-    folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
-    content.where("false").drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={folder}")
+def replace_sales(table: PartedTable, changed: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame, follows: int | None = None) -> None:
+    """Let the priced ``sales`` be all that the fact holds of the changed sales.
+
+    ``changed(sale_id, sale_ts)`` names every changed sale with each time it
+    has or had, ``sales`` their silver rows now in force; sales that left have
+    none.  Both should be stored tables.
+    """
+    dates = _dates(table, with_sale_date(changed.select("sale_ts")))
+    if dates or follows is not None:
+        kept = table.read(dates).join(changed.select("sale_id"), "sale_id", "left_anti")
+        priced = with_sale_date(gold_fact_sales(sales, customers, products))
+        table.replace(dates, kept.select(*FACT_COLUMNS, PARTITION).unionByName(priced), follows=follows)
 
 
 def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new_sales: DataFrame,
@@ -60,38 +63,14 @@ def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new
 
     ``old_sales`` are the silver sales the table already covers, ``new_sales``
     those that arrived since; ``customers`` and ``products`` are the current
-    silver dimensions and ``changed_*`` hold the keys whose rows changed.
-
-    The sales to reprice are staged once, so the scan of ``old_sales`` runs
-    once.  Their distinct sale dates come to the driver: there are at most as
-    many as the table has date partitions, which Spark's file index lists on
-    the driver anyway.  Reading the fact with those dates as a partition
-    filter then touches only the affected date folders.
+    silver dimensions and ``changed_*`` hold the keys whose rows changed.  All
+    rows of a sale are priced together, repeated ones included.
     """
-    ck = changed_customers.select("customer_id").distinct()
-    pk = changed_products.select("product_id").distinct()
-    touched = (old_sales.join(ck, "customer_id", "left_semi")
-               .unionByName(old_sales.join(pk, "product_id", "left_semi")
-                            .join(ck, "customer_id", "left_anti")))
-    recompute_path = f"{staging}/sales"
-    with_sale_date(touched.unionByName(new_sales.select(*old_sales.columns))).write.mode("overwrite").parquet(recompute_path)
-    recompute = spark.read.parquet(recompute_path)
-    dates = [r[0] for r in recompute.select(PARTITION).distinct().collect()]
-    if not dates:
-        return read_fact_table(spark, path)
-    known = [d for d in dates if d is not None]
-    in_dates = F.col(PARTITION).isin(*known) if known else F.lit(False)
-    if None in dates:
-        in_dates = in_dates | F.col(PARTITION).isNull()
-    current = spark.read.parquet(path).where(in_dates)
-    kept = current.join(ck, "customer_id", "left_anti").join(pk, "product_id", "left_anti")
-    repriced = with_sale_date(gold_fact_sales(recompute.drop(PARTITION), customers, products))
-    content_path = f"{staging}/content"
-    by_date_files(kept.select(*FACT_COLUMNS, PARTITION).unionByName(repriced)).write.mode("overwrite") \
-        .partitionBy(PARTITION).parquet(content_path)
-    content = spark.read.schema(current.schema).parquet(content_path)
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
-    filled = {r[0] for r in content.select(PARTITION).distinct().collect()}
-    for date in set(dates) - filled:
-        _empty_date(content, path, date)
+    by_customer = old_sales.join(changed_customers.select("customer_id"), "customer_id", "left_semi")
+    by_product = old_sales.join(changed_products.select("product_id"), "product_id", "left_semi")
+    ids = by_customer.select("sale_id").unionByName(by_product.select("sale_id")).unionByName(new_sales.select("sale_id")).distinct()
+    affected = old_sales.join(ids, "sale_id", "left_semi").select(*old_sales.columns).unionByName(new_sales.select(*old_sales.columns))
+    affected.write.mode("overwrite").parquet(f"{staging}/sales")
+    sales = spark.read.parquet(f"{staging}/sales")
+    replace_sales(fact_table(spark, path), sales.select("sale_id", "sale_ts"), sales, customers, products)
     return read_fact_table(spark, path)

@@ -102,11 +102,14 @@ def _sales_checks() -> list[tuple[str, Column]]:
     ]
 
 
+def passes_silver() -> Column:
+    """Whether a sale line has an id, a positive quantity and a discount in [0, 100]."""
+    return F.coalesce(F.col("sale_id").isNotNull() & (F.col("quantity") > 0) & F.col("discount_percent").between(0, 100), F.lit(False))
+
+
 def silver_sales(bronze: DataFrame) -> DataFrame:
-    """Sale lines with an id, a positive quantity and a discount in [0, 100]."""
-    valid = (F.col("sale_id").isNotNull() & (F.col("quantity") > 0)
-             & F.col("discount_percent").between(0, 100))
-    return bronze.where(valid).select(
+    """The sale lines that pass the silver rules."""
+    return bronze.where(passes_silver()).select(
         "sale_id", "sale_ts", "customer_id", "product_id", "quantity",
         F.col("discount_percent").cast(DecimalType(5, 2)).alias("discount_percent"))
 

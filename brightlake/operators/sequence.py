@@ -20,15 +20,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, TimestampNTZType, TimestampType
 
 
 def value_spread(df: DataFrame, col: str, buckets: int) -> Column | None:
-    """A monotone bucket number of ``col`` splitting its observed range into ``buckets`` ranges."""
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    """A monotone bucket number of ``col`` splitting its observed range into ``buckets`` ranges.
+
+    Instants are split by their microseconds and dates by their days.  Values
+    that are not numbers either, such as texts, are not split: None.
+    """
+    kind = df.schema[col].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        value = F.unix_micros(F.col(col).cast("timestamp"))
+    elif isinstance(kind, DateType):
+        value = F.unix_date(col)
+    elif isinstance(kind, (IntegralType, DecimalType)):
+        value = F.floor(col).cast("decimal(38,0)")
+    else:
+        return None
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
     if lo is None or hi == lo:
         return None
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int")
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    return F.floor((value - F.lit(lo)) / F.lit(width)).cast("int")
 
 
 def _neighbour(df: DataFrame, keys: Sequence[str], seq: Sequence[str], carry: Sequence[str],

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from brightlake.functions.time import utc_date, utc_instant
 from brightlake.operators import cdc
-from brightlake.operators.audit import CONTENT_RANGE, append_new, audit_row, new_run_id, record_run, replayable_run_id
+from brightlake.operators.audit import CONTENT_RANGE, append_new, audit_row, new_run_id, record_run, replace_batch, replayable_run_id
 from brightlake.operators.cdc import EntitySpec
-from brightlake.operators.layout import write_clustered
 from brightlake.operators.sequence import value_spread, values_at_positions
 from brightlake.plans import cdc as feed_jobs
 from brightlake.plans.retail import publish
@@ -160,10 +159,12 @@ def envelope_batch_audit_counts(spark: SparkSession, root: str, target: str | No
 def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out: str) -> dict:
     """Validate, quarantine, deduplicate and apply one entity's events as its configuration says.
 
-    Writes ``<out>/quarantine`` and, for SCD type 1, ``<out>/current``
-    (clustered on the key); for SCD type 2 the events are added to the history
-    at ``<out>/history``, whose open versions are the current rows.  Returns
-    the written tables and the run's figures: rows read and rejected, last
+    For SCD type 1 the events are merged into the state at ``<out>/state``,
+    whose live rows are the current table; for SCD type 2 they are added to
+    the history at ``<out>/history``, whose open versions are the current
+    rows.  Either way the result is the same however events are spread over
+    batches.  Rejected events go to ``<out>/quarantine``, once for each batch.
+    Returns the tables and the run's figures: rows read and rejected, last
     accepted version, rows written.
     """
     if spec.scd_type not in (1, 2):
@@ -179,17 +180,16 @@ def apply_entity(spark: SparkSession, events: DataFrame, spec: EntitySpec, out:
                               F.sum(F.xxhash64(*events.columns) % CONTENT_RANGE).alias("content"))
     valid, _ = cdc.split_valid(observed, spec)
     _, rejected = cdc.split_valid(events, spec)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     tables = {}
     if spec.scd_type == 2:
         written = tables["history"] = cdc.update_history(valid, spec, f"{out}/history")
         tables["current"] = written.where(F.col("_next").isNull()).select(*spec.keys, *spec.payload)
     else:
-        write_clustered(cdc.current_state(valid, spec), spec.keys, f"{out}/current")
-        written = tables["current"] = spark.read.parquet(f"{out}/current")
+        written = tables["current"] = cdc.current_rows(cdc.update_state(valid, spec, f"{out}/state"), spec)
     figures = dict(metrics.get)
     figures["rows_written"] = written.count()
     figures["run_id"] = replayable_run_id(spec.target, figures["rows_read"], figures.pop("content"))
+    replace_batch(rejected, figures["run_id"], f"{out}/quarantine")
     return {**tables, **figures}
 
 

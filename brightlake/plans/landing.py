@@ -40,13 +40,15 @@ def split_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def landing_parse_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the quarantine of unusable landed lines and the valid customer events; return the quarantine."""
+    """Write the quarantine of unusable landed lines and the valid customer events; return the quarantine.
+
+    Both tables are made from all landed lines and replace what an earlier run wrote.
+    """
     allow_repeated_names(spark)
     good, bad = split_landing_lines(read_table(spark, root, "landing_records"))
     out = target or run_folder(spark, "landing_quarantine")
-    quarantine = publish(spark, bad, f"{out}/quarantine")
-    good.write.mode("append").parquet(f"{out}/customer_events")
-    return quarantine
+    good.write.mode("overwrite").parquet(f"{out}/customer_events")
+    return publish(spark, bad, f"{out}/quarantine")
 
 
 # DuckDB reference SQL: strict JSON-object test and typed customer_id, per non-blank line.

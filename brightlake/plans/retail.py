@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brightlake.functions.ordering import pick_greatest
 from brightlake.operators import medallion as m
 from brightlake.operators.keyed_table import apply_batch
+from brightlake.operators.retail_load import CORRECTION_ORDER
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table, stream_table
 from brightlake.streaming.aggregates import stream_late_lines
@@ -175,10 +176,6 @@ def late_sales_by_day(spark: SparkSession, root: str, target: str | None = None)
                              f"{out}/_checkpoint")
 
 
-CORRECTION_ORDER = ["_ingested_at", "_source_file", "quantity", "discount_percent", "sale_ts",
-                    "customer_id", "product_id"]
-
-
 def merge_sale_corrections(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert sale lines keyed by sale_id: the latest arrival (then greater values) wins.
 
@@ -192,8 +189,8 @@ def merge_sale_corrections(existing: DataFrame | None, batch: DataFrame) -> Data
 
 def checkout_corrections_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge sale lines into the keyed bronze sales table, where a later arrival of a sale replaces the earlier one."""
-    return apply_batch(merge_sale_corrections(None, read_table(spark, root, "checkout_lines")), ["sale_id"],
-                       target or run_folder(spark, "checkout_merged"), lambda lines: merge_sale_corrections(None, lines))
+    lines = read_table(spark, root, "checkout_lines").where(F.col("sale_id").isNotNull())
+    return apply_batch(lines, ["sale_id"], target or run_folder(spark, "checkout_merged"), lambda rows: merge_sale_corrections(None, rows))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,17 +1,10 @@
 """Keyed current state (SCD type 1) maintained from a change stream over triggered runs.
 
-Each micro-batch, inside ``foreachBatch``:
-
-1. checks the entity's rules and fails the run before any write, naming the
-   broken rule;
-2. normalizes the batch's changes and merges them with the state of the
-   newest completed batch below it (sequences and tombstones included);
-3. writes the new state to ``<target>/state/batch=<n>`` and the published
-   current table, clustered on the key, to ``<target>/current/batch=<n>``.
-
-A replayed batch (after a crash between the write and the checkpoint commit)
-rewrites its own folders from the same input, so nothing is lost or applied
-twice.  The state read never overlaps the folder being written.
+Each micro-batch, inside ``foreachBatch``, checks the entity's rules, fails
+the run before any write if one is broken, and is merged into the state: the
+winning change of every key, deletes included, in buckets that split as the
+state grows.  A batch rewrites only its own keys' buckets.  A replayed batch
+finds its changes applied and changes nothing.
 """
 
 from __future__ import annotations
@@ -19,39 +12,33 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brightlake.operators.cdc import EntitySpec, apply_scd1, current_rows, split_valid
-from brightlake.operators.layout import write_clustered
+from brightlake.operators.cdc import UPSERT, EntitySpec, split_valid, update_state
+from brightlake.operators.keyed_table import KeyedTable
 from brightlake.operators.quality import expect_or_fail
-from brightlake.streaming.runs import latest_batch, read_batch, read_latest, run_available_now, write_batch
+from brightlake.streaming.runs import run_available_now
 
 
-def apply_change_batch(batch: DataFrame, batch_id: int, spec: EntitySpec, target: str,
-                       rules: Mapping[str, str], seed: DataFrame | None = None) -> None:
-    spark = batch.sparkSession
+def apply_change_batch(batch: DataFrame, spec: EntitySpec, target: str, rules: Mapping[str, str]) -> None:
     batch = batch.persist()
     try:
         if rules:
             expect_or_fail(batch, rules, source=spec.source)
         valid, _ = split_valid(batch, spec)
-        state_root = f"{target}/state"
-        previous = latest_batch(spark, state_root, below=batch_id)
-        state = read_batch(spark, state_root, previous) if previous is not None else seed
-        write_batch(apply_scd1(state, valid, spec), state_root, batch_id)
-        current = current_rows(read_batch(spark, state_root, batch_id), spec)
-        write_clustered(current, spec.keys, f"{target}/current/batch={batch_id}")
+        update_state(valid, spec, target)
     finally:
         batch.unpersist()
 
 
-def stream_current_state(feed: DataFrame, spec: EntitySpec, target: str, checkpoint: str,
-                         rules: Mapping[str, str], seed: DataFrame | None = None) -> None:
+def stream_current_state(feed: DataFrame, spec: EntitySpec, target: str, checkpoint: str, rules: Mapping[str, str]) -> None:
     """Apply everything new in the change stream ``feed`` to the current table at ``target``, then stop."""
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, n: apply_change_batch(df, n, spec, target, rules, seed)))
+              .foreachBatch(lambda df, n: apply_change_batch(df, spec, target, rules)))
     run_available_now(writer)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest published current table of a state target."""
-    return read_latest(spark, f"{target}/current")
+    """The live rows of a state table, or None before its first batch."""
+    table = KeyedTable(spark, target, ())
+    return table.rows().where(F.col("operation") == UPSERT) if table.exists else None

@@ -73,14 +73,15 @@ def test_refresh_rewrites_only_affected_dates(spark, scratch_dir):
                                      "product_id string, unit_price decimal(12,2)")
     path = os.path.join(scratch_dir, "fact_refresh")
     write_fact_table(gold_fact_sales(old, customers, old_products), path)
-    untouched = sorted(glob.glob(os.path.join(path, "sale_date=2025-01-01", "*.parquet")))
+    untouched = sorted(glob.glob(os.path.join(path, "rows", "*", "sale_date=2025-01-01", "*.parquet")))
     changed = spark.createDataFrame([("p2",), ("p9",)], "product_id string")
     no_customers = spark.createDataFrame([], "customer_id string")
     got = refresh_fact_table(spark, path, old, new, customers, products, no_customers, changed,
                              os.path.join(scratch_dir, "fact_refresh_staging"))
+    assert untouched
     full = gold_fact_sales(old.unionByName(new), customers, products)
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(full), key=repr)
-    assert sorted(glob.glob(os.path.join(path, "sale_date=2025-01-01", "*.parquet"))) == untouched
+    assert sorted(glob.glob(os.path.join(path, "rows", "*", "sale_date=2025-01-01", "*.parquet"))) == untouched
     assert read_fact_table(spark, path).where("sale_id = 's3'").count() == 4
 
 

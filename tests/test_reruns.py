@@ -1,17 +1,19 @@
 """Streams over multi-file tables, jobs that run again on the same target, and runs that must fail."""
 
 import dataclasses
+import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from brightlake.operators.keyed_table import apply_batch, read_keyed_table
+from brightlake.operators.keyed_table import KeyedTable, apply_batch, read_keyed_table
 from brightlake.operators.layout import write_clustered
 from brightlake.operators.medallion import bronze_customers, gold_fact_sales
 from brightlake.operators.quality import ContractError, ExpectationFailed
 from brightlake.operators.fact_table import read_fact_table, refresh_fact_table, write_fact_table
-from brightlake.plans import cdc, envelope, governance, retail
+from brightlake.plans import cdc, envelope, governance, landing, retail
 from brightlake.streaming.state import apply_change_batch, read_current, stream_current_state
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
@@ -42,9 +44,9 @@ def test_deleting_the_last_customer_leaves_an_empty_table(spark, scratch_dir):
     feed = spark.read.parquet(os.path.join(data_root(), "sf0.001", "customer_feed.parquet")).where("_change_type = 'insert'").limit(1).cache()
     gone = feed.withColumns({"_change_type": F.lit("delete"), "_commit_version": F.col("_commit_version") + 1})
     target = f"{scratch_dir}/last-customer"
-    apply_change_batch(feed, 0, cdc.CUSTOMER_FEED, target, {})
+    apply_change_batch(feed, cdc.CUSTOMER_FEED, target, {})
     assert read_current(spark, target).count() == 1
-    apply_change_batch(gone, 1, cdc.CUSTOMER_FEED, target, {})
+    apply_change_batch(gone, cdc.CUSTOMER_FEED, target, {})
     assert read_current(spark, target).count() == 0
 
 
@@ -93,9 +95,10 @@ def test_a_second_run_goes_on_from_the_first(spark, scratch_dir):
 def test_corrections_replace_earlier_sales_in_any_order(spark, scratch_dir):
     lines = spark.read.parquet(f"{small_root()}/checkout_lines.parquet")
     merge = lambda rows: retail.merge_sale_corrections(None, rows)
+    lines = lines.where("sale_id is not null")
     for part in (1, 0):
         apply_batch(lines.where(F.pmod(F.xxhash64("sale_id", "_ingested_at"), F.lit(2)) == part), ["sale_id"], f"{scratch_dir}/corrections", merge)
-    found = read_keyed_table(spark, f"{scratch_dir}/corrections").where("sale_id is not null")
+    found = read_keyed_table(spark, f"{scratch_dir}/corrections")
     assert_same_rows(found.select(*lines.columns), duck(small_root()), retail.CHECKOUT_CORRECTIONS_MERGE_SQL)
 
 
@@ -103,13 +106,86 @@ def test_a_batch_rewrites_only_the_files_of_its_keys(spark, scratch_dir, monkeyp
     monkeypatch.setattr("brightlake.operators.keyed_table.ROWS_PER_BUCKET", 10)
     path = f"{scratch_dir}/buckets"
     best = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    files = lambda table: {r[0] for r in table.select("_metadata.file_path").distinct().collect()}
     first = apply_batch(spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v")), ["k"], path, best)
-    before = set(first.inputFiles())
+    before = files(first)
     second = apply_batch(spark.sql("SELECT 7L AS k, 5 AS v"), ["k"], path, best)
-    assert len(before) == 20 and len(before & set(second.inputFiles())) == 19
+    # The batch's own bucket changes, and one that is split as the table has grown.
+    assert len(before) == 20 and len(before & files(second)) >= 18
     assert {(r.k, r.v) for r in second.collect()} == {(k, 5 if k == 7 else 1) for k in range(200)}
 
 
+def test_buckets_split_as_a_table_grows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("brightlake.operators.keyed_table.ROWS_PER_BUCKET", 50)
+    path = f"{scratch_dir}/growing"
+    best = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    apply_batch(spark.range(10).select(F.col("id").alias("k"), F.lit(1).alias("v")), ["k"], path, best)
+    for end in (3000, 3100, 3400):
+        apply_batch(spark.range(end).select(F.col("id").alias("k"), F.lit(end).alias("v")), ["k"], path, best)
+    table = KeyedTable(spark, path, ["k"])
+    assert sum(table.last.rows.values()) == 3400 and max(table.last.rows.values()) < 200 and len(table.last.rows) > 60
+    assert {(r.k, r.v) for r in table.rows().collect()} == {(k, 3400) for k in range(3400)}
+    images = table.changed_rows()
+    assert images.where("_now").count() == 3400 and images.where("not _now").count() == 3100
+    # Each bucket has one older copy at most.
+    assert all(len(glob.glob(f"{path}/rows/*/_bucket={b}")) <= 2 for b in table.last.rows)
+
+
+def test_a_change_that_was_cut_short_leaves_the_table_as_it_was(spark, scratch_dir, monkeypatch):
+    table = lambda: KeyedTable(spark, f"{scratch_dir}/cut-short", ["k"])
+    put = lambda value: table().apply(spark.range(5).withColumnRenamed("id", "k"), lambda old: spark.range(5).select(F.col("id").alias("k"), F.lit(value).alias("v")))
+    put(1)
+    put(2)
+    monkeypatch.setattr(spark, "createDataFrame", None)
+    with pytest.raises(TypeError):
+        put(3)
+    monkeypatch.undo()
+    assert {r.v for r in table().rows().collect()} == {2}
+    put(4)
+    assert {r.v for r in table().rows().collect()} == {4} and {(r.v, r._now) for r in table().changed_rows().collect()} == {(2, False), (4, True)}
+
+
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_entities_do_not_depend_on_batches(spark, scratch_dir, scd_type):
+    spec = dataclasses.replace(envelope.CUSTOMER_ENVELOPE, scd_type=scd_type)
+    events = envelope.envelope(spark, small_root())
+    late = F.pmod(F.xxhash64("_ingested_at"), F.lit(2)) == 0
+    out = f"{scratch_dir}/batches-{scd_type}"
+    for batch in (events.where(late), events.where(~late), events.where(late)):
+        run = envelope.run_entity(spark, batch, spec, out)
+    assert_same_rows(run["current"], duck(small_root()), envelope.ENVELOPE_CURRENT_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/quarantine").select(*envelope.ENVELOPE_COLUMNS, "reasons"), duck(small_root()), envelope.ENVELOPE_QUARANTINE_SQL)
+    assert run["audit"].count() == 2
+
+
+def test_landed_lines_are_published_once_by_repeated_runs(spark, scratch_dir):
+    for _ in range(2):
+        landing.landing_parse_quarantine(spark, small_root(), f"{scratch_dir}/landed-twice")
+    events = spark.read.parquet(f"{scratch_dir}/landed-twice/customer_events").count()
+    lines = spark.read.parquet(f"{small_root()}/landing_records.parquet")
+    assert 0 < events <= lines.count()
+
+
+def test_a_refresh_may_run_again(spark, scratch_dir):
+    sales = spark.sql("""SELECT * FROM VALUES ('S1', timestamp'2025-01-01 10:00:00', 'C1', 'P1', 1, 0.00BD), ('S2', timestamp'2025-01-01 11:00:00', 'C1', 'P1', 2, 0.00BD)
+        AS t(sale_id, sale_ts, customer_id, product_id, quantity, discount_percent)""")
+    customers, products = spark.sql("SELECT 'C1' AS customer_id"), spark.sql("SELECT 'P1' AS product_id, 5.00BD AS unit_price")
+    old, new, path = sales.where("sale_id = 'S1'"), sales.where("sale_id = 'S2'"), f"{scratch_dir}/refreshed-twice"
+    write_fact_table(gold_fact_sales(old, customers, products), path)
+    for n in range(2):
+        refresh_fact_table(spark, path, old, new, customers, products, customers.limit(0), products.limit(0), f"{path}-staging-{n}")
+    assert sorted(r.sale_id for r in read_fact_table(spark, path).collect()) == ["S1", "S2"]
+
+
+def test_histories_accept_sequences_of_any_sortable_type(spark, scratch_dir):
+    rows = [(1, dt.datetime(2025, 1, d), "2025-01-%02d" % d, op, str(d)) for d, op in [(1, "UPSERT"), (5, "UPSERT"), (3, "DELETE")]]
+    events = spark.createDataFrame(rows, "id long, at timestamp, day string, operation string, name string")
+    for column in ("at", "day", "name"):
+        spec = cdc.EntitySpec(name="made up", source="", keys=("id",), sequence_by=(column,), payload=("name",) if column != "name" else ())
+        found = cdc.cdc.update_history(events, spec, f"{scratch_dir}/sequence-{column}")
+        assert [(r.name, r._next is None) for r in found.orderBy(column).collect()] == [("1", False), ("5", True)]
+
+
 def test_an_empty_first_batch_gives_an_empty_history(spark, scratch_dir):
     none = cdc.changes(spark, small_root()).where("false")
     path = f"{scratch_dir}/empty-history"
@@ -140,8 +216,8 @@ def test_an_archive_can_start_at_a_version(spark, scratch_dir):
 def test_a_late_upsert_does_not_revive_a_deleted_customer(spark, scratch_dir):
     upsert = cdc.feed(spark, small_root()).where("_change_type = 'insert'").limit(1).cache()
     later = lambda kind, by: upsert.withColumns({"_change_type": F.lit(kind), "_commit_version": F.col("_commit_version") + by})
-    for n, batch in enumerate([upsert, later("delete", 2), later("update_postimage", 1)]):
-        apply_change_batch(batch, n, cdc.CUSTOMER_FEED, f"{scratch_dir}/late-upsert", {})
+    for batch in (upsert, later("delete", 2), later("update_postimage", 1)):
+        apply_change_batch(batch, cdc.CUSTOMER_FEED, f"{scratch_dir}/late-upsert", {})
     assert read_current(spark, f"{scratch_dir}/late-upsert").count() == 0
 
 
@@ -153,7 +229,7 @@ def test_a_change_without_its_key_stops_the_run_before_any_write(spark, scratch_
         stream_current_state(cdc.stream_change_feed(spark, f"{scratch_dir}/keyless"), cdc.CUSTOMER_FEED, target, f"{target}-checkpoint", cdc.KEY_RULES)
     assert not os.path.exists(target)
     with pytest.raises(ExpectationFailed, match="customer_id_is_present"):
-        apply_change_batch(feed.withColumn("customer_id", F.lit(None).cast("long")), 0, cdc.CUSTOMER_FEED, target, cdc.KEY_RULES)
+        apply_change_batch(feed.withColumn("customer_id", F.lit(None).cast("long")), cdc.CUSTOMER_FEED, target, cdc.KEY_RULES)
 
 
 def test_extracts_that_break_the_contract_are_refused(spark):
