@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brightlake.operators import cdc
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import files_for, write_clustered
+from brightlake.operators.movement import daily_movement
 from brightlake.operators.quality import rule_report
 from brightlake.operators.sequence import value_spread, values_at_positions
 from brightlake.plans.retail import publish
@@ -24,6 +25,7 @@ from brightlake.session import run_folder
 from brightlake.sources.tables import read_table, stream_table
 from brightlake.streaming.append import archive_changes, read_archive
 from brightlake.streaming.state import read_current, stream_current_state
+from brightlake.streaming.subscriptions import FROM_THE_FIRST, VersionExpired, check_retained, consume, start_of, version_at
 
 FEED_COLUMNS = ["customer_id", "customer_name", "country_code", "status", "updated_at", "_change_type",
                 "_commit_version", "_commit_timestamp"]
@@ -43,10 +45,6 @@ KEY_RULES = {"customer_id_is_present": "customer_id IS NOT NULL"}
 RETENTION_DAYS = 7
 
 
-class VersionExpired(RuntimeError):
-    """The requested start version is older than what the feed still retains."""
-
-
 def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "customer_feed")
 
@@ -110,10 +108,11 @@ def retained_change_window(spark: SparkSession, root: str) -> DataFrame:
 
 def read_change_feed(feed_df: DataFrame, start: int, earliest_retained: int) -> DataFrame:
     """Change rows from ``start`` on; fails when ``start`` is older than the earliest retained version."""
-    if start < earliest_retained:
-        raise VersionExpired(
-            f"change feed starting at version {start} is gone: earliest retained version is {earliest_retained}")
-    return feed_df.where(F.col("_commit_version") >= start)
+    return feed_df.where(F.col("_commit_version") >= check_retained(start, earliest_retained))
+
+
+def earliest_version(spark: SparkSession, root: str) -> int | None:
+    return feed(spark, root).agg(F.min("_commit_version")).first()[0]
 
 
 def change_feed_from_version(spark: SparkSession, root: str) -> DataFrame:
@@ -299,12 +298,35 @@ def customer_cdc_current_state(spark: SparkSession, root: str, target: str | Non
 def customer_change_archive(spark: SparkSession, root: str, target: str | None = None, start: int | None = None) -> DataFrame:
     """Every change row landed unchanged in an append-only archive partitioned by commit date.
 
-    ``start`` is the first commit version to archive.  A run on an existing
-    ``target`` goes on where the last one stopped.
+    ``start`` is the first commit version to archive; it counts on the first
+    run only.  A run on an existing ``target`` goes on where the last one stopped.
     """
     out = target or run_folder(spark, "customer_changes")
-    archive_changes(stream_change_feed(spark, root, start), f"{out}/table", f"{out}/_checkpoint")
-    return read_archive(spark, f"{out}/table", FEED_COLUMNS)
+    first = start_of(spark, out, lambda: FROM_THE_FIRST if start is None else check_retained(start, earliest_version(spark, root)))
+    archive_changes(stream_table(spark, root, "customer_feed").where(F.col("_commit_version") >= first), out)
+    return read_archive(spark, out, FEED_COLUMNS)
+
+
+def change_stream_subscribe(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What two consumers of the change stream have received, one that starts at the median version and one 72 hours before the newest commit.
+
+    A run on an existing ``target`` adds what is new for each.
+    """
+    out, rows = target or run_folder(spark, "change_consumers"), feed(spark, root)
+
+    def three_days_back() -> int:
+        return version_at(rows, rows.agg(F.max("_commit_timestamp") - F.expr("INTERVAL 72 HOURS")).first()[0])
+
+    received = []
+    for name, start in (("by_version", lambda: median_version(rows)), ("by_time", three_days_back)):
+        table = consume(stream_table(spark, root, "customer_feed"), f"{out}/{name}", lambda: check_retained(start(), earliest_version(spark, root)))
+        received.append(table.select(F.lit(name).alias("consumer"), *FEED_COLUMNS))
+    return received[0].unionByName(received[1])
+
+
+def gold_customer_movement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Daily customer numbers by country, written as the gold snapshot table."""
+    return publish(spark, daily_movement(changes(spark, root), CUSTOMER_FEED, "country_code", "_commit_timestamp"), target or run_folder(spark, "customer_movement"))
 
 
 def clustered_current_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -520,3 +542,33 @@ FROM g"""
 
 CUSTOMER_CHANGE_ARCHIVE_SQL = """
 SELECT *, (_commit_timestamp AT TIME ZONE 'UTC')::DATE AS commit_date FROM customer_feed"""
+
+CHANGE_STREAM_SUBSCRIBE_SQL = f"""WITH {_VERSIONS},
+starts AS (
+  SELECT 'by_version' AS consumer, v AS start FROM versions WHERE pos = (n + 1) // 2
+  UNION ALL SELECT 'by_time', min(_commit_version) FROM customer_feed
+   WHERE _commit_timestamp >= (SELECT max(_commit_timestamp) - INTERVAL 72 HOURS FROM customer_feed))
+SELECT consumer, f.* FROM starts JOIN customer_feed f ON f._commit_version >= start"""
+
+# Each date's full state is built anew here; the job itself never does that.
+GOLD_CUSTOMER_MOVEMENT_SQL = f"""WITH {_NORMALIZED},
+dated AS (SELECT *, (_commit_timestamp AT TIME ZONE 'UTC')::DATE AS day FROM normalized),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS previous FROM (SELECT DISTINCT day FROM dated)),
+states AS (
+  SELECT day, customer_id, country_code FROM (
+    SELECT days.day, d.* EXCLUDE (day), row_number() OVER (PARTITION BY days.day, customer_id ORDER BY _commit_version DESC,
+           _commit_timestamp DESC, {_WINNER_ORDER}) AS rn
+    FROM days JOIN dated d ON d.day <= days.day)
+  WHERE rn = 1 AND operation = 'UPSERT'),
+pairs AS (
+  SELECT coalesce(n.day, o.next) AS day, n.customer_id AS now, o.customer_id AS old, n.country_code AS country, o.country_code AS old_country
+  FROM (SELECT s.*, days.previous FROM states s JOIN days USING (day)) n
+  FULL JOIN (SELECT s.*, days.day AS next FROM states s JOIN days ON days.previous = s.day) o ON o.next = n.day AND o.customer_id = n.customer_id),
+counted AS (
+  SELECT day, country, 1 AS customers, (old IS NULL)::INT AS joined, 0 AS lost,
+         (old IS NOT NULL AND country IS DISTINCT FROM old_country)::INT AS moved_in, 0 AS moved_out FROM pairs WHERE now IS NOT NULL
+  UNION ALL
+  SELECT day, old_country, 0, 0, (now IS NULL)::INT, 0, (now IS NOT NULL AND country IS DISTINCT FROM old_country)::INT FROM pairs WHERE old IS NOT NULL)
+SELECT day AS snapshot_date, country AS country_code, sum(customers)::BIGINT AS customers, sum(joined)::BIGINT AS joined, sum(lost)::BIGINT AS lost,
+       sum(moved_in)::BIGINT AS moved_in, sum(moved_out)::BIGINT AS moved_out
+FROM counted GROUP BY ALL HAVING sum(customers) + sum(joined) + sum(lost) + sum(moved_in) + sum(moved_out) > 0"""

@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.functions.json_lines import allow_repeated_names, is_blank, json_object
+from brightlake.operators.drift import field_drift
 from brightlake.plans.retail import publish
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table
 from brightlake.streaming.landing import parsed_fields
 
+# What landed customer records may hold: field -> JSON types.
+CUSTOMER_FIELDS = {"customer_id": ["number"], "name": ["string", "null"], "country_code": ["string", "null"], "status": ["string", "null"]}
+
 QUARANTINE_COLUMNS = ["file_path", "line_number", "raw_text", "reasons"]
 
 
@@ -51,6 +55,11 @@ def landing_parse_quarantine(spark: SparkSession, root: str, target: str | None
     return publish(spark, bad, f"{out}/quarantine")
 
 
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """New, missing and wrongly typed fields of the landed customer records, with extent and first arrival."""
+    return field_drift(read_table(spark, root, "landing_records"), CUSTOMER_FIELDS)
+
+
 # DuckDB reference SQL: strict JSON-object test and typed customer_id, per non-blank line.
 LANDING_PARSE_QUARANTINE_SQL = """
 WITH lines AS (
@@ -66,3 +75,25 @@ WITH lines AS (
 )
 SELECT file_path, line_number, raw_text, reasons FROM checked WHERE reasons IS NOT NULL
 """
+
+LANDING_SCHEMA_DRIFT_SQL = """
+WITH objects AS (
+  SELECT file_path, line_number, arrived_at, raw_text FROM landing_records
+  WHERE CASE WHEN json_valid(raw_text) THEN json_type(raw_text) = 'OBJECT' ELSE false END),
+expected AS (SELECT unnest(['customer_id', 'name', 'country_code', 'status']) AS field),
+found AS (
+  SELECT file_path, line_number, arrived_at, e.key AS field,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+                     WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type
+  FROM objects, json_each(raw_text) e),
+everything AS (
+  SELECT file_path, arrived_at, field, value_type FROM found
+  UNION ALL
+  SELECT o.file_path, o.arrived_at, x.field, 'absent' FROM objects o, expected x
+  WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.file_path = o.file_path AND f.line_number = o.line_number AND f.field = x.field))
+SELECT field, value_type,
+       CASE WHEN value_type = 'absent' THEN 'missing_field' WHEN field NOT IN (SELECT field FROM expected) THEN 'new_field'
+            WHEN field = 'customer_id' AND value_type <> 'number' OR field <> 'customer_id' AND value_type NOT IN ('string', 'null') THEN 'wrong_type'
+            ELSE 'expected' END AS finding,
+       count(*)::BIGINT AS lines, count(DISTINCT file_path)::BIGINT AS files, min(arrived_at) AS first_arrived
+FROM everything GROUP BY ALL"""

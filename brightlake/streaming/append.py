@@ -1,8 +1,10 @@
 """Checkpointed append-only copies: table to table and change-feed archive.
 
-The Parquet file sink records committed files in its own log, so a restart
-after a crash neither drops nor repeats rows, and a run with no new input
-appends nothing.  Only valid for append-only sources.
+A restart after a crash neither drops nor repeats rows, and a run with no new
+input appends nothing.  Table copies use the Parquet file sink, which records
+committed files in its own log.  The archive writes each batch to a folder of
+its own, which a replayed batch replaces, and can be completed by other jobs.
+Only valid for append-only sources.
 """
 
 from __future__ import annotations
@@ -25,11 +27,24 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str, partition_by:
     run_available_now(writer, target)
 
 
-def archive_changes(feed: DataFrame, target: str, checkpoint: str) -> None:
-    """Land every change row unchanged (pre-images too) partitioned by UTC commit date."""
-    append_stream(feed.withColumn("commit_date", utc_date("_commit_timestamp")), target, checkpoint,
-                  partition_by=["commit_date"])
+def write_changes(rows: DataFrame, target: str, load: str) -> None:
+    """Add change ``rows`` to the archive at ``target``, by UTC commit date, in a folder that the same load replaces if repeated.
+
+    Each date goes to one task, or to several if it is large, so that a load leaves few files.
+    """
+    dated = rows.withColumn("commit_date", utc_date("_commit_timestamp"))
+    dated.hint("rebalance", "commit_date").write.mode("overwrite").partitionBy("commit_date").parquet(f"{target}/table/load={load}")
+
+
+def archive_changes(feed: DataFrame, target: str) -> None:
+    """Land every change row of the stream unchanged, pre-images too, in the archive at ``target``, then stop."""
+    def write(batch: DataFrame, number: int) -> None:
+        # The id belongs to the checkpoint: a stream that starts anew never replaces what an earlier one wrote.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_changes(batch, target, f"{stream}-{number}")
+
+    run_available_now(feed.writeStream.option("checkpointLocation", f"{target}/checkpoint").foreachBatch(write))
 
 
 def read_archive(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns, F.col("commit_date").cast("date"))
+    return spark.read.parquet(f"{target}/table").select(*columns, F.col("commit_date").cast("date"))

@@ -27,6 +27,8 @@ CASES = [
     (cdc.customer_state_as_of_version, cdc.CUSTOMER_STATE_AS_OF_VERSION_SQL),
     (cdc.customer_update_diffs, cdc.CUSTOMER_UPDATE_DIFFS_SQL),
     (cdc.customer_change_archive, cdc.CUSTOMER_CHANGE_ARCHIVE_SQL),
+    (cdc.change_stream_subscribe, cdc.CHANGE_STREAM_SUBSCRIBE_SQL),
+    (cdc.gold_customer_movement, cdc.GOLD_CUSTOMER_MOVEMENT_SQL),
 ]
 
 

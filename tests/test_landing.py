@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brightlake.functions.json_lines import allow_repeated_names, is_blank, json_object
+from brightlake.operators.drift import field_drift
 from brightlake.plans import landing
 from brightlake.streaming.landing import ingest_landing_files, parsed_fields, rows_per_source_file
 from tests.conftest import data_root
@@ -94,3 +95,19 @@ def test_each_file_is_loaded_once_across_runs(spark, scratch_dir):
     broken = events.where(F.col("_source_file") == "b/two.json").orderBy("customer_id").collect()
     assert [r.customer_id for r in broken] == [None, None, 3]
     assert events.columns == ["customer_id", "name", "country_code", "status", "_source_file", "_ingested_at"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_drift_matches_reference_sql(spark, folder):
+    root = os.path.join(data_root(), folder)
+    assert_same_rows(landing.landing_schema_drift(spark, root), duck(root), landing.LANDING_SCHEMA_DRIFT_SQL)
+
+
+def test_drift_finds_fields_under_any_name_and_type(spark):
+    # Made-up records: escaped and repeated names, every JSON type, and lines that are no objects.
+    lines = ['{"id": 1, "n\\u0061me": "x"}', ' { "name" : null , "id":"1", "id": 2.5e3}', '{"id": null, "tags": [1], "more": {"id": 1}, "ok": true, "": -0.1}', '{"id": 1} x', "[1]", "", None]
+    records = spark.createDataFrame([(t, f"f{i % 2}", i) for i, t in enumerate(lines)], "raw_text string, file_path string, arrived_at int")
+    found = {tuple(r) for r in field_drift(records, {"id": ["number"], "name": ["string", "null"]}).collect()}
+    assert found == {("id", "number", "expected", 2, 2, 0), ("id", "null", "wrong_type", 1, 1, 2), ("name", "string", "expected", 1, 1, 0), ("name", "null", "expected", 1, 1, 1),
+                     ("name", "absent", "missing_field", 1, 1, 2), ("tags", "array", "new_field", 1, 1, 2), ("more", "object", "new_field", 1, 1, 2),
+                     ("ok", "boolean", "new_field", 1, 1, 2), ("", "number", "new_field", 1, 1, 2)}

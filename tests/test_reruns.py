@@ -14,6 +14,9 @@ from brightlake.operators.medallion import bronze_customers, gold_fact_sales
 from brightlake.operators.quality import ContractError, ExpectationFailed
 from brightlake.operators.fact_table import read_fact_table, refresh_fact_table, write_fact_table
 from brightlake.plans import cdc, envelope, governance, landing, retail
+from brightlake.streaming import subscriptions
+from brightlake.streaming.append import write_changes
+from brightlake.streaming.recovery import recover_archive
 from brightlake.streaming.state import apply_change_batch, read_current, stream_current_state
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
@@ -210,7 +213,67 @@ def test_an_archive_can_start_at_a_version(spark, scratch_dir):
     found = cdc.customer_change_archive(spark, small_root(), f"{scratch_dir}/late-archive", start)
     assert found.count() == feed.where(F.col("_commit_version") >= start).count()
     with pytest.raises(cdc.VersionExpired):
-        cdc.stream_change_feed(spark, small_root(), feed.agg(F.min("_commit_version")).first()[0] - 1)
+        cdc.customer_change_archive(spark, small_root(), f"{scratch_dir}/too-early", feed.agg(F.min("_commit_version")).first()[0] - 1)
+    assert not os.path.exists(f"{scratch_dir}/too-early")
+
+
+@pytest.fixture
+def growing_feed(spark, scratch_dir, request):
+    """A change feed in a folder of its own, and a way to let further versions arrive."""
+    rows, root = cdc.feed(spark, small_root()), f"{scratch_dir}/{request.node.name}"
+    ends = cdc.values_at_positions(rows, "_commit_version", lambda n: [n // 2, n])
+
+    def arrive(number):
+        low = 0 if number == 0 else ends[number - 1] + 1
+        rows.where(F.col("_commit_version").between(low, ends[number])).write.mode("append").parquet(f"{root}/customer_feed.parquet")
+        return rows.where(F.col("_commit_version") <= ends[number])
+
+    arrive(0)
+    return root, arrive, ends
+
+
+def test_a_consumer_keeps_its_own_start_and_progress(spark, growing_feed):
+    root, arrive, ends = growing_feed
+    out = f"{root}/out"
+    first = cdc.change_stream_subscribe(spark, root, out)
+    starts = {name: spark.read.parquet(f"{out}/{name}/start").first()[0] for name in ("by_version", "by_time")}
+    seen = {r.consumer: r["count"] for r in first.groupBy("consumer").count().collect()}
+    everything = arrive(1)
+    again = {r.consumer: r["count"] for r in cdc.change_stream_subscribe(spark, root, out).groupBy("consumer").count().collect()}
+    for name, start in starts.items():
+        assert again[name] == everything.where(F.col("_commit_version") >= start).count() > seen[name]
+    # The first start has expired by now, which only a new consumer minds.
+    newest = cdc.stream_table(spark, root, "customer_feed")
+    assert subscriptions.consume(newest, f"{out}/by_version", lambda: cdc.check_retained(0, ends[1])).count() == again["by_version"]
+    with pytest.raises(cdc.VersionExpired):
+        subscriptions.consume(newest, f"{out}/new", lambda: cdc.check_retained(0, ends[1]))
+
+
+def test_a_recovered_archive_goes_on_where_the_feed_does(spark, growing_feed):
+    root, arrive, ends = growing_feed
+    feed, out = cdc.feed(spark, root).cache(), f"{root}/archive"
+    # Made up for the test: an archive without the feed's newest version, whose rows all come twice.
+    write_changes(feed.where(F.col("_commit_version") < ends[0]), out, "before")
+    twice = feed.unionByName(feed.where(F.col("_commit_version") == ends[0]))
+    assert recover_archive(twice, out) == twice.count() - feed.where(F.col("_commit_version") < ends[0]).count()
+    assert recover_archive(twice, out) == 0
+    everything = arrive(1)
+    found = cdc.customer_change_archive(spark, root, out)
+    assert found.count() == everything.count() + twice.count() - feed.count()
+    assert found.select(*feed.columns).exceptAll(everything.unionByName(twice)).count() == 0
+    with pytest.raises(cdc.VersionExpired):
+        recover_archive(feed.limit(3).withColumn("_commit_version", F.lit(ends[1] + 5)), out)
+
+
+def test_movement_balances_from_day_to_day(spark):
+    found = cdc.gold_customer_movement(spark, os.path.join(data_root(), "odd")).collect()
+    days, rows = sorted({r.snapshot_date for r in found}), {(r.snapshot_date, r.country_code): r for r in found}
+    for country in {r.country_code for r in found}:
+        before = 0
+        for day in days:
+            r = rows.get((day, country))
+            assert (r.customers if r else 0) == before + (r.joined - r.lost + r.moved_in - r.moved_out if r else 0)
+            before = r.customers if r else 0
 
 
 def test_a_late_upsert_does_not_revive_a_deleted_customer(spark, scratch_dir):
