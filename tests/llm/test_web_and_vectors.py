@@ -1,6 +1,7 @@
 """Archives, page texts and vector searches over small invented tables."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ ARTICLE_TEXT = "An article's first paragraph, long enough to count. And its seco
     f'<div class="widget"><article>{ARTICLE}</article></div><div id="comments"><article><p>{"A made-up comment. " * 40}</p></article></div>',
     f'<div class="sidebar"><main>{ARTICLE}</main></div><div class="cookie-notice"><p>{"We use cookies. " * 40}</p></div>'])
 def test_wrappers_around_the_page_stay_open(page):
-    assert " ".join(b.text for b in html_text.blocks_of(f"<body>{page}</body>")) == ARTICLE_TEXT
+    assert " ".join(b.text for b in html_text.read_page(f"<body>{page}</body>").blocks) == ARTICLE_TEXT
 
 
 def test_one_long_page_does_not_choose_for_its_host(spark):
@@ -63,7 +64,7 @@ def test_one_long_page_does_not_choose_for_its_host(spark):
     glossary = f'<div class="page"><ul>{"<li>A word and what it means.</li>" * 2000}</ul></div>'
     rows = [(i, f"http://host/{i}", glossary if i == 0 else normal) for i in range(12)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    assert html_text.host_paths(pages.select(F.lit("host").alias("host"), "html")).collect() == [("host", "div.page")]
+    assert html_text.host_paths(pages.select(F.lit("host").alias("host"), "html")).collect() == [("host", "div.page", [], [])]
     assert {r.text for r in html_text.extract(pages).where("page_id > 0").collect()} == {f"{ARTICLE_TEXT} One item"}
     assert html_text.main_text(normal, "div.page>ul") == f"{ARTICLE_TEXT} One item"
 
@@ -79,6 +80,30 @@ def test_articles_in_several_containers_stay_whole():
     assert found.endswith("Source")
 
 
+def test_a_host_agrees_on_what_meaningless_names_hold(spark):
+    # Made-up pages whose class names say nothing: a menu, a notice, the article with a title of its own, comments and teasers.
+    def page(i):
+        words = [f"Word{i}x{j} and more of it." for j in range(8)]
+        comments = "".join(f'<div class="k{n}"><p>Reader {i} and {n} says {"a lot " * 30}</p></div>' for n in range(i % 4))
+        return (f'<body><div class="a"><ul><li><a href="/{i}">Link {i}</a></li><li><a href="/all">Every page</a></li></ul></div><div class="b">We store data about you.</div>'
+                f'<div class="c"><article><header><h1>Title {i}</h1></header><p>{words[0]}</p><div class="d"><p>{words[1]}</p></div><div class="b">Subscribe to hear more.</div>'
+                f'<p>{words[2]}</p></article></div><div class="e">{comments}</div></body>'), f"Title {i} {words[0]} {words[1]} {words[2]}"
+    rows = [(i, f"http://host/{i}", page(i)[0]) for i in range(12)]
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: page(i)[1] for i in range(12)}
+    assert "We store" in html_text.main_text(rows[3][2]) and "Reader 3" in html_text.main_text(rows[3][2])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div>" * 100_000 + "<p>Deep down</p>", "Deep down"), ("<div class='comment'>" * 50_000 + "<p>Deep down", "Deep down"), ("<a " * 200_000, "<a " * 199_999 + "<a"),
+    ("<p>x</b>" + "</i></div></table>" * 50_000, "x"), ('<div class=x">One</div><p title="a>b">two</p><p a=">three', 'One two three'), ("<" * 100_000, "<" * 100_000),
+    ('<div class="post"><p>Text of the article.</p></div><div class="discussion"><p>Made-up comment.</p></div>', "Text of the article."), (None, ""), ("", "")])
+def test_odd_markup_is_read_in_proportion_to_its_length(page, text):
+    started = time.process_time()
+    assert html_text.main_text(page) == text
+    assert time.process_time() - started < 10
+
+
 def test_pages_may_have_columns_of_any_name(spark):
     rows = spark.createDataFrame([(1, "http://host/1", PAGE % 1, "a", "b", "c")], "page_id long, url string, html string, path string, host string, page_host string")
     assert html_text.extract(rows).collect() == [(1, "http://host/1", "a", "b", "c", TEXT, len(TEXT))]
