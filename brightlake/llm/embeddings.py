@@ -74,6 +74,13 @@ class Grid:
         first, second = self.distances(vectors)
         return first.argmin(axis=1) * len(self.books[1]) + second.argmin(axis=1)
 
+    def misses(self, vectors: np.ndarray, row: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each pair of a row of ``vectors`` and a cell, whether a search for that vector leaves the cell out."""
+        first, second = self.distances(vectors)
+        limit = first.min(axis=1) + second.min(axis=1) + self.margin
+        own, other = np.divmod(cells, len(self.books[1]))
+        return second[row, other] > limit[row] - first[row, own]
+
     def visits(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The cells that a search for each vector visits, nearest first."""
         found = []
@@ -141,25 +148,30 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     keys = [F.col("label"), F.size("embedding").alias("dims"), "cell"]
     stored = packed(staged(keyed.mapInArrow(place(False), schema).select(*keys, "first", "copies", "embedding"), "vector-cells"),
                     ["label", "dims", "cell"], ["first", "copies", "embedding"], BLOCK_ROWS)
-    visits = packed(staged(keyed.mapInArrow(place(True), schema).select(*keys, "first", "embedding"), "vector-visits"),
-                    ["label", "dims", "cell"], ["first", "embedding"], BLOCK_ROWS)
+    visits = packed(staged(keyed.mapInArrow(place(True), schema).select(*keys, "first", "copies", "embedding"), "vector-visits"),
+                    ["label", "dims", "cell"], ["first", "copies", "embedding"], BLOCK_ROWS)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns):
-                ids, copies, embedding, asked, query = map(array_of, row)
-                at, hit = np.nonzero(_unit(query) @ _unit(embedding).T >= threshold)
+                ids, copies, embedding, asked, asked_copies, query = map(array_of, row)
+                embedding, query = _unit(embedding), _unit(query)
+                at, hit = np.nonzero(query @ embedding.T >= threshold)
                 other = asked[at] != ids[hit]
                 at, hit = at[other], hit[other]
                 links = np.bincount(at, weights=copies[hit], minlength=len(asked)).astype(np.int64)
+                # A vector whose own search would miss the one that found it gets the link from here.
+                grid = grids[query.shape[1]]
+                missed = grid.misses(embedding, hit, grid.home(query)[at])
+                back = np.bincount(hit[missed], weights=asked_copies[at[missed]], minlength=len(ids)).astype(np.int64)
                 own, theirs = _joined(at, hit, asked, ids)
                 found, met = np.unique(at), np.unique(hit)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in ((asked[found], ids[met]), (own[found], theirs[met]), (links[found], np.zeros(len(met), np.int64)))],
+                    [pa.array(np.concatenate(x)) for x in ((asked[found], ids[met]), (own[found], theirs[met]), (links[found], back[met]))],
                     ["src", "dst", "links"])
 
-    pairs = stored.drop("block").join(visits.select("label", "dims", "cell", F.col("first").alias("asked"), F.col("embedding").alias("query")), ["label", "dims", "cell"])
-    found = staged(pairs.select("first", "copies", "embedding", "asked", "query").mapInArrow(verify, "src long, dst long, links long"), "vector-links")
+    pairs = stored.drop("block").join(visits.select("label", "dims", "cell", F.col("first").alias("asked"), F.col("copies").alias("asked_copies"), F.col("embedding").alias("query")), ["label", "dims", "cell"])
+    found = staged(pairs.select("first", "copies", "embedding", "asked", "asked_copies", "query").mapInArrow(verify, "src long, dst long, links long"), "vector-links")
     links = found.groupBy(F.col("src").alias("first")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("src", "dst")).withColumnRenamed("node", "first")
     told = staged(single.join(links, "first", "left").join(groups, "first", "left").select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.llm.staging import staged
-from brightlake.llm.vectors import array_of, is_usable, packed
+from brightlake.llm.vectors import array_of, is_usable, packed, whole_numbers, whole_products
 from brightlake.sources.tables import read_table
 
 PIVOTS = 32
@@ -39,11 +39,11 @@ def best_of_block(query: np.ndarray, own: int, to_query: np.ndarray, vectors: np
     bound = (query @ query + squares - np.abs(to_vectors - to_query).max(axis=1) ** 2) / 2
     bound += 1e-6 * (1 + query @ query + squares)
     order = np.argsort(-bound)
-    kept, scores, at = np.zeros(0, np.int64), np.zeros(0), 0
+    kept, scores, at = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     while at < len(order) and (len(scores) < k or bound[order[at]] >= scores[-1]):
         rows = order[at:at + EVALUATED_AT_ONCE]
         rows = rows[ids[rows] != own]
-        kept, scores = np.append(kept, ids[rows]), np.append(scores, vectors[rows] @ query)
+        kept, scores = np.append(kept, ids[rows]), np.append(scores, whole_products(vectors[rows], query))
         best = np.lexsort((kept, -scores))[:k]
         kept, scores, at = kept[best], scores[best], at + EVALUATED_AT_ONCE
     return kept, scores
@@ -54,6 +54,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Vectors are compared with those of the same length.  Rows with a null id
     or vector take no part, and a query id given several times counts once.
+    Scores beyond 64 bits become the nearest 64-bit number.
     """
     stored = staged(candidates.where("vec_id is not null and vector is not null").select("vec_id", "vector", F.size("vector").alias("dims")), "top-k-vectors")
     chosen = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()
@@ -87,7 +88,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                          for q, own, to_q in zip(queries_, query_ids, distances(queries_))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, [len(x) for x, _ in found])), pa.array(np.concatenate([x for x, _ in found])),
-                     pa.array(np.concatenate([x for _, x in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                     pa.array(np.concatenate([x for _, x in found]))], ["query_id", "vec_id", "score"])
 
     found = (measured.join(sent, ["dims", "block"]).select("vec_id", "vector", "pivot_table", "query_id", "query").mapInArrow(search, FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -96,6 +97,5 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches, in whole numbers, of every fiftieth vector among all others."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
-    vectors = read_table(spark, root, "embeddings").where(is_usable()).select("vec_id", whole.alias("vector"))
+    vectors = read_table(spark, root, "embeddings").where(is_usable()).select("vec_id", whole_numbers("embedding").alias("vector"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"))

@@ -146,6 +146,29 @@ def test_top_k_matches_all_scores(spark):
     assert 601 not in found
 
 
+def test_links_count_for_both_ends(spark, monkeypatch):
+    # Narrow searches miss many pairs from one side or the other.
+    monkeypatch.setattr(embeddings, "TARGET_RECALL", 0.3)
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 4)
+    rows = [(i, v, 0) for i, v, _ in odd_vectors() if i < 500]
+    pairs = [(2 * i, v, i) for i, v, _ in rows] + [(2 * i + 1, (np.array(v) + 0.02).tolist(), i) for i, v, _ in rows]
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert sum(found.values()) % 2 == 0
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(spark.createDataFrame(pairs, "vec_id long, embedding array<float>, label int")).collect()}
+    assert all(found[2 * i] == found[2 * i + 1] for i, _, _ in rows)
+
+
+def test_top_k_takes_components_of_any_size(spark, scratch_dir):
+    vectors = {i: [float(np.float32(x)) for x in v] for i, v in {0: [9e6, 1.5], 50: [-3e20, 2.0], 1: [9e6, 1.25], 2: [1.0, 0.0], 3: [-9e6, 0.0], 4: [3e37, -1.0]}.items()}
+    spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch_dir}/large/embeddings.parquet")
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in vectors.items()}
+    clip = lambda n: max(-(1 << 63), min(n, (1 << 63) - 1))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.nearest_vectors(spark, f"{scratch_dir}/large").collect()}
+    for q in (0, 50):
+        scores = sorted((-clip(sum(x * y for x, y in zip(whole[q], w))), i) for i, w in whole.items() if i != q)
+        assert [found[q, n + 1] for n in range(5)] == [(i, -s) for s, i in scores]
+
+
 def test_empty_vector_tables(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     empty = spark.createDataFrame([], "vec_id long, vector array<int>")
