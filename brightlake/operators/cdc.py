@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
+from brightlake.operators.audit import CONTENT_RANGE
 from brightlake.operators.keyed_table import apply_batch
 from brightlake.operators.quality import reasons
 from brightlake.operators.sequence import value_spread, with_next, with_previous
@@ -260,12 +261,33 @@ def conflicting_events(valid: DataFrame, spec: EntitySpec) -> DataFrame:
             .where(F.col("variants") > 1))
 
 
+def differing_ranges(old: DataFrame, new: DataFrame, keys: Sequence[str], payload: Sequence[str], ranges: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of two snapshots in those ranges of key hashes whose content differs.
+
+    One pass over each gives a row count and a sum of row hashes for each
+    range; ranges where both agree need not be shuffled or joined.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(ranges))
+
+    def digests(rows: DataFrame, name: str) -> DataFrame:
+        content = F.sum(F.pmod(F.xxhash64(*keys, *payload), F.lit(CONTENT_RANGE)))
+        return rows.groupBy(place.alias("range")).agg(F.struct(F.count("*").alias("rows"), content.alias("content")).alias(name))
+
+    both = digests(old, "old").join(digests(new, "new"), "range", "full_outer")
+    differing = [r[0] for r in both.where(~F.col("old").eqNullSafe(F.col("new"))).select("range").collect()]
+    return old.where(place.isin(differing)), new.where(place.isin(differing))
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], payload: Sequence[str],
-                  version: Column) -> DataFrame:
+                  version: Column, ranges: int = 0) -> DataFrame:
     """A change feed turning snapshot ``old`` into ``new``: inserts, deletes, pre/post-image pairs.
 
-    Keys must be unique in each snapshot.  Payload compares null-safely.
+    Keys must be unique in each snapshot.  Payload compares null-safely.  For
+    large stored snapshots that differ in few places, ``ranges`` says into how
+    many parts they are cut, of which only differing ones are joined.
     """
+    if ranges:
+        old, new = differing_ranges(old, new, keys, payload, ranges)
     o = old.select(*keys, F.struct(*payload).alias("_old"))
     n = new.select(*keys, F.struct(*payload).alias("_new"))
     both = o.join(n, list(keys), "full_outer")

@@ -179,6 +179,30 @@ def gold_sales_by_tier_month(sales: DataFrame, customers: DataFrame, products: D
     return _totals(priced, F.col("loyalty_tier"), utc_month("sale_ts").alias("sale_month"))
 
 
+def customer_summary(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row for each customer: purchases, active days, first and last sale, net spend and the category with most of it.
+
+    ``sales`` hold each sale once.  A product that is listed several times
+    prices a sale several times, a repeated customer counts once.
+    """
+    priced = sales.join(products.select("product_id", "category", "unit_price"), "product_id").select(
+        "customer_id", "sale_id", "sale_ts", "category", net_amount("quantity", "unit_price", "discount_percent").alias("net"))
+    per_sale = priced.groupBy("customer_id", "sale_id").agg(F.min("sale_ts").alias("first"), F.max("sale_ts").alias("last"), F.sum("net").alias("net"))
+    per_day = priced.where("sale_ts is not null").groupBy("customer_id", utc_date("sale_ts").alias("day")).agg(F.lit(1).alias("one"))
+    spent = priced.groupBy("customer_id", "category").agg(F.sum("net").alias("net"))
+    # The greatest spend wins, then the smaller name, with a missing one last.
+    top = spent.groupBy("customer_id").agg(F.max("net").alias("net"))
+    top = spent.join(top, ["customer_id", "net"]).groupBy("customer_id").agg(F.min("category").alias("top_category"))
+    totals = per_sale.groupBy("customer_id").agg(F.count("*").alias("sales"), F.min("first").alias("first_sale_ts"), F.max("last").alias("last_sale_ts"), F.sum("net").alias("net_amount"))
+    days = per_day.groupBy("customer_id").agg(F.count("*").alias("active_days"))
+    found = customers.select("customer_id").distinct()
+    for part in (totals, days, top):
+        found = found.join(part, "customer_id", "left")
+    zero = F.lit(0)
+    return found.select("customer_id", F.coalesce("sales", zero.cast("long")).alias("sales"), F.coalesce("active_days", zero.cast("long")).alias("active_days"),
+                        "first_sale_ts", "last_sale_ts", F.coalesce("net_amount", zero).cast(TOTAL).alias("net_amount"), "top_category")
+
+
 def orphan_sale_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver sale rows with no equal customer key or no equal product key."""
     lines = sales.select("sale_id", "sale_ts", "customer_id", "product_id")

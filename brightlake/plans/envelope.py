@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -254,6 +255,26 @@ def generic_entity_apply(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# Both ways of keeping an entity, and one that is switched off.
+MIXED_ENTITIES = (replace(feed_jobs.CUSTOMER_FEED, scd_type=2), CUSTOMER_ENVELOPE, replace(CUSTOMER_ENVELOPE, name="envelope_history", scd_type=2, enabled=False))
+
+
+def entities_by_configuration(spark: SparkSession, root: str, specs=MIXED_ENTITIES, target: str | None = None) -> DataFrame:
+    """The rows of every enabled entity, kept as its configuration says: a version history or the current state."""
+    found = None
+    for spec in specs:
+        if spec.enabled:
+            tables = apply_entities(spark, root, [spec], target)[spec.name]
+            ends = [F.col(spec.sequence_by[0]), F.col(f"_next.{spec.sequence_by[0]}")] if spec.scd_type == 2 else [F.lit(None), F.lit(None)]
+            rows = tables["history" if spec.scd_type == 2 else "current"].select(
+                F.lit(spec.name).alias("entity"), F.lit(spec.scd_type).alias("scd_type"), *COMMON_COLUMNS,
+                *(end.cast("long").alias(name) for end, name in zip(ends, ("valid_from", "valid_to"))))
+            found = rows if found is None else found.unionByName(rows)
+    if found is None:
+        raise ValueError("no entity is enabled")
+    return found
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ENV = """env AS (
@@ -399,3 +420,8 @@ SELECT batch_date, count(*)::BIGINT AS rows_in,
        count(*) FILTER (WHERE klass = 'replayed')::BIGINT AS replayed,
        count(*) FILTER (WHERE klass = 'rejected')::BIGINT AS rejected
 FROM per_event GROUP BY batch_date"""
+
+ENTITIES_BY_CONFIGURATION_SQL = f"""
+SELECT 'customers' AS entity, 2 AS scd_type, customer_id, customer_name, country_code, status, valid_from, valid_to FROM ({feed_jobs.CUSTOMER_SCD2_HISTORY_SQL})
+UNION ALL
+SELECT 'customers_envelope', 1, customer_id, customer_name, country_code, status, NULL, NULL FROM ({ENVELOPE_CURRENT_SQL})"""

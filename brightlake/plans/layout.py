@@ -7,6 +7,8 @@
   clustering keys.
 * ``external_table_export`` writes the fact to an explicit path and
   registers an unmanaged table over it; dropping the table keeps the files.
+* ``customer_lookup_index`` indexes daily sale files by customer, where
+  minimum and maximum values can't tell which files hold one.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightlake.functions.time import utc_date
 from brightlake.operators import layout
+from brightlake.operators.key_index import add_files, files_to_open
 from brightlake.operators.medallion import layer_path
 from brightlake.plans.retail import retail_medallion_refresh
 from brightlake.session import run_folder
@@ -80,6 +84,18 @@ def external_table_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_lookup_index(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """For each customer, in how many daily files of sale lines there are sales, and how many a lookup through the key index opens."""
+    out = target or run_folder(spark, "customer_index")
+    lines = read_table(spark, root, "checkout_lines").select("customer_id", utc_date("_ingested_at").cast("string").alias("file"))
+    add_files(lines, "customer_id", "file", out)
+    customers = read_table(spark, root, "shop_customers").select("customer_id").where("customer_id is not null").distinct()
+    opened = files_to_open(spark, out, customers, "customer_id").groupBy("customer_id").agg(F.count("*").alias("files_opened"))
+    held = lines.distinct().groupBy("customer_id").agg(F.count("*").alias("files_with_sales"))
+    return customers.join(held, "customer_id", "left").join(opened, "customer_id", "left").select(
+        "customer_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("files_with_sales", "files_opened")))
+
+
 SKIPPING_REPORT_SQL = """
 WITH files AS (
   SELECT _source_file, count(*) AS n, min(sale_ts) AS lo_ts, max(sale_ts) AS hi_ts,

@@ -144,6 +144,13 @@ def gold_sales_by_tier_month(spark: SparkSession, root: str) -> DataFrame:
     return m.gold_sales_by_tier_month(sales, customers, products)
 
 
+def gold_customer_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What each customer bought, with retries and corrections counted once; written as the gold customer summary."""
+    customers, products, _ = silver_inputs(spark, root)
+    sales = m.silver_sales(merge_sale_corrections(None, read_table(spark, root, "checkout_lines")))
+    return publish(spark, m.customer_summary(sales, customers, products), target or run_folder(spark, "customer_summary"))
+
+
 def orphan_sale_lines(spark: SparkSession, root: str) -> DataFrame:
     customers, products, sales = silver_inputs(spark, root)
     return m.orphan_sale_lines(sales, customers, products)
@@ -298,3 +305,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY _ingested_at DE
         sale_ts DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST) AS rn
       FROM checkout_lines WHERE sale_id IS NOT NULL)
 WHERE rn = 1"""
+
+GOLD_CUSTOMER_SUMMARY_SQL = "WITH" + _SILVER.replace("FROM checkout_lines", f"FROM ({CHECKOUT_CORRECTIONS_MERGE_SQL}) checkout_lines") + """,
+priced AS (
+  SELECT s.customer_id, s.sale_id, s.sale_ts, p.category,
+         (s.quantity * p.unit_price::DECIMAL(20,2) * (100 - s.discount_percent) * 0.01)::DECIMAL(14,2) AS net
+  FROM silver_sales s JOIN silver_products p USING (product_id)),
+ranked AS (
+  SELECT customer_id, category, row_number() OVER (PARTITION BY customer_id ORDER BY sum(net) DESC, category NULLS LAST) AS rn
+  FROM priced GROUP BY customer_id, category)
+SELECT c.customer_id, count(DISTINCT sale_id)::BIGINT AS sales, count(DISTINCT (sale_ts AT TIME ZONE 'UTC')::DATE)::BIGINT AS active_days,
+       min(sale_ts) AS first_sale_ts, max(sale_ts) AS last_sale_ts, coalesce(sum(net), 0)::DECIMAL(24,2) AS net_amount,
+       (SELECT category FROM ranked r WHERE r.customer_id = c.customer_id AND rn = 1) AS top_category
+FROM (SELECT DISTINCT customer_id FROM silver_customers) c LEFT JOIN priced USING (customer_id) GROUP BY c.customer_id"""

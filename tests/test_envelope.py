@@ -13,6 +13,7 @@ CASES = [
     (env.envelope_dedupe_retries, env.ENVELOPE_DEDUPE_RETRIES_SQL),
     (env.envelope_conflicting_events, env.ENVELOPE_CONFLICTING_EVENTS_SQL),
     (env.envelope_scd2_history, env.ENVELOPE_SCD2_HISTORY_SQL),
+    (env.entities_by_configuration, env.ENTITIES_BY_CONFIGURATION_SQL),
     (env.envelope_rejects_by_rule, env.ENVELOPE_REJECTS_BY_RULE_SQL),
     (env.envelope_state_as_of_sequence, env.ENVELOPE_STATE_AS_OF_SEQUENCE_SQL),
     (env.envelope_entity_apply, env.ENVELOPE_CURRENT_SQL),

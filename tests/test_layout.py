@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from brightlake.operators import layout
+from brightlake.operators import cdc, key_index, layout
 from brightlake.operators.fact_table import read_fact_table, refresh_fact_table, write_fact_table
 from brightlake.operators.medallion import gold_fact_sales
 from brightlake.plans import layout as plan
@@ -102,3 +102,33 @@ def test_z_value_of_one_key_follows_its_order(spark, kind, values):
     zs = [z for _, z in keyed]
     assert zs == sorted(zs)
     assert zs[-1] > zs[0]
+
+
+def test_key_index_finds_every_file_and_opens_few_others(spark, scratch_dir):
+    found = plan.customer_lookup_index(spark, os.path.join(data_root(), "odd")).collect()
+    lines = duck(os.path.join(data_root(), "odd")).execute("""
+      SELECT customer_id, count(DISTINCT (_ingested_at AT TIME ZONE 'UTC')::DATE) FROM (SELECT DISTINCT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+      JOIN checkout_lines USING (customer_id) GROUP BY ALL""").fetchall()
+    held = {r.customer_id: r.files_with_sales for r in found}
+    assert {c: n for c, n in held.items() if n} == dict(lines)
+    files = spark.read.parquet(os.path.join(data_root(), "odd", "checkout_lines.parquet")).selectExpr("date(_ingested_at)").distinct().count()
+    vain = [r.files_opened - r.files_with_sales for r in found]
+    assert min(vain) >= 0 and sum(vain) <= 0.02 * (files * len(found) - sum(held.values()))
+    # New files extend the index; those it has keep theirs.
+    path, ids = f"{scratch_dir}/key-index", spark.range(1000).withColumn("name", F.lit("first"))
+    key_index.add_files(ids, "id", "name", path)
+    before = set(glob.glob(f"{path}/*/*/*.parquet"))
+    key_index.add_files(ids.selectExpr("id + 1000 AS id", "'second' AS name"), "id", "name", path)
+    assert before and before < set(glob.glob(f"{path}/*/*/*.parquet"))
+    opened = {(r.id, r.file) for r in key_index.files_to_open(spark, path, spark.range(0, 2000, 100), "id").collect()}
+    assert opened >= {(i, "first" if i < 1000 else "second") for i in range(0, 2000, 100)} and len(opened) < 26
+
+
+def test_equal_ranges_of_snapshots_are_not_joined(spark):
+    old = spark.range(5000).select("id", (F.col("id") % 7).alias("v"))
+    new = old.where("id != 10").withColumn("v", F.when(F.col("id") == 20, None).otherwise(F.col("v"))).unionByName(spark.sql("SELECT 9999L AS id, 1L AS v"))
+    kept = cdc.differing_ranges(old, new, ["id"], ["v"], 500)
+    assert all(0 < part.count() < 100 for part in kept)
+    rows = lambda ranges: sorted(map(str, cdc.snapshot_diff(old, new, ["id"], ["v"], F.lit(1), ranges).collect()))
+    assert rows(500) == rows(0) and len(rows(0)) == 4
+    assert cdc.snapshot_diff(old, old, ["id"], ["v"], F.lit(1), 500).count() == 0

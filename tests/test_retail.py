@@ -27,6 +27,7 @@ CASES = [
     (retail.checkout_append_stream, retail.CHECKOUT_APPEND_STREAM_SQL),
     (retail.late_sales_by_day, retail.LATE_SALES_BY_DAY_SQL),
     (retail.checkout_corrections_merge, retail.CHECKOUT_CORRECTIONS_MERGE_SQL),
+    (retail.gold_customer_summary, retail.GOLD_CUSTOMER_SUMMARY_SQL),
 ]
 
 
