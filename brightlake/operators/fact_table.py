@@ -35,7 +35,7 @@ def _dates(table: PartedTable, rows: DataFrame) -> list[str]:
 def write_fact_table(fact: DataFrame, path: str, follows: int | None = None) -> None:
     """Replace the whole fact table at ``path``."""
     table, dated = fact_table(fact.sparkSession, path), with_sale_date(fact)
-    table.replace({*table.last.live, *_dates(table, dated)}, dated, follows=follows)
+    table.replace({*table.last.live, *_dates(table, dated)} if table.exists else None, dated, follows=follows)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:

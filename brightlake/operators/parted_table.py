@@ -76,7 +76,11 @@ class PartedTable:
         name, held = self.part_name(), F.lit(False)
         for place in set(places.values()):
             held = held | ((F.col("_place") == place) & name.isin([p for p, at in places.items() if at == place]))
-        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(f"{self.path}/rows").where(held)
+        return self._everything(schema).where(held)
+
+    def _everything(self, schema: str) -> DataFrame:
+        """All rows stored, older copies of parts included."""
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(f"{self.path}/rows")
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts only; nothing else is read."""
@@ -87,13 +91,14 @@ class PartedTable:
         """The rows of all parts that the latest change replaced: as they were, and as they are."""
         return tuple(self._at(places, self.last.schema).drop(*INTERNAL) for places in (self.last.before, self.last.replaced))
 
-    def replace(self, parts: Iterable[str], rows: DataFrame, buckets: int = 0, follows: int | None = None,
+    def replace(self, parts: Iterable[str] | None, rows: DataFrame, buckets: int = 0, follows: int | None = None,
                 before: Iterable[str] | None = None) -> None:
         """Let ``rows`` be all that ``parts`` hold from now on; every other part keeps its files.
 
+        A new table needs no ``parts``: it takes those of its rows.
         ``before`` names the parts that held the same keys until now, if not ``parts``.
         """
-        number, parts = self.last.number + 1, set(parts)
+        number, parts = self.last.number + 1, set(parts or ())
         places = {p: 1 - self.last.live.get(p, 1) for p in parts}
         second = [p for p, place in places.items() if place]
         placed = rows.withColumns({"_place": F.when(self.part_name().isin(second), 1).otherwise(0), "_change": F.lit(number).cast("long")})
@@ -101,10 +106,10 @@ class PartedTable:
          .partitionBy("_place", self.part).parquet(f"{self.path}/rows"))
         # A part left without rows keeps its older files in that place: only rows of this change count.
         schema = placed.schema.json()
-        written = self._at(places, schema).where(F.col("_change") == number)
-        counts = {r[0]: r[1] for r in written.groupBy(self.part_name()).count().collect()}
+        written = self._at(places, schema) if self.exists else self._everything(schema).where("_place = 0")
+        counts = {r[0]: r[1] for r in written.where(F.col("_change") == number).groupBy(self.part_name()).count().collect()}
         kept = {p: at for p, at in self.last.live.items() if p not in parts}
-        replaced = {p: places[p] for p in counts}
+        replaced = {p: places.get(p, 0) for p in counts}
         held = {p: self.last.live[p] for p in (parts if before is None else before) if p in self.last.live}
         self.last = Change(number, schema, kept | replaced, replaced, held, {p: n for p, n in self.last.rows.items() if p in kept} | counts, buckets, follows)
         record = self.spark.createDataFrame([tuple(getattr(self.last, f) for f in Change.__dataclass_fields__)], RECORD)
