@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
 from brightlake.operators.audit import CONTENT_RANGE
-from brightlake.operators.keyed_table import apply_batch
+from brightlake.operators.keyed_table import KeyedTable, apply_batch
 from brightlake.operators.quality import reasons
 from brightlake.operators.sequence import value_spread, with_next, with_previous
 
@@ -185,7 +185,9 @@ def classify_arrivals(archive: DataFrame, batch: DataFrame, spec: EntitySpec) ->
     """Label batch events replayed (identity seen in the archive), late (behind the key's newest
     archived sequence) or fresh, comparing with the archive only."""
     ident = [*spec.keys, *spec.sequence_by]
-    seen = archive.select(*ident).distinct().withColumn("_seen", F.lit(True))
+    # Only the batch's own keys matter; dropping the rest first keeps the archive out of the shuffles.
+    archive = archive.select(*ident).join(batch.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+    seen = archive.distinct().withColumn("_seen", F.lit(True))
     newest = archive.groupBy(*spec.keys).agg(F.max(F.struct(*spec.sequence_by)).alias("_newest"))
     joined = batch.join(seen, ident, "left").join(newest, list(spec.keys), "left")
     arrival = (F.when(F.col("_seen"), F.lit("replayed"))
@@ -194,6 +196,21 @@ def classify_arrivals(archive: DataFrame, batch: DataFrame, spec: EntitySpec) ->
     return joined.withColumn("arrival", arrival).drop("_seen", "_newest")
 
 
+def archive_arrivals(batch: DataFrame, spec: EntitySpec, path: str) -> DataFrame:
+    """Label valid events of a new batch against all batches before it, add them to the archive at ``path`` and return them labelled.
+
+    The archive holds each key and sequence once, in buckets of the key, and
+    only buckets that the batch falls in are read and written.  Labels are
+    stored below the archive before it changes; they are those of the latest batch.
+    """
+    spark, ident = batch.sparkSession, [*spec.keys, *spec.sequence_by]
+    table = KeyedTable(spark, f"{path}/events", spec.keys)
+    known = table.near(batch) if table.exists else batch.select(*ident).limit(0)
+    classify_arrivals(known, batch, spec).write.mode("overwrite").parquet(f"{path}/latest")
+    apply_batch(batch.select(*ident), spec.keys, f"{path}/events", lambda events: events.distinct())
+    return spark.read.parquet(f"{path}/latest")
+
+
 def batch_audit_counts(events: DataFrame, spec: EntitySpec, batch: Column, spread: Column | None = None) -> DataFrame:
     """Per batch: rows_in, inserted, updated, deleted, noop, late, replayed and rejected.
 

@@ -68,6 +68,11 @@ class KeyedTable(PartedTable):
         buckets = max(1, -(-rows.count() // ROWS_PER_BUCKET))
         self.replace({str(b) for b in range(buckets)} | set(self.last.live), rows.withColumn(BUCKET, bucket_of(self.keys, buckets)), buckets, follows)
 
+    def near(self, incoming: DataFrame) -> DataFrame:
+        """The rows of those buckets that the keys of ``incoming`` fall in; no others are read."""
+        touched = incoming.select(bucket_of(self.keys, max(1, self.last.buckets))).distinct().collect()
+        return self.read(str(r[0]) for r in touched).drop(BUCKET)
+
     def rows(self) -> DataFrame:
         return self.read().drop(BUCKET)
 

@@ -161,6 +161,16 @@ def test_entities_do_not_depend_on_batches(spark, scratch_dir, scd_type):
     assert run["audit"].count() == 2
 
 
+def test_arrivals_are_labelled_against_all_batches_before(spark, scratch_dir):
+    # Made-up events: key, version, ordinal.
+    batches = [([(1, 5, 0), (2, 5, 0), (2, 5, 0)], ["fresh"] * 3), ([(1, 5, 0), (1, 4, 0), (2, 6, 0), (3, 1, 0)], ["replayed", "late", "fresh", "fresh"]), ([], []),
+               ([(1, 4, 0), (3, 1, 1), (2, 5, 9)], ["replayed", "fresh", "late"])]
+    for rows, labels in batches:
+        events = spark.createDataFrame(rows, "customer_id long, source_commit_version long, source_row_ordinal long")
+        found = cdc.cdc.archive_arrivals(events, envelope.CUSTOMER_ENVELOPE, f"{scratch_dir}/arrivals")
+        assert sorted(tuple(r) for r in found.select(*events.columns, "arrival").collect()) == sorted((*row, label) for row, label in zip(rows, labels))
+
+
 def test_landed_lines_are_published_once_by_repeated_runs(spark, scratch_dir):
     for _ in range(2):
         landing.landing_parse_quarantine(spark, small_root(), f"{scratch_dir}/landed-twice")
