@@ -210,6 +210,32 @@ def unused_grants(effective: DataFrame, access: DataFrame, since: Column) -> Dat
     return effective.join(used, ["principal", "table_full_name", "privilege"], "left_anti")
 
 
+#: What nobody may do in each layer, and who may all the same: (layer, privilege) -> groups.
+LAYER_RULES = {("bronze", "SELECT"): (), ("bronze", "MODIFY"): (), ("audit", "SELECT"): (), ("audit", "MODIFY"): (),
+               ("silver", "MODIFY"): (), ("silver", "SELECT"): ("data_engineers",), ("gold", "MODIFY"): ()}
+
+
+def layer_violations(effective: DataFrame, members: DataFrame, access: DataFrame, rules: Mapping[tuple[str, str], Sequence[str]] = LAYER_RULES,
+                     trusted: str = "runtime_jobs") -> DataFrame:
+    """``(principal, table_full_name, privilege, layer, last_used)`` for effective privileges that break their layer's rule.
+
+    The layer is the middle part of the table's name.  Members of ``trusted`` may do anything.
+    """
+    groups = members.where("principal is not null").groupBy("principal").agg(F.collect_set("group_name").alias("_groups"))
+    found = effective.withColumn("layer", F.split("table_full_name", r"\.")[1]).join(groups, "principal", "left")
+    member_of = lambda group: F.coalesce(F.array_contains("_groups", group), F.lit(False))
+    broken = F.lit(False)
+    for (layer, privilege), excepted in rules.items():
+        rule = (F.col("layer") == layer) & (F.col("privilege") == privilege)
+        for group in excepted:
+            rule = rule & ~member_of(group)
+        broken = broken | rule
+    used = (access.where("allowed").groupBy("principal", F.col("object").alias("table_full_name"), F.col("action").alias("privilege"))
+            .agg(F.max("event_time").alias("last_used")))
+    return (found.where(broken & ~member_of(trusted)).join(used, ["principal", "table_full_name", "privilege"], "left")
+            .select("principal", "table_full_name", "privilege", "layer", "last_used"))
+
+
 # ---------------------------------------------------------------- review of entitlements and access
 
 def entitlement_flags(entitlements: DataFrame, as_of: dt.date, horizon_days: int = 30) -> DataFrame:

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brightlake.functions.time import micros_between, utc_month
+from brightlake.functions.time import micros_between, utc_date, utc_month
 
 RUN_ORDER = ("started_at", "run_id")
 MICROS_PER_HOUR = 3_600_000_000
@@ -88,3 +88,25 @@ def budget_thresholds(runs: DataFrame, monthly_budget: Decimal = Decimal("10.00"
              .agg(F.min(F.struct(*RUN_ORDER, "spend_to_date")).alias("_f")))
     return first.select("month", F.col("threshold_pct").cast("int"), F.col("_f.started_at").alias("reached_at"),
                         F.col("_f.spend_to_date"))
+
+
+def cost_anomalies(runs: DataFrame, factor: int = 3, days: int = 10) -> DataFrame:
+    """``(day, target)`` where a target's cost of the day is over ``factor`` times the mean of its up to ``days`` previous days with runs."""
+    daily = runs.groupBy("target", utc_date("started_at").alias("day")).agg(F.sum("cost").alias("cost"))
+    before = Window.partitionBy("target").orderBy("day").rowsBetween(-days, -1)
+    compared = daily.withColumns({"_sum": F.sum("cost").over(before), "_days": F.count("*").over(before)})
+    return compared.where((F.col("_days") > 0) & (F.col("cost") * F.col("_days") > F.col("_sum") * factor)).select("day", "target")
+
+
+def alerts(runs: DataFrame, access: DataFrame) -> DataFrame:
+    """``(alert_date, kind, subject, alerts)``: what needs attention on each UTC day, in runs, access and cost.
+
+    Subjects are job targets, and principals for denied access; a missing
+    principal is a subject of its own.
+    """
+    flags = ("failed", "slow", "missed_schedule", "dq_failed")
+    kinds = F.array_compact(F.array(*(F.when(F.col(flag), F.lit(flag)) for flag in flags)))
+    by_run = run_health(runs).select(utc_date("started_at").alias("alert_date"), F.explode(kinds).alias("kind"), F.col("target").alias("subject"))
+    denied = access.where(~F.col("allowed")).select(utc_date("event_time").alias("alert_date"), F.lit("permission_denied").alias("kind"), F.col("principal").alias("subject"))
+    cost = cost_anomalies(runs).select(F.col("day").alias("alert_date"), F.lit("cost_anomaly").alias("kind"), F.col("target").alias("subject"))
+    return by_run.unionByName(denied).unionByName(cost).groupBy("alert_date", "kind", "subject").agg(F.count("*").alias("alerts"))

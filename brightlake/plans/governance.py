@@ -174,6 +174,11 @@ def unused_privileges(spark: SparkSession, root: str) -> DataFrame:
     return g.unused_grants(effective(spark, root), access, since)
 
 
+def layer_access_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Effective table privileges that break the access rules of their layer, with the last time each was used."""
+    return g.layer_violations(effective(spark, root), read_table(spark, root, "role_members"), read_table(spark, root, "access_log"))
+
+
 def entitlement_review(spark: SparkSession, root: str) -> DataFrame:
     """Entitlements expired, expiring within 30 days, not yet valid or never approved on the audit date."""
     return g.entitlement_flags(read_table(spark, root, "entitlements"), AUDIT_DATE)
@@ -315,3 +320,15 @@ SELECT t AS table_full_name, min(hops)::INT AS hops FROM walk WHERE t <> '{start
 
 UPSTREAM_LINEAGE_CLOSURE_SQL = _closure_sql(FACT_TABLE, "dst", "src")
 DOWNSTREAM_LINEAGE_IMPACT_SQL = _closure_sql(BRONZE_SALES_TABLE, "src", "dst")
+
+LAYER_ACCESS_VIOLATIONS_SQL = f"""
+WITH eff AS ({EFFECTIVE_PRIVILEGES_SQL})
+SELECT principal, table_full_name, privilege, split_part(table_full_name, '.', 2) AS layer,
+       (SELECT max(event_time) FROM access_log a
+        WHERE a.principal = eff.principal AND a.object = eff.table_full_name AND a.action = eff.privilege AND a.allowed) AS last_used
+FROM eff
+WHERE principal NOT IN (SELECT principal FROM role_members WHERE group_name = 'runtime_jobs' AND principal IS NOT NULL)
+  AND (split_part(table_full_name, '.', 2) IN ('bronze', 'audit')
+       OR split_part(table_full_name, '.', 2) IN ('silver', 'gold') AND privilege = 'MODIFY'
+       OR split_part(table_full_name, '.', 2) = 'silver'
+          AND principal NOT IN (SELECT principal FROM role_members WHERE group_name = 'data_engineers' AND principal IS NOT NULL))"""

@@ -37,6 +37,11 @@ def budget_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return ops.budget_thresholds(runs(spark, root).select("run_id", "started_at", "cost"))
 
 
+def operations_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One daily list of failed, slow, late and poor runs, denied access and unusual cost."""
+    return ops.alerts(runs(spark, root), read_table(spark, root, "access_log"))
+
+
 # The mean of the last ten earlier timed runs is stated directly: a correlated lookup of those runs.
 RUN_HEALTH_SQL = """
 WITH prior AS (
@@ -86,3 +91,18 @@ SELECT month, CAST(pct AS INTEGER) AS threshold_pct,
 FROM spend, levels WHERE spend_to_date >= 10.00 * pct / 100
 GROUP BY month, pct
 """
+
+OPERATIONS_ALERTS_SQL = f"""
+WITH health AS ({RUN_HEALTH_SQL}),
+daily AS (SELECT target, (started_at AT TIME ZONE 'UTC')::DATE AS day, sum(cost) AS cost FROM run_audit GROUP BY ALL),
+compared AS (
+  SELECT *, sum(cost) OVER w AS before, count(*) OVER w AS days FROM daily
+  WINDOW w AS (PARTITION BY target ORDER BY day ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)),
+alerts AS (
+  SELECT (started_at AT TIME ZONE 'UTC')::DATE AS alert_date, 'failed' AS kind, target AS subject FROM health WHERE failed
+  UNION ALL SELECT (started_at AT TIME ZONE 'UTC')::DATE, 'slow', target FROM health WHERE slow
+  UNION ALL SELECT (started_at AT TIME ZONE 'UTC')::DATE, 'missed_schedule', target FROM health WHERE missed_schedule
+  UNION ALL SELECT (started_at AT TIME ZONE 'UTC')::DATE, 'dq_failed', target FROM health WHERE dq_failed
+  UNION ALL SELECT (event_time AT TIME ZONE 'UTC')::DATE, 'permission_denied', principal FROM access_log WHERE NOT allowed
+  UNION ALL SELECT day, 'cost_anomaly', target FROM compared WHERE days > 0 AND cost * days > 3 * before)
+SELECT alert_date, kind, subject, count(*)::BIGINT AS alerts FROM alerts GROUP BY ALL"""

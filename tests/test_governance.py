@@ -18,6 +18,7 @@ CASES = [
     (gov.access_audit_summary, gov.ACCESS_AUDIT_SUMMARY_SQL),
     (gov.unexplained_access, gov.UNEXPLAINED_ACCESS_SQL),
     (gov.unused_privileges, gov.UNUSED_PRIVILEGES_SQL),
+    (gov.layer_access_violations, gov.LAYER_ACCESS_VIOLATIONS_SQL),
     (gov.entitlement_review, gov.ENTITLEMENT_REVIEW_SQL),
     (gov.table_lineage, gov.TABLE_LINEAGE_SQL),
     (gov.upstream_lineage_closure, gov.UPSTREAM_LINEAGE_CLOSURE_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (plan.last_successful_position, plan.LAST_SUCCESSFUL_POSITION_SQL),
     (plan.run_cost_by_target_month, plan.RUN_COST_BY_TARGET_MONTH_SQL),
     (plan.budget_thresholds, plan.BUDGET_THRESHOLDS_SQL),
+    (plan.operations_alerts, plan.OPERATIONS_ALERTS_SQL),
 ]
 
 
