@@ -203,6 +203,26 @@ def customer_summary(sales: DataFrame, customers: DataFrame, products: DataFrame
                         "first_sale_ts", "last_sale_ts", F.coalesce("net_amount", zero).cast(TOTAL).alias("net_amount"), "top_category")
 
 
+def reconcile_layers(lines: DataFrame, in_force: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, what became of every landed line on its way to the fact.
+
+    ``in_force`` holds the one line kept for each sale.  Each line counts under
+    the first case that holds, so the cases add up to ``lines``.
+    """
+    day = utc_date("_ingested_at").alias("arrival_date")
+    landed = lines.groupBy(day).agg(F.count("*").alias("lines"), F.count_if(F.col("sale_id").isNull()).alias("no_sale_id"))
+    known = [dimension.select(key).distinct().select(F.col(key).alias(f"_{key}")) for dimension, key in ((customers, "customer_id"), (products, "product_id"))]
+    kept = (in_force.join(known[0], F.col("customer_id") == F.col("_customer_id"), "left").join(known[1], F.col("product_id") == F.col("_product_id"), "left"))
+    case = (F.when(~passes_silver(), "rejected").when(F.col("_customer_id").isNull(), "no_customer").when(F.col("_product_id").isNull(), "no_product").otherwise("in_fact"))
+    cases = ("rejected", "no_customer", "no_product", "in_fact")
+    counted = kept.select(day, case.alias("case")).groupBy("arrival_date").agg(F.count("*").alias("kept"), *(F.count_if(F.col("case") == c).alias(c) for c in cases))
+    fact = _totals(_priced(in_force.where(passes_silver()).withColumn("arrival_date", day), customers, products), F.col("arrival_date")).select(
+        "arrival_date", F.col("sales").alias("fact_rows"), "net_amount")
+    found = landed.join(counted, "arrival_date", "left").join(fact, "arrival_date", "left").na.fill(0)
+    return found.select("arrival_date", "lines", "no_sale_id", (F.col("lines") - F.col("no_sale_id") - F.col("kept")).alias("superseded"), *cases, "fact_rows",
+                        F.coalesce("net_amount", F.lit(0)).cast(TOTAL).alias("net_amount"))
+
+
 def orphan_sale_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver sale rows with no equal customer key or no equal product key."""
     lines = sales.select("sale_id", "sale_ts", "customer_id", "product_id")

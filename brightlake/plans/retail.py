@@ -151,6 +151,14 @@ def gold_customer_summary(spark: SparkSession, root: str, target: str | None = N
     return publish(spark, m.customer_summary(sales, customers, products), target or run_folder(spark, "customer_summary"))
 
 
+def retail_layer_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Account for every landed sale line from bronze to gold, per day of arrival; written as an audit table."""
+    customers, products, _ = silver_inputs(spark, root)
+    lines = read_table(spark, root, "checkout_lines")
+    counts = m.reconcile_layers(lines, merge_sale_corrections(None, lines), customers, products)
+    return publish(spark, counts, target or run_folder(spark, "layer_reconciliation"))
+
+
 def orphan_sale_lines(spark: SparkSession, root: str) -> DataFrame:
     customers, products, sales = silver_inputs(spark, root)
     return m.orphan_sale_lines(sales, customers, products)
@@ -318,3 +326,26 @@ SELECT c.customer_id, count(DISTINCT sale_id)::BIGINT AS sales, count(DISTINCT (
        min(sale_ts) AS first_sale_ts, max(sale_ts) AS last_sale_ts, coalesce(sum(net), 0)::DECIMAL(24,2) AS net_amount,
        (SELECT category FROM ranked r WHERE r.customer_id = c.customer_id AND rn = 1) AS top_category
 FROM (SELECT DISTINCT customer_id FROM silver_customers) c LEFT JOIN priced USING (customer_id) GROUP BY c.customer_id"""
+
+RETAIL_LAYER_RECONCILIATION_SQL = "WITH" + _SILVER + f""",
+kept AS ({CHECKOUT_CORRECTIONS_MERGE_SQL}),
+priced AS (
+  SELECT k.sale_id, (k.quantity * p.unit_price::DECIMAL(20,2) * (100 - k.discount_percent) * 0.01)::DECIMAL(14,2) AS net
+  FROM kept k JOIN silver_customers c USING (customer_id) JOIN silver_products p USING (product_id)
+  WHERE quantity > 0 AND discount_percent BETWEEN 0 AND 100),
+cases AS (
+  SELECT (_ingested_at AT TIME ZONE 'UTC')::DATE AS day,
+         CASE WHEN NOT coalesce(quantity > 0 AND discount_percent BETWEEN 0 AND 100, false) THEN 'rejected'
+              WHEN NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.customer_id = k.customer_id) THEN 'no_customer'
+              WHEN NOT EXISTS (SELECT 1 FROM silver_products p WHERE p.product_id = k.product_id) THEN 'no_product' ELSE 'in_fact' END AS fate,
+         (SELECT count(*) FROM priced f WHERE f.sale_id = k.sale_id) AS fact_rows, (SELECT sum(net) FROM priced f WHERE f.sale_id = k.sale_id) AS net
+  FROM kept k),
+per_day AS (
+  SELECT day, count(*) AS kept, count(*) FILTER (WHERE fate = 'rejected') AS rejected, count(*) FILTER (WHERE fate = 'no_customer') AS no_customer,
+         count(*) FILTER (WHERE fate = 'no_product') AS no_product, count(*) FILTER (WHERE fate = 'in_fact') AS in_fact, sum(fact_rows) AS fact_rows, sum(net) AS net
+  FROM cases GROUP BY day),
+landed AS (SELECT (_ingested_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS lines, count(*) FILTER (WHERE sale_id IS NULL) AS no_sale_id FROM checkout_lines GROUP BY 1)
+SELECT day AS arrival_date, lines::BIGINT AS lines, no_sale_id::BIGINT AS no_sale_id, (lines - no_sale_id - coalesce(kept, 0))::BIGINT AS superseded,
+       coalesce(rejected, 0)::BIGINT AS rejected, coalesce(no_customer, 0)::BIGINT AS no_customer, coalesce(no_product, 0)::BIGINT AS no_product,
+       coalesce(in_fact, 0)::BIGINT AS in_fact, coalesce(fact_rows, 0)::BIGINT AS fact_rows, coalesce(net, 0)::DECIMAL(24,2) AS net_amount
+FROM landed LEFT JOIN per_day USING (day)"""

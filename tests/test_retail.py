@@ -28,6 +28,7 @@ CASES = [
     (retail.late_sales_by_day, retail.LATE_SALES_BY_DAY_SQL),
     (retail.checkout_corrections_merge, retail.CHECKOUT_CORRECTIONS_MERGE_SQL),
     (retail.gold_customer_summary, retail.GOLD_CUSTOMER_SUMMARY_SQL),
+    (retail.retail_layer_reconciliation, retail.RETAIL_LAYER_RECONCILIATION_SQL),
 ]
 
 
