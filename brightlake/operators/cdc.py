@@ -15,7 +15,7 @@ that combines map-side, so a hot key does not gather in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ from brightlake.functions.ordering import pick_greatest
 from brightlake.operators.audit import CONTENT_RANGE
 from brightlake.operators.keyed_table import KeyedTable, apply_batch
 from brightlake.operators.quality import reasons
-from brightlake.operators.sequence import value_spread, with_next, with_previous
+from brightlake.operators.sequence import greatest_so_far, value_spread, with_next, with_previous
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
@@ -163,6 +163,25 @@ def scd2_history(changes: DataFrame, spec: EntitySpec, spread: Column | None = N
     return linked_events(changes, spec, spread).where(F.col("operation") == UPSERT)
 
 
+def with_state_at(rows: DataFrame, key: Column, at: str, changes: DataFrame, spec: EntitySpec, committed: str, columns: Mapping[str, str],
+                  ranges: int = 4096) -> DataFrame:
+    """``rows`` with payload of the entity ``key`` as it stood at the time ``at``; null where there was none.
+
+    Of the changes ``committed`` by then, the usual winner counts.  Rows and
+    changes are merged in order of time, and a busy key's are split into
+    ``ranges`` of time.  ``columns`` maps payload columns to their new names.
+    """
+    (entity,) = spec.keys
+    value = F.struct(*spec.sequence_by, (F.col("operation") == UPSERT).alias("_upsert"), *spec.payload)
+    events = changes.select(F.col(entity).alias("_key"), F.col(committed).alias("_at"), value.alias("_change"))
+    kept = rows.select(F.struct(*rows.columns).alias("_row"), key.alias("_key"), F.col(at).alias("_at"))
+    dated = F.col("_key").isNotNull() & F.col("_at").isNotNull()
+    merged = events.unionByName(kept.where(dated), allowMissingColumns=True)
+    found = greatest_so_far(merged, ["_key"], "_at", "_change", "_state", value_spread(events, "_at", ranges)).where("_row is not null")
+    found = found.select("_row", "_state").unionByName(kept.where(~dated).select("_row"), allowMissingColumns=True)
+    return found.select("_row.*", *(F.when(F.col("_state._upsert"), F.col("_state")[c]).alias(new) for c, new in columns.items()))
+
+
 def update_history(changes: DataFrame, spec: EntitySpec, path: str,
                    shape: Callable[[DataFrame], DataFrame] = lambda history: history) -> DataFrame:
     """Add valid ``changes`` to the SCD type 2 history at ``path`` and return all of it.

@@ -18,10 +18,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brightlake.functions.text import blank, mask_email
+from brightlake.functions.time import utc_date
 from brightlake.session import shared_root
 
 ADMIN_GROUP = "regional_admins"
@@ -272,6 +273,47 @@ def access_summary(access: DataFrame, since: Column, day: Column) -> DataFrame:
 
 # ---------------------------------------------------------------- lineage
 
+def theft_impact(access: DataFrame, lineage: DataFrame) -> DataFrame:
+    """What the theft of each principal's credentials may have corrupted: one row for each principal and table.
+
+    A table is suspect from the principal's first write to it, or from the
+    first load out of a table that was suspect by then.  Each round follows the
+    loads out of the tables that the last round found, or found to be suspect
+    earlier; times only ever move back, so loops end.  Of a day's loads between
+    two tables only the first counts for tables suspect since an earlier day,
+    which keeps frequent loads from multiplying the rows.  ``readers`` counts
+    the other principals that read the table since then.
+    """
+    shared_root(access.sparkSession)
+    known = access.where(F.col("allowed") & F.col("principal").isNotNull()).withColumnRenamed("object", "table_full_name")
+    written = (known.where("action = 'MODIFY'").groupBy("principal", "table_full_name").agg(F.min("event_time").alias("suspect_since")).checkpoint())
+    loads = (lineage.where("source_table_full_name is not null")
+             .select(F.col("source_table_full_name").alias("table_full_name"), F.col("target_table_full_name").alias("next"), "event_time",
+                     utc_date("event_time").alias("load_day")).distinct().checkpoint())
+    first_of_day = loads.groupBy("table_full_name", "next", "load_day").agg(F.min("event_time").alias("event_time")).checkpoint()
+    suspect, frontier = written, written
+    while not frontier.isEmpty():
+        dated = frontier.withColumn("day", utc_date("suspect_since"))
+        same_day = dated.join(loads, "table_full_name").where("load_day = day and event_time >= suspect_since")
+        later = dated.join(first_of_day, "table_full_name").where("load_day > day")
+        found = (same_day.select("principal", "next", "event_time").unionByName(later.select("principal", "next", "event_time"))
+                 .groupBy("principal", F.col("next").alias("table_full_name")).agg(F.min("event_time").alias("found")))
+        frontier = (found.join(suspect, ["principal", "table_full_name"], "left").where("suspect_since is null or found < suspect_since")
+                    .select("principal", "table_full_name", F.col("found").alias("suspect_since")).checkpoint())
+        suspect = suspect.unionByName(frontier).groupBy("principal", "table_full_name").agg(F.min("suspect_since").alias("suspect_since")).checkpoint()
+
+    # A reader counts if its last read is not before the table became suspect: a running count back from the latest.
+    reads = known.where("action = 'SELECT'").groupBy("principal", "table_full_name").agg(F.max("event_time").alias("last_read"))
+    marks = (suspect.select("table_full_name", "principal", F.col("suspect_since").alias("at"), F.lit(0).alias("read"))
+             .unionByName(reads.select("table_full_name", "principal", F.col("last_read").alias("at"), F.lit(1).alias("read"))))
+    since = F.sum("read").over(Window.partitionBy("table_full_name").orderBy(F.desc("at")))
+    counted = marks.withColumn("readers", since).where("read = 0").select("principal", "table_full_name", F.col("at").alias("suspect_since"), "readers")
+    own = F.coalesce((F.col("last_read") >= F.col("suspect_since")).cast("long"), F.lit(0))
+    keys = ["principal", "table_full_name"]
+    return (counted.join(reads, keys, "left").join(written.select(*keys, F.lit(True).alias("direct")), keys, "left")
+            .select(*keys, "suspect_since", F.coalesce("direct", F.lit(False)).alias("direct"), (F.col("readers") - own).alias("readers")))
+
+
 def lineage_edges(events: DataFrame) -> DataFrame:
     """Distinct (source, target) table pairs of lineage events with a known source."""
     return (events.where(F.col("source_table_full_name").isNotNull())

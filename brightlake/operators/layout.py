@@ -42,7 +42,7 @@ def files_for(df: DataFrame, rows_per_file: int) -> int:
     return max(1, -(-df.count() // rows_per_file))
 
 
-def _order_value(df: DataFrame, key: str) -> tuple[Column, DataType]:
+def order_value(df: DataFrame, key: str) -> tuple[Column, DataType]:
     """``key`` as a value with the same order that the driver can hold exactly: instants and
     dates become their epoch micros and days, other types stay as they are."""
     t = df.schema[key].dataType
@@ -67,7 +67,7 @@ def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
     the table's size, drawn from all of it.
     """
     fraction = min(1.0, sample_rows / max(total, 1))
-    order = [_order_value(df, k)[0].alias(k) for k in keys]
+    order = [order_value(df, k)[0].alias(k) for k in keys]
     rows = df.select(*order).sample(fraction=fraction, seed=7).collect()
     out = {}
     for i, key in enumerate(keys):
@@ -76,17 +76,19 @@ def key_boundaries(df: DataFrame, keys: Sequence[str], buckets: int, total: int,
     return out
 
 
-def with_z_value(df: DataFrame, keys: Sequence[str], total: int, bits: int = 8, name: str = "_z") -> DataFrame:
+def with_z_value(df: DataFrame, keys: Sequence[str], total: int, bits: int = 8, name: str = "_z",
+                 bounds: Mapping[str, list] | None = None) -> DataFrame:
     """``df`` plus column ``name``: the ``bits``-bit rank buckets of each key interleaved (Z-order).
 
     A key's rank bucket is the number of its sampled boundaries at or below the
     value (nulls rank 0), found by a branchless binary search: one array lookup
     and one comparison per bit.  Each boundary array is a single folded
     literal and each search step its own small projection, so generated code
-    stays compact however wide the rows are.
+    stays compact however wide the rows are.  Given ``bounds``, ascending and
+    fewer than ``1 << bits`` for each key, are used instead of a sample.
     """
-    bounds = key_boundaries(df, keys, 1 << bits, total)
-    order = [_order_value(df, k) for k in keys]
+    bounds = bounds or key_boundaries(df, keys, 1 << bits, total)
+    order = [order_value(df, k) for k in keys]
     arrays = [F.from_json(F.lit(_json_array(bounds[k])), ArrayType(t)) for k, (_, t) in zip(keys, order)]
     ranks = [f"_rank{i}" for i in range(len(keys))]
     ranked = df.select("*", *[F.lit(0).alias(r) for r in ranks])

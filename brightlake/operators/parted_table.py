@@ -12,7 +12,7 @@ rows of the latest change as they were and as they are.  Nothing older is kept.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RECORD = ("number long, schema string, live map<string,int>, replaced map<string,int>, before map<string,int>, rows map<string,long>, "
-          "buckets int, follows long")
+          "buckets int, follows long, notes string")
 INTERNAL = ["_place", "_change"]
 
 
@@ -37,6 +37,7 @@ class Change:
     rows: dict = field(default_factory=dict)             # part -> number of rows
     buckets: int = 0
     follows: int | None = None                           # the change of another table that this one has taken over
+    notes: str | None = None                             # what else the table's owner keeps with this record
 
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,25 +93,31 @@ class PartedTable:
         return tuple(self._at(places, self.last.schema).drop(*INTERNAL) for places in (self.last.before, self.last.replaced))
 
     def replace(self, parts: Iterable[str] | None, rows: DataFrame, buckets: int = 0, follows: int | None = None,
-                before: Iterable[str] | None = None) -> None:
+                before: Iterable[str] | None = None, sort_by: Sequence[str] = (), notes: Callable[[DataFrame], str] | None = None) -> None:
         """Let ``rows`` be all that ``parts`` hold from now on; every other part keeps its files.
 
         A new table needs no ``parts``: it takes those of its rows.
         ``before`` names the parts that held the same keys until now, if not ``parts``.
+        Files are sorted by the columns ``sort_by``, which are not written.
+        ``notes`` makes the text kept with the record from the rows just written.
         """
         number, parts = self.last.number + 1, set(parts or ())
         places = {p: 1 - self.last.live.get(p, 1) for p in parts}
         second = [p for p, place in places.items() if place]
         placed = rows.withColumns({"_place": F.when(self.part_name().isin(second), 1).otherwise(0), "_change": F.lit(number).cast("long")})
-        (placed.hint("rebalance", self.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        shuffled = placed.hint("rebalance", self.part)
+        if sort_by:
+            shuffled, placed = shuffled.sortWithinPartitions("_place", self.part, *sort_by).drop(*sort_by), placed.drop(*sort_by)
+        (shuffled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_place", self.part).parquet(f"{self.path}/rows"))
         # A part left without rows keeps its older files in that place: only rows of this change count.
         schema = placed.schema.json()
-        written = self._at(places, schema) if self.exists else self._everything(schema).where("_place = 0")
-        counts = {r[0]: r[1] for r in written.where(F.col("_change") == number).groupBy(self.part_name()).count().collect()}
+        written = (self._at(places, schema) if self.exists else self._everything(schema).where("_place = 0")).where(F.col("_change") == number)
+        counts = {r[0]: r[1] for r in written.groupBy(self.part_name()).count().collect()}
         kept = {p: at for p, at in self.last.live.items() if p not in parts}
         replaced = {p: places.get(p, 0) for p in counts}
         held = {p: self.last.live[p] for p in (parts if before is None else before) if p in self.last.live}
-        self.last = Change(number, schema, kept | replaced, replaced, held, {p: n for p, n in self.last.rows.items() if p in kept} | counts, buckets, follows)
+        self.last = Change(number, schema, kept | replaced, replaced, held, {p: n for p, n in self.last.rows.items() if p in kept} | counts, buckets, follows,
+                           notes(written) if notes else None)
         record = self.spark.createDataFrame([tuple(getattr(self.last, f) for f in Change.__dataclass_fields__)], RECORD)
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/changes/_place={number % 2}")

@@ -77,6 +77,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], seq: Sequence[str], carry:
     return _neighbour(df, keys, seq, carry, name, False, spread)
 
 
+def greatest_so_far(df: DataFrame, keys: Sequence[str], time: str, value: str, name: str, spread: Column | None = None) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` among the key's rows at or before a row's ``time``.
+
+    ``spread`` must be non-decreasing in ``time``, and not null.
+    """
+    ranged = df.withColumn("_range", F.lit(0) if spread is None else spread)
+    within = F.max(value).over(Window.partitionBy(*keys, "_range").orderBy(time))
+    tops = ranged.where(F.col(value).isNotNull()).groupBy(*keys, "_range").agg(F.max(value).alias("_top"))
+    ranges = ranged.select(*keys, "_range").distinct().join(tops, [*keys, "_range"], "left")
+    earlier = F.max("_top").over(Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    before = ranges.select(*keys, "_range", earlier.alias("_before"))
+    return (ranged.withColumn("_within", within).join(before, [*keys, "_range"])
+            .withColumn(name, F.greatest("_within", "_before")).drop("_range", "_within", "_before"))
+
+
 def values_at_positions(df: DataFrame, col: str, positions_of: Callable[[int], Sequence[int]],
                         max_collect: int = 100_000, buckets: int = 1024) -> list[int]:
     """The distinct integer values of ``col`` at the 1-based positions ``positions_of(n)``, exactly.

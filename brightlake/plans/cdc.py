@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.operators import cdc
 from brightlake.operators.cdc import EntitySpec
 from brightlake.operators.layout import files_for, write_clustered
+from brightlake.operators.medallion import gold_fact_sales
 from brightlake.operators.movement import daily_movement
 from brightlake.operators.quality import rule_report
 from brightlake.operators.sequence import value_spread, values_at_positions
-from brightlake.plans.retail import publish
+from brightlake.plans.retail import GOLD_FACT_SALES_SQL, publish, silver_inputs
 from brightlake.session import run_folder
 from brightlake.sources.tables import read_table, stream_table
 from brightlake.streaming.append import archive_changes, read_archive
+from brightlake.streaming.erasure import erase_deleted
 from brightlake.streaming.state import read_current, stream_current_state
 from brightlake.streaming.subscriptions import FROM_THE_FIRST, VersionExpired, check_retained, consume, start_of, version_at
 
@@ -324,6 +326,31 @@ def change_stream_subscribe(spark: SparkSession, root: str, target: str | None =
     return received[0].unionByName(received[1])
 
 
+def feed_customer(shop_id: str) -> Column:
+    """The number under which the change feed holds a shop's customer; null for ids of another form.
+
+    Shop ids are the letter C and ten digits: three for the block of numbers, and seven within it.
+    """
+    number = F.when(F.col(shop_id).rlike(r"^C[0-9]{10}\z"), F.substring(shop_id, 2, 10).cast("bigint"))
+    return F.floor(number / 10_000_000).cast("bigint") * 1_000_000_000 + number % 10_000_000
+
+
+def gold_fact_customer_at_sale(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The gold sales fact with each customer's country and status as they were at the time of sale."""
+    customers, products, sales = silver_inputs(spark, root)
+    fact = cdc.with_state_at(gold_fact_sales(sales, customers, products), feed_customer("customer_id"), "sale_ts", changes(spark, root), CUSTOMER_FEED,
+                             "_commit_timestamp", {"country_code": "customer_country", "status": "customer_status"})
+    return publish(spark, fact, target or run_folder(spark, "fact_customer_at_sale"))
+
+
+def deleted_customer_erasure(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The change archive after the names of customers deleted at the source were erased from it."""
+    out = target or run_folder(spark, "customer_changes")
+    customer_change_archive(spark, root, out)
+    erase_deleted(spark, out, CUSTOMER_FEED, ["customer_name"], FEED_COLUMNS)
+    return read_archive(spark, out, FEED_COLUMNS)
+
+
 def gold_customer_movement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Daily customer numbers by country, written as the gold snapshot table."""
     return publish(spark, daily_movement(changes(spark, root), CUSTOMER_FEED, "country_code", "_commit_timestamp"), target or run_folder(spark, "customer_movement"))
@@ -572,3 +599,25 @@ counted AS (
 SELECT day AS snapshot_date, country AS country_code, sum(customers)::BIGINT AS customers, sum(joined)::BIGINT AS joined, sum(lost)::BIGINT AS lost,
        sum(moved_in)::BIGINT AS moved_in, sum(moved_out)::BIGINT AS moved_out
 FROM counted GROUP BY ALL HAVING sum(customers) + sum(joined) + sum(lost) + sum(moved_in) + sum(moved_out) > 0"""
+
+GOLD_FACT_CUSTOMER_AT_SALE_SQL = f"""WITH {_NORMALIZED},
+fact AS (SELECT *, CASE WHEN regexp_full_match(customer_id, 'C[0-9]{{10}}') THEN substr(customer_id, 2)::BIGINT END AS n, row_number() OVER () AS row
+         FROM ({GOLD_FACT_SALES_SQL})),
+states AS (
+  SELECT row, arg_max({{'operation': operation, 'country': c.country_code, 'status': c.status}},
+                      (_commit_version, _commit_timestamp, operation = 'UPSERT', coalesce(customer_name, ''), coalesce(country_code, ''), coalesce(status, ''))) AS s
+  FROM fact JOIN normalized c ON c.customer_id = (n // 10000000) * 1000000000 + n % 10000000 AND _commit_timestamp <= sale_ts GROUP BY row)
+SELECT fact.* EXCLUDE (n, row), CASE WHEN s.operation = 'UPSERT' THEN s.country END AS customer_country,
+       CASE WHEN s.operation = 'UPSERT' THEN s.status END AS customer_status
+FROM fact LEFT JOIN states USING (row)"""
+
+DELETED_CUSTOMER_ERASURE_SQL = """
+WITH deletes AS (
+  SELECT customer_id, max((_commit_version, _commit_timestamp)) AS last FROM customer_feed d
+  WHERE _change_type = 'delete' AND NOT EXISTS (
+    SELECT 1 FROM customer_feed u WHERE u.customer_id = d.customer_id AND u._commit_version = d._commit_version
+     AND u._commit_timestamp = d._commit_timestamp AND u._change_type IN ('insert', 'update_postimage'))
+  GROUP BY customer_id)
+SELECT f.* REPLACE (CASE WHEN last IS NULL OR (_commit_version, _commit_timestamp) > last THEN customer_name END AS customer_name),
+       (_commit_timestamp AT TIME ZONE 'UTC')::DATE AS commit_date
+FROM customer_feed f LEFT JOIN deletes USING (customer_id)"""

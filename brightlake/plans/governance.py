@@ -206,6 +206,11 @@ def downstream_lineage_impact(spark: SparkSession, root: str) -> DataFrame:
     return g.reachable_tables(edges, BRONZE_SALES_TABLE, upstream=False)
 
 
+def credential_theft_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For each principal, the tables that a theft of its credentials may have corrupted, since when, and how many read them."""
+    return g.theft_impact(read_table(spark, root, "access_log"), read_table(spark, root, "lineage_log"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ACTIVE = """(valid_from <= DATE '2025-02-15' AND valid_to >= DATE '2025-02-15' AND country_code IS NOT NULL)"""
@@ -332,3 +337,18 @@ WHERE principal NOT IN (SELECT principal FROM role_members WHERE group_name = 'r
        OR split_part(table_full_name, '.', 2) IN ('silver', 'gold') AND privilege = 'MODIFY'
        OR split_part(table_full_name, '.', 2) = 'silver'
           AND principal NOT IN (SELECT principal FROM role_members WHERE group_name = 'data_engineers' AND principal IS NOT NULL))"""
+
+CREDENTIAL_THEFT_IMPACT_SQL = """
+WITH RECURSIVE known AS (SELECT DISTINCT * FROM access_log WHERE allowed AND principal IS NOT NULL),
+loads AS (SELECT DISTINCT source_table_full_name AS src, target_table_full_name AS dst, event_time AS loaded
+          FROM lineage_log WHERE source_table_full_name IS NOT NULL),
+walk(principal, t, since) AS (
+  SELECT principal, object, min(event_time) FROM known WHERE action = 'MODIFY' GROUP BY ALL
+  UNION
+  SELECT principal, dst, min(loaded) FROM walk JOIN loads ON src = t AND loaded >= since GROUP BY ALL),
+suspect AS (SELECT principal, t, min(since) AS since FROM walk GROUP BY ALL)
+SELECT principal, t AS table_full_name, since AS suspect_since,
+       EXISTS (SELECT 1 FROM known k WHERE k.principal = s.principal AND k.object = t AND action = 'MODIFY') AS direct,
+       (SELECT count(DISTINCT k.principal) FROM known k
+        WHERE k.object = t AND action = 'SELECT' AND k.principal <> s.principal AND k.event_time >= since) AS readers
+FROM suspect s"""

@@ -10,15 +10,18 @@ over the same raw tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
+from brightlake.functions.pseudonyms import keyed_digest
 from brightlake.operators import medallion as m
 from brightlake.operators.keyed_table import apply_batch
 from brightlake.operators.retail_load import CORRECTION_ORDER
 from brightlake.session import run_folder
-from brightlake.sources.tables import read_table, stream_table
+from brightlake.sources.tables import read_table, stream_table, table_path
 from brightlake.streaming.aggregates import stream_late_lines
 from brightlake.streaming.append import append_stream
 
@@ -151,6 +154,31 @@ def gold_customer_summary(spark: SparkSession, root: str, target: str | None = N
     return publish(spark, m.customer_summary(sales, customers, products), target or run_folder(spark, "customer_summary"))
 
 
+def copy_for_development(spark: SparkSession, root: str, target: str, secret: bytes) -> None:
+    """Copy the three raw tables to ``target`` without real customer ids, names and emails.
+
+    An id gets the same replacement wherever it occurs, so joins and amounts
+    work as before.  Only the holder of ``secret`` can tell which id it stands for.
+    """
+    invented = {"customer_id": F.concat(F.lit("D"), keyed_digest("customer_id", secret, "id")),
+                "customer_name": F.concat(F.lit("Customer "), F.substring(keyed_digest("customer_name", secret, "name"), 1, 16)),
+                "email": F.concat(F.substring(keyed_digest("email", secret, "email"), 1, 32), F.lit("@example.com"))}
+    for name in ("shop_customers", "shop_products", "checkout_lines"):
+        table = read_table(spark, root, name)
+        table.withColumns({c: v for c, v in invented.items() if c in table.columns}).write.mode("overwrite").parquet(table_path(target, name))
+
+
+def development_copy_publish(spark: SparkSession, root: str, target: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """Publish a copy of the retail tables for development, and return the gold fact computed from it alone.
+
+    Without a ``secret``, one is made for this run and not kept, so that no replacement can be traced back.
+    """
+    out = target or run_folder(spark, "development_copy")
+    copy_for_development(spark, root, out, secret or secrets.token_bytes(32))
+    customers, products, sales = silver_inputs(spark, out)
+    return m.gold_fact_sales(sales, customers, products)
+
+
 def retail_layer_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Account for every landed sale line from bronze to gold, per day of arrival; written as an audit table."""
     customers, products, _ = silver_inputs(spark, root)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brightlake.operators import cdc, key_index, layout
+from brightlake.operators.clustered_table import ClusteredTable, even_cuts, runs_of
 from brightlake.operators.fact_table import read_fact_table, refresh_fact_table, write_fact_table
 from brightlake.operators.medallion import gold_fact_sales
 from brightlake.plans import layout as plan
@@ -132,3 +133,41 @@ def test_equal_ranges_of_snapshots_are_not_joined(spark):
     rows = lambda ranges: sorted(map(str, cdc.snapshot_diff(old, new, ["id"], ["v"], F.lit(1), ranges).collect()))
     assert rows(500) == rows(0) and len(rows(0)) == 4
     assert cdc.snapshot_diff(old, old, ["id"], ["v"], F.lit(1), 500).count() == 0
+
+
+def test_upkeep_rewrites_only_stretches_with_many_new_rows(spark, scratch_dir):
+    # Made-up sales: each batch holds later times than the one before, and the third also a few late rows.
+    def batch(first, rows, hour):
+        return spark.range(first, first + rows).selectExpr("id", "concat('c', lpad(id * 7919 % 1000, 4, '0')) AS customer",
+                                                           f"timestamp_micros({hour} * 3600000000L + id * 1000) AS sold")
+
+    late = batch(3000, 40, 0).withColumn("id", F.col("id") + 20000)
+    table = ClusteredTable(spark, f"{scratch_dir}/upkeep", ["customer", "sold"], rows_per_part=500)
+    assert table.upkeep() is None
+    table.append(batch(0, 8000, 0))
+    first = {(r.key): r for r in table.upkeep().collect()}
+    assert all(r.skipped_before == 0 and r.skipped_after > 0.5 for r in first.values())
+    files = lambda: {r[0] for r in table.read().select("_metadata.file_path").distinct().collect()}
+    before = files()
+    table.append(batch(8000, 1500, 1).unionByName(late))
+    report = table.upkeep().collect()
+    assert len(before & files()) >= 0.8 * len(before)
+    assert all(r.skipped_after > max(r.skipped_before, 0.5) and r.parts_kept >= 10 for r in report)
+    assert any(p not in table.arrangement.starts for p in table.last.live)   # late rows wait beside the older parts
+    settled = files()
+    assert table.upkeep() is None and files() == settled
+    again = ClusteredTable(spark, f"{scratch_dir}/upkeep", ["customer", "sold"], rows_per_part=500)
+    again.append(batch(0, 50, 0).withColumn("sold", F.lit(None).cast("timestamp")).withColumn("customer", F.lit(None).cast("string")))
+    again.append(batch(0, 0, 0))
+    again.upkeep()
+    want = (batch(0, 8000, 0).unionByName(batch(8000, 1500, 1)).unionByName(late)
+            .unionByName(batch(0, 50, 0).selectExpr("id", "string(null) AS customer", "timestamp(null) AS sold")))
+    assert again.rows().exceptAll(want).isEmpty() and want.exceptAll(again.rows()).isEmpty()
+    assert max(again.last.rows.values()) < 900
+
+
+def test_places_are_cut_evenly():
+    assert even_cuts(0, [1, 2, 3, 4, 5, 6], 3) == [0, 3, 5]
+    assert even_cuts(5, [5, 5, 5, 9], 4) == [5, 9]
+    assert even_cuts(0, [], 4) == [0]
+    assert runs_of([True, False, True, True]) == [range(0, 1), range(2, 4)]
