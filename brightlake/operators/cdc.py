@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brightlake.functions.ordering import pick_greatest
-from brightlake.operators.audit import CONTENT_RANGE
+from brightlake.operators.audit import CONTENT_RANGE, append_new
 from brightlake.operators.keyed_table import KeyedTable, apply_batch
 from brightlake.operators.quality import reasons
 from brightlake.operators.sequence import greatest_so_far, value_spread, with_next, with_previous
@@ -288,6 +288,26 @@ def batch_audit_counts(events: DataFrame, spec: EntitySpec, batch: Column, sprea
                       *[F.col(c).cast("bigint").alias(c) for c in counts])
 
 
+def count_batch(events: DataFrame, spec: EntitySpec, batch: str, path: str) -> DataFrame:
+    """Count the next batch as :func:`batch_audit_counts` does, append the counts below ``path`` and return all counts there.
+
+    The events applied so far are kept in buckets of their key, and only those
+    that the batch falls in are read and written.  A batch that is counted
+    already is not counted again, so a run that was cut short can be repeated.
+    """
+    stored, keys, seq = [*spec.keys, *spec.sequence_by, spec.operation_column], list(spec.keys), F.struct(*spec.sequence_by)
+    valid, _ = split_valid(events, spec)
+    table = KeyedTable(events.sparkSession, f"{path}/applied", keys)
+    known = table.near(valid).select(*stored) if table.exists else valid.select(*stored).limit(0)
+    both = events.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    counts = batch_audit_counts(both, spec, F.col("_new"), value_spread(both, spec.sequence_by[0], HISTORY_RANGES)).where("batch")
+    counted = append_new(counts.withColumn("batch", F.lit(batch)), ["batch"], f"{path}/counts")
+    newest = known.groupBy(*keys).agg(F.max(seq).alias("_newest"))
+    applied = dedupe_retries(valid, spec).join(newest, keys, "left").where(F.col("_newest").isNull() | (seq > F.col("_newest")))
+    apply_batch(applied.select(*stored), keys, f"{path}/applied", lambda rows: rows.distinct())
+    return counted
+
+
 def conflicting_events(valid: DataFrame, spec: EntitySpec) -> DataFrame:
     """Identities (key and sequence) whose copies disagree in operation or payload."""
     ident = [*spec.keys, *spec.sequence_by]

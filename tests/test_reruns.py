@@ -95,6 +95,17 @@ def test_a_second_run_goes_on_from_the_first(spark, scratch_dir):
         assert_same_rows(found, duck(small_root()), sql)
 
 
+def test_batches_counted_one_by_one_equal_those_counted_together(spark, scratch_dir):
+    root = os.path.join(data_root(), "odd")
+    events = spark.read.parquet(f"{root}/change_envelope.parquet").withColumn("month", F.date_format("_ingested_at", "yyyy-MM"))
+    together = cdc.cdc.batch_audit_counts(events, envelope.CUSTOMER_ENVELOPE, F.col("month"))
+    months = sorted(r[0] for r in events.select("month").distinct().collect())
+    assert len(months) > 1
+    for month in [*months, months[-1]]:
+        found = cdc.cdc.count_batch(events.where(F.col("month") == month), envelope.CUSTOMER_ENVELOPE, month, f"{scratch_dir}/counted")
+    assert sorted(map(tuple, found.select(*together.columns).collect())) == sorted(map(tuple, together.collect()))
+
+
 def test_corrections_replace_earlier_sales_in_any_order(spark, scratch_dir):
     lines = spark.read.parquet(f"{small_root()}/checkout_lines.parquet")
     merge = lambda rows: retail.merge_sale_corrections(None, rows)
