@@ -32,17 +32,17 @@ def _dates(table: PartedTable, rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(table.part_name()).distinct().collect()]
 
 
-def write_fact_table(fact: DataFrame, path: str, follows: int | None = None) -> None:
+def write_fact_table(fact: DataFrame, path: str) -> None:
     """Replace the whole fact table at ``path``."""
     table, dated = fact_table(fact.sparkSession, path), with_sale_date(fact)
-    table.replace({*table.last.live, *_dates(table, dated)} if table.exists else None, dated, follows=follows)
+    table.replace({*table.last.live, *_dates(table, dated)} if table.exists else None, dated)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return fact_table(spark, path).read().select(*FACT_COLUMNS)
 
 
-def replace_sales(table: PartedTable, changed: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame, follows: int | None = None) -> None:
+def replace_sales(table: PartedTable, changed: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:
     """Let the priced ``sales`` be all that the fact holds of the changed sales.
 
     ``changed(sale_id, sale_ts)`` names every changed sale with each time it
@@ -50,10 +50,10 @@ def replace_sales(table: PartedTable, changed: DataFrame, sales: DataFrame, cust
     none.  Both should be stored tables.
     """
     dates = _dates(table, with_sale_date(changed.select("sale_ts")))
-    if dates or follows is not None:
+    if dates:
         kept = table.read(dates).join(changed.select("sale_id"), "sale_id", "left_anti")
         priced = with_sale_date(gold_fact_sales(sales, customers, products))
-        table.replace(dates, kept.select(*FACT_COLUMNS, PARTITION).unionByName(priced), follows=follows)
+        table.replace(dates, kept.select(*FACT_COLUMNS, PARTITION).unionByName(priced))
 
 
 def refresh_fact_table(spark: SparkSession, path: str, old_sales: DataFrame, new_sales: DataFrame,

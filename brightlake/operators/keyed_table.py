@@ -45,7 +45,7 @@ class KeyedTable(PartedTable):
         super().__init__(spark, path, BUCKET)
         self.keys = list(keys)
 
-    def apply(self, incoming: DataFrame, make: Callable[[DataFrame | None], DataFrame], follows: int | None = None) -> None:
+    def apply(self, incoming: DataFrame, make: Callable[[DataFrame | None], DataFrame]) -> None:
         """Replace the buckets that the keys of ``incoming`` fall in.
 
         ``make`` gets all old rows of these buckets, or None for a new table,
@@ -54,19 +54,14 @@ class KeyedTable(PartedTable):
         """
         buckets = max(1, self.last.buckets)
         counts = dict(incoming.groupBy(bucket_of(self.keys, buckets)).count().collect())
-        if self.exists and not counts and follows is None:
+        if self.exists and not counts:
             return
         total = sum(self.last.rows.values()) + sum(counts.values())
         wanted = max(buckets, -(-total // ROWS_PER_BUCKET))
         added = range(buckets, wanted)
         old = {str(b) for b in counts} | {str(split_from(b, buckets)) for b in added}
         rows = make(self.read(old).drop(BUCKET) if self.exists else None).withColumn(BUCKET, bucket_of(self.keys, wanted))
-        self.replace(old | {str(b) for b in added}, rows, wanted, follows, before=old)
-
-    def rebuild(self, rows: DataFrame, follows: int | None = None) -> None:
-        """Replace the whole table by ``rows``."""
-        buckets = max(1, -(-rows.count() // ROWS_PER_BUCKET))
-        self.replace({str(b) for b in range(buckets)} | set(self.last.live), rows.withColumn(BUCKET, bucket_of(self.keys, buckets)), buckets, follows)
+        self.replace(old | {str(b) for b in added}, rows, wanted, before=old)
 
     def near(self, incoming: DataFrame) -> DataFrame:
         """The rows of those buckets that the keys of ``incoming`` fall in; no others are read."""

@@ -107,11 +107,11 @@ def passes_silver() -> Column:
     return F.coalesce(F.col("sale_id").isNotNull() & (F.col("quantity") > 0) & F.col("discount_percent").between(0, 100), F.lit(False))
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """The sale lines that pass the silver rules."""
+def silver_sales(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The sale lines that pass the silver rules; the columns ``carry`` follow the silver ones."""
     return bronze.where(passes_silver()).select(
         "sale_id", "sale_ts", "customer_id", "product_id", "quantity",
-        F.col("discount_percent").cast(DecimalType(5, 2)).alias("discount_percent"))
+        F.col("discount_percent").cast(DecimalType(5, 2)).alias("discount_percent"), *carry)
 
 
 def silver_sales_rejects(bronze: DataFrame, carry: Sequence[str] = ("sale_id", "quantity", "discount_percent", "_source_file")) -> DataFrame:
@@ -143,12 +143,12 @@ def _priced(sales: DataFrame, customers: DataFrame, products: DataFrame,
             .join(customers.select("customer_id", *customer_by), "customer_id", "inner"))
 
 
-def gold_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per matching (sale row, customer row, product row), priced and rounded to cents."""
+def gold_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per matching (sale row, customer row, product row), priced and rounded to cents; the sales' columns ``carry`` follow."""
     return _priced(sales, customers, products).select(
         "sale_id", "sale_ts", "customer_id", "product_id", "quantity", "unit_price", "discount_percent",
         gross_amount("quantity", "unit_price").alias("gross_amount"),
-        net_amount("quantity", "unit_price", "discount_percent").alias("net_amount"),
+        net_amount("quantity", "unit_price", "discount_percent").alias("net_amount"), *carry,
     )
 
 

@@ -93,19 +93,21 @@ class PartedTable:
         return tuple(self._at(places, self.last.schema).drop(*INTERNAL) for places in (self.last.before, self.last.replaced))
 
     def replace(self, parts: Iterable[str] | None, rows: DataFrame, buckets: int = 0, follows: int | None = None,
-                before: Iterable[str] | None = None, sort_by: Sequence[str] = (), notes: Callable[[DataFrame], str] | None = None) -> None:
+                before: Iterable[str] | None = None, sort_by: Sequence[str] = (), notes: Callable[[DataFrame], str] | None = None,
+                even: bool = False) -> None:
         """Let ``rows`` be all that ``parts`` hold from now on; every other part keeps its files.
 
         A new table needs no ``parts``: it takes those of its rows.
         ``before`` names the parts that held the same keys until now, if not ``parts``.
         Files are sorted by the columns ``sort_by``, which are not written.
         ``notes`` makes the text kept with the record from the rows just written.
+        ``even`` rows are written as they are spread already; others are shuffled first, so that no part gets many small files.
         """
         number, parts = self.last.number + 1, set(parts or ())
         places = {p: 1 - self.last.live.get(p, 1) for p in parts}
         second = [p for p, place in places.items() if place]
         placed = rows.withColumns({"_place": F.when(self.part_name().isin(second), 1).otherwise(0), "_change": F.lit(number).cast("long")})
-        shuffled = placed.hint("rebalance", self.part)
+        shuffled = placed if even else placed.hint("rebalance", self.part)
         if sort_by:
             shuffled, placed = shuffled.sortWithinPartitions("_place", self.part, *sort_by).drop(*sort_by), placed.drop(*sort_by)
         (shuffled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

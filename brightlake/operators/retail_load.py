@@ -1,12 +1,17 @@
 """The daily retail load: lasting bronze, silver and gold tables that take one delivery of sale lines after another.
 
-Bronze keeps every line with the delivery that brought it and marks the one in
-force for each sale.  What a delivery changes there, as old and new rows,
-drives silver, and what changes in silver drives the gold fact; a sale that
-no longer passes the silver rules so leaves both.  Each table records which
-change of the one before it has taken over.  A run begins with what an
-earlier one left undone, so deliveries may come in any order, again, or after
-a failure.
+Each delivery is a part of its own in every table.  Bronze keeps its best line
+of each sale, silver those that pass the silver rules, and gold their prices.
+A load or a withdrawal therefore writes the rows of its delivery and moves no
+others.  What deliveries have in common is kept apart: a small table names the
+lines that another delivery's line of the same sale has overtaken.  Readers
+leave these out, in all three tables, so a corrected sale counts once, and
+one whose correction fails the silver rules leaves silver and gold.  If the
+correction is withdrawn, the line that it had overtaken is in force again.
+
+Silver and gold record which change of bronze they have taken over.  A run
+begins with what an earlier one left undone, so deliveries may come in any
+order, again, or after a failure.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +27,23 @@ from pyspark.sql import functions as F
 
 from brightlake.operators import medallion as m
 from brightlake.operators.audit import audit_row, record_run
-from brightlake.operators.fact_table import fact_table, read_fact_table, replace_sales, write_fact_table
-from brightlake.operators.keyed_table import KeyedTable
-from brightlake.operators.parted_table import difference
+from brightlake.operators.parted_table import PartedTable, difference
 
 #: Of a sale's lines, the latest arrival is in force; further columns only break ties.
 CORRECTION_ORDER = ["_ingested_at", "_source_file", "quantity", "discount_percent", "sale_ts", "customer_id", "product_id"]
 
 
-def with_line_in_force(lines: DataFrame) -> DataFrame:
-    """The distinct ``lines``, with ``_in_force`` true for one of each sale.
+DELIVERY = "_delivery"
 
-    The greatest line of a sale is found by an aggregate, which combines a
-    sale's many lines before the shuffle.
-    """
-    lines = lines.distinct()
-    order = F.struct(*CORRECTION_ORDER, "_delivery")
-    best = lines.groupBy("sale_id").agg(F.max(order).alias("_best"))
-    return lines.join(best, "sale_id").select(*lines.columns, (order == F.col("_best")).alias("_in_force"))
 
+def best_lines(lines: DataFrame) -> DataFrame:
+    """The greatest line of each sale.
 
-def lines_in_force(bronze: DataFrame) -> DataFrame:
-    return m.bronze_sales(bronze.where("_in_force"))
+    An aggregate finds it, which combines a sale's many lines before the
+    shuffle.  Columns outside the correction order break ties.
+    """
+    rest = [c for c in lines.columns if c not in ("sale_id", *CORRECTION_ORDER)]
+    return lines.groupBy("sale_id").agg(F.max(F.struct(*CORRECTION_ORDER, *rest)).alias("_best")).select("sale_id", "_best.*")
 
 
 class RetailWarehouse:
@@ -52,38 +52,75 @@ class RetailWarehouse:
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, products: DataFrame):
         self.spark, self.root = spark, root.rstrip("/")
         self.dimensions = {"customer": m.silver_customers(m.bronze_customers(customers)), "product": m.silver_products(m.bronze_products(products))}
-        self.bronze, self.silver = (KeyedTable(spark, f"{self.root}/{layer}/sales", ["sale_id"]) for layer in ("bronze", "silver"))
-        self.fact = fact_table(spark, f"{self.root}/gold/fact_sales")
+        self.bronze, self.silver, self.fact = (PartedTable(spark, f"{self.root}/{name}", DELIVERY) for name in ("bronze/sales", "silver/sales", "gold/fact_sales"))
 
     def load(self, delivery: str, lines: DataFrame) -> DataFrame:
         """Merge one delivery of sale lines, bring silver and gold up to date and return the gold fact.
 
         Lines without a sale id stay out.  A delivery that comes again adds nothing.
         """
-        lines = lines.where(F.col("sale_id").isNotNull()).withColumn("_delivery", F.lit(delivery))
-        return self._run("load", delivery, lines, lambda old: with_line_in_force(
-            lines if old is None else old.select(*lines.columns).unionByName(lines)))
+        lines = lines.where(F.col("sale_id").isNotNull())
+        return self._run("load", delivery, lines, lambda: self._merged(delivery, lines))
 
     def withdraw(self, delivery: str) -> DataFrame:
         """Take a delivery back out as if it had never come, and return the gold fact.
 
         Sales that it had corrected return to the best of their remaining lines.
         """
-        lines = self.bronze.rows().where(F.col("_delivery") == delivery)
-        return self._run("withdraw", delivery, lines, lambda old: with_line_in_force(
-            old.where(F.col("_delivery") != delivery).drop("_in_force")))
-
-    def _run(self, action: str, delivery: str, lines: DataFrame, make) -> DataFrame:
+        lines = self.bronze.read([delivery])
+        return self._run("withdraw", delivery, lines, lambda: lines.drop(DELIVERY).limit(0) if delivery in self.bronze.last.live else None)
+
+    def in_force(self, table: PartedTable) -> DataFrame:
+        """The rows of one of the three tables without those that another delivery has overtaken."""
+        return table.read().join(self._overtaken(table.last.notes), ["sale_id", DELIVERY], "left_anti")
+
+    def _merged(self, delivery: str, lines: DataFrame) -> DataFrame | None:
+        """The best lines of a delivery, with those it brought before; None if they are all known."""
+        if delivery not in self.bronze.last.live:
+            return best_lines(lines)
+        known = self.bronze.read([delivery]).select(*lines.columns).withColumn("_known", F.lit(True))
+        best = best_lines(known.unionByName(lines.withColumn("_known", F.lit(False))))
+        return None if best.where(~F.col("_known")).isEmpty() else best.drop("_known")
+
+    def _run(self, action: str, delivery: str, lines: DataFrame, change: Callable[[], DataFrame | None]) -> DataFrame:
         started, clock = dt.datetime.now(dt.timezone.utc), time.monotonic()
-        if self.bronze.exists and (self.silver.last.follows, self.fact.last.follows) != (self.bronze.last.number, self.silver.last.number):
+        if self.bronze.exists and {self.silver.last.follows, self.fact.last.follows} != {self.bronze.last.number}:
             self.refresh()
-        self.bronze.apply(lines, make)
+        rows = change()
+        if rows is not None:
+            self.bronze.replace([delivery], rows.withColumn(DELIVERY, F.lit(delivery)), notes=lambda written: self._settle(delivery, written), even=True)
         self.refresh()
+        fact = self.in_force(self.fact).select(*m.FACT_COLUMNS)
         read, rejected, newest = lines.agg(F.count("*"), F.count_if(~m.passes_silver()), F.unix_micros(F.max("_ingested_at"))).first()
         took = int((time.monotonic() - clock) * 1000)
         record_run(self.spark, audit_row(self.spark, self._run_id(action, delivery), f"{action} {delivery}", started, took, "SUCCESS", None,
-                                         newest, read, sum(self.fact.last.rows.values()), rejected), f"{self.root}/audit/loads")
-        return read_fact_table(self.spark, self.fact.path)
+                                         newest, read, fact.count(), rejected), f"{self.root}/audit/loads")
+        return fact
+
+    def _settle(self, delivery: str, written: DataFrame) -> str:
+        """Find the lines that are overtaken once a delivery's lines are those ``written``, and return the folder that names them.
+
+        Only sales that the delivery shares with others are compared.  Of all
+        other sales no more than the ids are read.  The folder in use until
+        now stays as it is, for readers of tables that have yet to follow.
+        """
+        folder = f"overtaken/{(self.bronze.last.number + 1) % 2}"
+        written = written.select("sale_id", *CORRECTION_ORDER, DELIVERY)
+        if not self.bronze.exists:
+            overtaken = written.select("sale_id", DELIVERY).limit(0)
+        else:
+            others = self.bronze.read(set(self.bronze.last.live) - {delivery}).select(*written.columns)
+            touched = self.bronze.read([delivery]).select("sale_id").unionByName(written.select("sale_id"))
+            shared = self._stored("shared", others.select("sale_id").join(touched, "sale_id", "left_semi").distinct())
+            rivals = others.unionByName(written).join(shared, "sale_id", "left_semi")
+            held = rivals.groupBy("sale_id").agg(F.max(F.struct(*CORRECTION_ORDER, DELIVERY)).alias("_best"), F.collect_set(DELIVERY).alias("_all"))
+            lost = held.select("sale_id", F.explode(F.array_remove("_all", F.col(f"_best.{DELIVERY}"))).alias(DELIVERY))
+            overtaken = self._overtaken(self.bronze.last.notes).join(shared, "sale_id", "left_anti").unionByName(lost)
+        overtaken.write.mode("overwrite").parquet(f"{self.root}/bronze/{folder}")
+        return folder
+
+    def _overtaken(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(f"sale_id string, {DELIVERY} string").parquet(f"{self.root}/bronze/{folder}")
 
     def _run_id(self, action: str, delivery: str) -> str:
         """The same id for a repeated run, another one once the opposite has happened in between."""
@@ -96,37 +133,37 @@ class RetailWarehouse:
 
     def refresh(self) -> None:
         """Let silver take over the latest change of bronze, and gold that of silver and of the dimensions."""
-        if self.silver.last.follows != self.bronze.last.number:
-            self._refresh_silver(self.bronze.last.number)
+        number = self.bronze.last.number
+        if self.silver.last.follows != number:
+            self._refresh_silver()
         changed = {name: self._changed_keys(name, rows) for name, rows in self.dimensions.items()}
-        if self.fact.last.follows not in (self.silver.last.number, self.silver.last.number - 1) or None in changed.values():
-            write_fact_table(m.gold_fact_sales(self.silver.rows(), *self.dimensions.values()), self.fact.path, follows=self.silver.last.number)
-            self.fact = fact_table(self.spark, self.fact.path)
-        else:
-            changed = {name: keys for name, keys in changed.items() if not keys.isEmpty()}
-            if changed or self.fact.last.follows != self.silver.last.number:
-                self._reprice(list(changed.values()))
+        changed = {name: keys for name, keys in changed.items() if keys is None or not keys.isEmpty()}
+        outdated = self._behind(self.fact).union(*(self._deliveries_with(keys) for keys in changed.values()))
+        if outdated or self.fact.last.follows != number:
+            self._follow(self.fact, outdated, m.gold_fact_sales(self.silver.read(outdated), *self.dimensions.values(), carry=[DELIVERY]))
         for name in changed:
             self.dimensions[name].write.mode("overwrite").parquet(f"{self.root}/gold/dim_{name}")
 
-    def _refresh_silver(self, number: int) -> None:
-        if self.silver.last.follows != number - 1:
-            self.silver.rebuild(m.silver_sales(lines_in_force(self.bronze.rows())), number)
-            return
-        images = self._stored("bronze", self.bronze.changed_rows(lines_in_force))
-        self.silver.apply(images, lambda old: old.join(images, "sale_id", "left_anti").select(*old.columns).unionByName(m.silver_sales(images.where("_now"))), number)
-
-    def _reprice(self, changed_keys: list[DataFrame]) -> None:
-        """Price the sales anew that the latest change of silver altered, or whose customer or product differs."""
-        images = self.silver.changed_rows()
-        if self.fact.last.follows == self.silver.last.number:
-            images = images.limit(0)
-        if changed_keys:
-            touched = [self.silver.rows().join(keys, keys.columns[0], "left_semi").select(*self.silver.rows().columns) for keys in changed_keys]
-            others = reduce(DataFrame.unionByName, touched).distinct().join(images, "sale_id", "left_anti")
-            images = images.unionByName(others.withColumn("_now", F.lit(True)))
-        images = self._stored("silver", images)
-        replace_sales(self.fact, images, images.where("_now").drop("_now"), *self.dimensions.values(), follows=self.silver.last.number)
+    def _refresh_silver(self) -> None:
+        outdated = self._behind(self.silver)
+        self._follow(self.silver, outdated, m.silver_sales(m.bronze_sales(self.bronze.read(outdated), allow_new=True), carry=[DELIVERY]))
+
+    def _follow(self, table: PartedTable, deliveries: set[str], rows: DataFrame) -> None:
+        """Replace the ``deliveries`` in a table that then is as new as bronze."""
+        table.replace(deliveries, rows, follows=self.bronze.last.number, notes=lambda _: self.bronze.last.notes, even=True)
+
+    def _behind(self, table: PartedTable) -> set[str]:
+        """The deliveries that a table has yet to take over from bronze."""
+        change, follows = self.bronze.last, table.last.follows
+        if follows == change.number:
+            return set()
+        return {*change.replaced, *change.before} if follows == change.number - 1 else {*change.live, *table.last.live}
+
+    def _deliveries_with(self, keys: DataFrame | None) -> set[str]:
+        """The deliveries with a silver sale of one of these customers or products; all of them if the keys are not known."""
+        if keys is None:
+            return set(self.silver.last.live)
+        return {r[0] for r in self.silver.read().join(keys, keys.columns[0], "left_semi").select(DELIVERY).distinct().collect()}
 
     def _changed_keys(self, dimension: str, rows: DataFrame) -> DataFrame | None:
         """Keys whose rows differ from those that the fact was last priced with; None if those are not known."""
@@ -137,7 +174,7 @@ class RetailWarehouse:
         return difference(known, rows).select(f"{dimension}_id").distinct()
 
     def _stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as a table of their own, as several steps read them."""
+        """``rows`` as a table of their own, as several steps read them and Spark then knows their size."""
         path = f"{self.root}/changed/{name}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

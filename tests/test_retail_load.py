@@ -67,3 +67,13 @@ def test_a_load_finishes_what_a_failed_one_left_and_follows_the_dimensions(spark
     cheaper = more[0], more[1].selectExpr("product_id", "product_name", "category", "cast(1.00 AS decimal(12,2)) AS unit_price").where("product_id = 'P1'")
     fact = RetailWarehouse(spark, root, *cheaper).load("third", spark.createDataFrame(DELIVERIES["third"], LINE))
     assert sorted(spark_rows(fact), key=repr) == priced_at_once(spark, cheaper, DELIVERIES)
+
+
+def test_a_withdrawal_leaves_the_files_of_other_deliveries(spark, scratch_dir, dimensions):
+    root = f"{scratch_dir}/retail-withdrawn"
+    files = lambda: {f for table in ("bronze/sales", "silver/sales", "gold/fact_sales") for f in spark.read.parquet(f"{root}/{table}/rows").inputFiles()}
+    for name in DELIVERIES:
+        RetailWarehouse(spark, root, *dimensions).load(name, spark.createDataFrame(DELIVERIES[name], LINE))
+    before = files()
+    RetailWarehouse(spark, root, *dimensions).withdraw("second")
+    assert files() == before
