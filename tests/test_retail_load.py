@@ -77,3 +77,11 @@ def test_a_withdrawal_leaves_the_files_of_other_deliveries(spark, scratch_dir, d
     before = files()
     RetailWarehouse(spark, root, *dimensions).withdraw("second")
     assert files() == before
+
+
+def test_a_load_writes_its_own_delivery_only(spark, scratch_dir, dimensions):
+    root = f"{scratch_dir}/retail-moved"
+    stored = lambda layer: spark.read.parquet(f"{root}/{layer}/rows").count()
+    for name in ("first", "second", "third", "third"):
+        RetailWarehouse(spark, root, *dimensions).load(name, spark.createDataFrame(DELIVERIES[name], LINE))
+    assert stored("bronze/sales") <= sum(map(len, DELIVERIES.values())) and stored("silver/sales") <= stored("bronze/sales")
